@@ -1,7 +1,402 @@
 """Reference SQL (DuckDB dialect) stating what some reports return.
 
 Each entry reads the input tables as views named after them and returns the
-same rows as the report of the same name.  Tests compare the two.
+same rows as the report of the same name.  Tests compare the two.  The shared
+pieces below (typed listing, current catalog, run results) are spelt once and
+prefixed to the statements that need them.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from __future__ import annotations
+
+FOLDER = "'application/vnd.google-apps.folder'"
+
+# An RFC 3339 date-time, as the reports accept it.
+RFC3339 = (
+    r"'[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])[Tt]"
+    r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?([Zz]|[+-]([01][0-9]|2[0-3]):[0-5][0-9])'"
+)
+SIZE_OK = r"'[\t\n\f\r\x0B ]*[+-]?[0-9]+[\t\n\f\r\x0B ]*'"
+
+
+def ts(text: str) -> str:
+    return f"CASE WHEN regexp_full_match({text}, {RFC3339}) THEN try_cast(upper({text}) AS TIMESTAMPTZ) END"
+
+
+TYPED = f"""
+typed AS (
+  SELECT DISTINCT file_id, name, mime_type, modified_time,
+         {ts('modified_time')} AS modified_ts,
+         CAST(trim(size, chr(9) || chr(10) || chr(12) || chr(13) || chr(11) || ' ') AS BIGINT) AS size,
+         coalesce(parents, []::VARCHAR[]) AS parents, trashed, md5_checksum, root_id, listed_at
+  FROM source_items
+  WHERE (size IS NULL OR regexp_full_match(size, {SIZE_OK}))
+    AND (modified_time IS NULL OR {ts('modified_time')} IS NOT NULL)
+)"""
+
+CURRENT = TYPED + """,
+cur AS (
+  SELECT * EXCLUDE (modified_ts) FROM typed
+  QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY listed_at DESC) = 1
+)"""
+
+LIVE = CURRENT + f""",
+live AS (SELECT * FROM cur WHERE NOT trashed AND mime_type IS DISTINCT FROM {FOLDER})"""
+
+LOG = f"""
+log AS (SELECT DISTINCT *, {ts('log_time')} AS log_ts FROM run_log),
+res AS (
+  SELECT run_id, file_id, job_id,
+         CASE WHEN event = 'file_failed' THEN 'failed' ELSE status END AS status,
+         target_key, etag, error, log_ts
+  FROM log
+  WHERE event IN ('file_result', 'file_failed') AND file_id IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY run_id, file_id
+    ORDER BY log_ts DESC, (event = 'file_failed') DESC, status DESC NULLS LAST) = 1
+)"""
+
+RUN_FACTS = LOG + """,
+facts AS (
+  SELECT run_id, min(job_id) AS job_id,
+         max(CASE WHEN event = 'discovered_files' THEN discovered END) AS discovered,
+         bool_or(event = 'run_complete') AS complete,
+         min(log_ts) AS started_at, max(log_ts) AS last_at,
+         max(CASE WHEN event = 'run_complete' THEN log_ts END) AS ended_at,
+         max(CASE WHEN event = 'run_complete' THEN discovered END) AS logged_discovered,
+         max(CASE WHEN event = 'run_complete' THEN failures END) AS logged_failures
+  FROM log GROUP BY run_id
+),
+counts AS (
+  SELECT run_id, count(*) AS processed, count(*) FILTER (status = 'failed') AS failures,
+         count(*) FILTER (status = 'uploaded') AS uploaded,
+         count(*) FILTER (status = 'skipped_unchanged') AS skipped_unchanged,
+         count(*) FILTER (status = 'skipped_exists') AS skipped_exists,
+         count(*) FILTER (status = 'dry_run') AS dry_run
+  FROM res GROUP BY run_id
+)"""
+
+LEDGER = """
+led AS (SELECT DISTINCT ON (job_id, file_id) * FROM sync_ledger)"""
+
+EXT = """CASE WHEN strpos(reverse(name), '.') > 1 AND strpos(reverse(name), '.') < length(name)
+          THEN lower(right(name, strpos(reverse(name), '.') - 1)) ELSE '' END"""
+
+NORMALIZE_PREFIX_SQL = """
+SELECT DISTINCT target_prefix,
+  CASE WHEN trim(coalesce(target_prefix, ''), '/') = '' THEN ''
+       ELSE trim(target_prefix, '/') || '/' END AS prefix
+FROM sync_jobs"""
+
+CONFIG_VALIDATE_SQL = """
+WITH c AS (SELECT job_id, count(*) AS n FROM sync_jobs GROUP BY job_id),
+j AS (
+  SELECT DISTINCT ON (s.job_id) s.*, c.n,
+    list_sort(list_filter([
+      CASE WHEN r.root_id IS NULL THEN 'unknown_root' END,
+      CASE WHEN s.concurrency IS NULL OR s.concurrency NOT BETWEEN 1 AND 32 THEN 'bad_concurrency' END,
+      CASE WHEN s.page_size IS NULL OR s.page_size NOT BETWEEN 1 AND 1000 THEN 'bad_page_size' END,
+      CASE WHEN s.max_files < 0 THEN 'bad_max_files' END,
+      CASE WHEN s.recursive IS NULL OR s.preserve_path IS NULL OR s.keep_existing IS NULL
+             OR s.skip_if_unchanged IS NULL OR s.dry_run IS NULL THEN 'missing_option' END
+    ], lambda x: x IS NOT NULL)) AS rs
+  FROM sync_jobs s JOIN c USING (job_id) LEFT JOIN source_roots r ON s.root_id = r.root_id
+)
+SELECT job_id,
+  CASE WHEN n > 1 THEN false ELSE len(rs) = 0 END AS valid,
+  CASE WHEN n > 1 THEN ['duplicate_job'] ELSE rs END AS reasons,
+  CASE WHEN n > 1 THEN NULL WHEN trim(coalesce(target_prefix, ''), '/') = '' THEN ''
+       ELSE trim(target_prefix, '/') || '/' END AS prefix,
+  CASE WHEN n > 1 THEN NULL ELSE coalesce(include_globs, ['*']) END AS include,
+  CASE WHEN n > 1 THEN NULL ELSE coalesce(exclude_globs, []::VARCHAR[]) END AS exclude,
+  CASE WHEN n > 1 OR max_files = 0 THEN NULL ELSE max_files END AS "limit"
+FROM j"""
+
+CATALOG_SNAPSHOT_SQL = "WITH " + CURRENT + " SELECT * FROM cur"
+
+CATALOG_AS_OF_SQL = "WITH " + TYPED + """
+SELECT * EXCLUDE (modified_ts) FROM typed WHERE listed_at <= TIMESTAMPTZ '2026-08-15 00:00:00+00'
+QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY listed_at DESC) = 1"""
+
+LOOKUP_METADATA_SQL = "WITH " + CURRENT + """
+SELECT l.file_id, c.file_id IS NOT NULL AS found, c.name, c.mime_type, c.modified_time, c.size, c.md5_checksum
+FROM (SELECT DISTINCT file_id FROM sync_ledger) l LEFT JOIN cur c USING (file_id)"""
+
+ROOT_USAGE_SQL = "WITH " + CURRENT + f""",
+agg AS (
+  SELECT root_id,
+    count(*) FILTER (NOT trashed AND mime_type IS NOT DISTINCT FROM {FOLDER}) AS folders,
+    count(*) FILTER (NOT trashed AND mime_type IS DISTINCT FROM {FOLDER}) AS files,
+    sum(coalesce(size, 0)) FILTER (NOT trashed AND mime_type IS DISTINCT FROM {FOLDER}) AS bytes,
+    count(*) FILTER (trashed AND mime_type IS DISTINCT FROM {FOLDER}) AS trashed_files,
+    sum(coalesce(size, 0)) FILTER (trashed AND mime_type IS DISTINCT FROM {FOLDER}) AS trashed_bytes
+  FROM cur GROUP BY root_id)
+SELECT r.root_id, r.name, coalesce(folders, 0)::BIGINT AS folders, coalesce(files, 0)::BIGINT AS files,
+  coalesce(bytes, 0)::BIGINT AS bytes, coalesce(trashed_files, 0)::BIGINT AS trashed_files,
+  coalesce(trashed_bytes, 0)::BIGINT AS trashed_bytes
+FROM source_roots r LEFT JOIN agg USING (root_id)"""
+
+MIME_BREAKDOWN_SQL = "WITH " + LIVE + """
+SELECT mime_type, count(*) AS files, coalesce(sum(size), 0)::BIGINT AS bytes,
+  count(*) FILTER (size IS NULL) AS unsized
+FROM live GROUP BY mime_type"""
+
+EXTENSION_BREAKDOWN_SQL = "WITH " + LIVE + f"""
+SELECT {EXT} AS extension, count(*) AS files, coalesce(sum(size), 0)::BIGINT AS bytes
+FROM live GROUP BY 1"""
+
+LARGEST_FILES_SQL = "WITH " + LIVE + """
+SELECT row_number() OVER (ORDER BY size DESC, file_id)::INT AS rank, file_id, name, size
+FROM live WHERE size IS NOT NULL ORDER BY size DESC, file_id LIMIT 100"""
+
+TOP_FANOUT_SQL = "WITH " + CURRENT + f""",
+kids AS (
+  SELECT p AS node_id, count(*) AS children
+  FROM (SELECT DISTINCT file_id, unnest(parents) AS p FROM cur WHERE NOT trashed) GROUP BY p),
+nodes AS (
+  SELECT root_id AS node_id, name FROM source_roots
+  UNION ALL SELECT file_id, name FROM cur WHERE NOT trashed AND mime_type = {FOLDER}),
+ranked AS (
+  SELECT n.node_id, n.name, coalesce(k.children, 0)::BIGINT AS children FROM nodes n LEFT JOIN kids k USING (node_id))
+SELECT row_number() OVER (ORDER BY children DESC, node_id)::INT AS rank, node_id, name, children
+FROM ranked ORDER BY children DESC, node_id LIMIT 100"""
+
+DUPLICATE_CONTENT_SQL = "WITH " + LIVE + """
+SELECT lower(md5_checksum) AS md5_checksum, count(DISTINCT file_id) AS files,
+  coalesce(sum(size), 0)::BIGINT AS total_bytes,
+  (coalesce(sum(size), 0) - max(coalesce(size, 0)))::BIGINT AS wasted_bytes,
+  list_sort(list(DISTINCT file_id)) AS file_ids
+FROM live WHERE md5_checksum IS NOT NULL GROUP BY 1 HAVING count(DISTINCT file_id) >= 2"""
+
+SIBLING_NAME_CLASHES_SQL = "WITH " + CURRENT + """
+SELECT parent_id, name, count(DISTINCT file_id) AS items, list_sort(list(DISTINCT file_id)) AS file_ids
+FROM (SELECT DISTINCT file_id, name, unnest(parents) AS parent_id FROM cur WHERE NOT trashed)
+GROUP BY parent_id, name HAVING count(DISTINCT file_id) >= 2"""
+
+MULTI_PARENT_ITEMS_SQL = "WITH " + CURRENT + """
+SELECT file_id, name, len(list_distinct(parents))::INT AS parent_count, list_sort(list_distinct(parents)) AS parents
+FROM cur WHERE len(list_distinct(parents)) >= 2"""
+
+ORPHAN_ITEMS_SQL = "WITH " + CURRENT + f""",
+known AS (SELECT root_id AS id FROM source_roots UNION SELECT file_id FROM cur WHERE mime_type = {FOLDER})
+SELECT file_id, name,
+  CASE WHEN len(parents) = 0 THEN 'no_parents' ELSE 'unknown_parent' END AS reason
+FROM cur
+WHERE len(parents) = 0 OR NOT EXISTS (SELECT 1 FROM known WHERE list_contains(cur.parents, known.id))"""
+
+MODIFIED_DAILY_SQL = "WITH " + LIVE + f"""
+SELECT CAST(timezone('UTC', {ts('modified_time')}) AS DATE) AS day, count(*) AS files,
+  coalesce(sum(size), 0)::BIGINT AS bytes
+FROM live WHERE {ts('modified_time')} IS NOT NULL GROUP BY 1"""
+
+STALE_FILES_SQL = "WITH " + LIVE + f""",
+t AS (SELECT max(listed_at) AS t FROM source_items),
+f AS (SELECT file_id, name, {ts('modified_time')} AS modified_ts FROM live)
+SELECT file_id, name, modified_ts,
+  floor((epoch_us(t.t) - epoch_us(modified_ts)) / 86400000000)::INT AS age_days
+FROM f, t WHERE modified_ts IS NOT NULL AND epoch_us(t.t) - epoch_us(modified_ts) > 365 * 86400000000"""
+
+DELETED_SOURCES_SQL = "WITH " + CURRENT + "," + LEDGER + """
+SELECT l.job_id, l.file_id, l.target_key,
+  CASE WHEN c.file_id IS NULL THEN 'not_listed' ELSE 'trashed' END AS reason
+FROM led l LEFT JOIN cur c USING (file_id) WHERE c.file_id IS NULL OR c.trashed"""
+
+ORPHAN_OBJECTS_SQL = "WITH " + CURRENT + """
+SELECT o.object_key, o.size, o.last_modified, o.meta.file_id AS meta_file_id,
+  EXISTS (SELECT 1 FROM cur c WHERE c.file_id = o.meta.file_id AND NOT c.trashed) AS source_listed
+FROM target_objects o
+WHERE NOT EXISTS (SELECT 1 FROM sync_ledger l WHERE l.target_key = o.object_key)"""
+
+MISSING_OBJECTS_SQL = "WITH " + LEDGER + """
+SELECT job_id, file_id, target_key FROM led l
+WHERE NOT EXISTS (SELECT 1 FROM target_objects o WHERE o.object_key = l.target_key)"""
+
+ETAG_DRIFT_SQL = "WITH " + LEDGER + """
+SELECT l.job_id, l.file_id, l.target_key, l.etag AS ledger_etag, o.etag AS object_etag
+FROM led l JOIN target_objects o ON o.object_key = l.target_key
+WHERE l.etag IS NULL OR l.etag <> o.etag"""
+
+TARGET_RECONCILE_SQL = "WITH " + LEDGER + """,
+k AS (SELECT target_key FROM led UNION SELECT object_key FROM target_objects),
+a AS (SELECT k.target_key, (SELECT count(*) FROM led WHERE led.target_key = k.target_key) AS ledger_files,
+        o.object_key IS NOT NULL AS object_present,
+        EXISTS (SELECT 1 FROM led WHERE led.target_key = k.target_key AND led.etag = o.etag) AS agree
+      FROM k LEFT JOIN target_objects o ON o.object_key = k.target_key)
+SELECT target_key, ledger_files, object_present,
+  CASE WHEN ledger_files > 0 AND NOT object_present THEN 'missing_object'
+       WHEN ledger_files = 0 AND object_present THEN 'orphan_object'
+       WHEN NOT agree THEN 'etag_mismatch' ELSE 'ok' END AS state
+FROM a"""
+
+PAYLOAD_INTEGRITY_SQL = "WITH " + CURRENT + """,
+p AS (SELECT DISTINCT file_id, content FROM item_payloads)
+SELECT p.file_id, sha256(p.content) AS sha256, octet_length(p.content)::BIGINT AS bytes,
+  c.file_id IS NOT NULL AS listed,
+  coalesce(c.file_id IS NOT NULL AND c.size = octet_length(p.content), false) AS size_ok,
+  coalesce(c.file_id IS NOT NULL AND lower(c.md5_checksum) = md5(p.content), false) AS md5_ok
+FROM p LEFT JOIN cur c USING (file_id)"""
+
+CONTENT_DIGEST_SQL = """
+SELECT DISTINCT file_id, sha256(content) AS sha256, octet_length(content)::BIGINT AS bytes FROM item_payloads"""
+
+PROVENANCE_CHECK_SQL = """
+SELECT o.object_key, o.meta.file_id AS meta_file_id,
+  EXISTS (SELECT 1 FROM sync_ledger l WHERE l.target_key = o.object_key AND l.file_id = o.meta.file_id) AS ledger_match,
+  EXISTS (SELECT 1 FROM sync_ledger l WHERE l.target_key = o.object_key AND l.file_id = o.meta.file_id
+          AND l.modified_time IS NOT DISTINCT FROM o.meta.modified_time
+          AND CAST(l.size AS VARCHAR) IS NOT DISTINCT FROM o.meta.size) AS fingerprint_match
+FROM target_objects o WHERE o.meta IS NOT NULL"""
+
+UNSAFE_KEYS_SQL = """
+WITH k AS (SELECT target_key AS key FROM sync_ledger UNION SELECT object_key FROM target_objects),
+f AS (
+  SELECT key, octet_length(encode(key))::INT AS utf8_bytes,
+    list_bool_or(list_transform(string_split(key, '/'), lambda s: s = '..' OR s = '.')) AS dot_segment,
+    contains(key, '//') OR starts_with(key, '/') AS empty_segment,
+    octet_length(encode(key)) > 1024 AS too_long,
+    regexp_matches(key, '[\\x00-\\x1F\\x7F]') AS control_char,
+    list_bool_or(list_transform(string_split(key, '/'), lambda s: starts_with(s, ' ') OR ends_with(s, ' '))) AS edge_space
+  FROM k)
+SELECT * FROM f WHERE dot_segment OR empty_segment OR too_long OR control_char OR edge_space"""
+
+KEY_COLLISIONS_SQL = """
+SELECT target_key, count(*) AS files, list_sort(list(DISTINCT file_id)) AS file_ids
+FROM (SELECT DISTINCT target_key, job_id, file_id FROM sync_ledger)
+GROUP BY target_key HAVING count(*) >= 2"""
+
+RESPELLED_FINGERPRINTS_SQL = "WITH " + CURRENT + "," + LEDGER + f"""
+SELECT l.job_id, l.file_id, l.modified_time AS ledger_time, c.modified_time AS listed_time
+FROM led l JOIN cur c USING (file_id)
+WHERE l.size IS NOT DISTINCT FROM c.size AND l.modified_time <> c.modified_time
+  AND {ts('l.modified_time')} = {ts('c.modified_time')}"""
+
+RUN_RESULTS_SQL = "WITH " + LOG + """
+SELECT run_id, file_id, job_id, status, target_key, etag, error FROM res"""
+
+RUN_SUMMARY_SQL = "WITH " + RUN_FACTS + """
+SELECT f.run_id, f.job_id, f.discovered, coalesce(c.failures, 0) AS failures,
+  coalesce(c.uploaded, 0) AS uploaded, coalesce(c.skipped_unchanged, 0) AS skipped_unchanged,
+  coalesce(c.skipped_exists, 0) AS skipped_exists, coalesce(c.dry_run, 0) AS dry_run, f.complete
+FROM facts f LEFT JOIN counts c USING (run_id)"""
+
+ERROR_CLASSES_SQL = "WITH " + LOG + """
+SELECT CASE WHEN error IS NULL THEN NULL ELSE trim(regexp_extract(error, '^[^\\r\\n]*'), ' \t\n\r' || chr(11) || chr(12)) END AS class,
+  count(*) AS failures, count(DISTINCT file_id) AS files, count(DISTINCT run_id) AS runs
+FROM log WHERE event = 'file_failed' GROUP BY 1"""
+
+RETRY_CANDIDATES_SQL = "WITH " + LOG + """,
+ranked AS (
+  SELECT *, count(*) FILTER (status = 'failed') OVER (PARTITION BY job_id, file_id) AS attempts,
+    row_number() OVER (PARTITION BY job_id, file_id ORDER BY log_ts DESC, (status = 'failed') DESC) AS rn
+  FROM res)
+SELECT job_id, file_id, attempts, log_ts AS last_failed_at,
+  trim(regexp_extract(error, '^[^\\r\\n]*'), ' \t\n\r' || chr(11) || chr(12)) AS last_error
+FROM ranked WHERE rn = 1 AND status = 'failed'"""
+
+INTERRUPTED_RUNS_SQL = "WITH " + RUN_FACTS + """
+SELECT f.run_id, f.job_id, f.started_at, f.last_at, f.discovered, coalesce(c.processed, 0) AS processed,
+  f.discovered - coalesce(c.processed, 0) AS remaining
+FROM facts f LEFT JOIN counts c USING (run_id) WHERE NOT f.complete"""
+
+RUN_DURATIONS_SQL = "WITH " + RUN_FACTS + """
+SELECT f.run_id, f.started_at, f.ended_at,
+  (epoch_us(f.ended_at) - epoch_us(f.started_at)) / 1e6 AS seconds,
+  coalesce(c.processed, 0) AS files,
+  CASE WHEN epoch_us(f.ended_at) = epoch_us(f.started_at) THEN NULL
+       ELSE coalesce(c.processed, 0) / ((epoch_us(f.ended_at) - epoch_us(f.started_at)) / 1e6) END AS files_per_second
+FROM facts f LEFT JOIN counts c USING (run_id) WHERE f.complete"""
+
+JOB_DAILY_OUTCOMES_SQL = "WITH " + LOG + """
+SELECT job_id, CAST(timezone('UTC', log_ts) AS DATE) AS day, status, count(*) AS files FROM res GROUP BY ALL"""
+
+UPLOADS_WITHOUT_LEDGER_SQL = "WITH " + LOG + """
+SELECT run_id, job_id, file_id, target_key FROM res r
+WHERE status = 'uploaded'
+  AND NOT EXISTS (SELECT 1 FROM sync_ledger l WHERE l.job_id = r.job_id AND l.file_id = r.file_id)"""
+
+FAILURE_BY_TYPE_SQL = "WITH " + CURRENT + "," + LOG + """
+SELECT c.mime_type, count(*) AS attempts, count(*) FILTER (r.status = 'failed') AS failures,
+  count(*) FILTER (r.status = 'failed') / count(*) AS rate
+FROM res r LEFT JOIN cur c USING (file_id) GROUP BY c.mime_type"""
+
+RUN_CONSISTENCY_SQL = "WITH " + RUN_FACTS + """
+SELECT f.run_id, f.logged_discovered, coalesce(c.processed, 0) AS counted_results,
+  f.logged_failures, coalesce(c.failures, 0) AS counted_failures
+FROM facts f LEFT JOIN counts c USING (run_id)
+WHERE f.complete AND (f.logged_discovered IS DISTINCT FROM coalesce(c.processed, 0)
+                      OR f.logged_failures IS DISTINCT FROM coalesce(c.failures, 0))"""
+
+LISTING_CHANGES_SQL = "WITH " + TYPED + """,
+p AS (
+  SELECT *, lag(listed_at) OVER w AS p_at,
+    lag(modified_time) OVER w AS p_mt, lag(size) OVER w AS p_size, lag(md5_checksum) OVER w AS p_md5,
+    lag(name) OVER w AS p_name, lag(mime_type) OVER w AS p_mime, lag(parents) OVER w AS p_parents,
+    lag(trashed) OVER w AS p_trashed, lag(root_id) OVER w AS p_root
+  FROM typed WINDOW w AS (PARTITION BY file_id ORDER BY listed_at))
+SELECT file_id, listed_at,
+  CASE WHEN p_at IS NULL THEN 'new'
+       WHEN modified_time IS DISTINCT FROM p_mt OR size IS DISTINCT FROM p_size
+            OR md5_checksum IS DISTINCT FROM p_md5 THEN 'content'
+       WHEN name IS DISTINCT FROM p_name OR mime_type IS DISTINCT FROM p_mime OR parents IS DISTINCT FROM p_parents
+            OR trashed IS DISTINCT FROM p_trashed OR root_id IS DISTINCT FROM p_root THEN 'metadata'
+       ELSE 'same' END AS change
+FROM p"""
+
+LISTING_DEDUP_STREAM_SQL = "SELECT DISTINCT * FROM source_items"
+
+RUN_LOG_MONITOR_SQL = f"""
+WITH l AS (SELECT DISTINCT * FROM run_log WHERE event IN ('file_result', 'file_failed'))
+SELECT job_id, time_bucket(INTERVAL 1 HOUR, {ts('log_time')}) AS hour,
+  count(*) FILTER (event = 'file_result' AND status = 'uploaded') AS uploads,
+  count(*) FILTER (event = 'file_result' AND status IS DISTINCT FROM 'uploaded') AS skips,
+  count(*) FILTER (event = 'file_failed') AS failures
+FROM l GROUP BY ALL"""
+
+LISTING_ACTIVITY_STREAM_SQL = """
+WITH d AS (SELECT DISTINCT * FROM source_items)
+SELECT root_id, time_bucket(INTERVAL 1 HOUR, listed_at) AS window_start,
+  count(*) AS rows, count(DISTINCT file_id) AS items
+FROM d GROUP BY ALL"""
+
+ORACLE_SQL: dict[str, str] = {
+    "normalize_prefix": NORMALIZE_PREFIX_SQL,
+    "config_validate": CONFIG_VALIDATE_SQL,
+    "catalog_snapshot": CATALOG_SNAPSHOT_SQL,
+    "catalog_as_of": CATALOG_AS_OF_SQL,
+    "lookup_metadata": LOOKUP_METADATA_SQL,
+    "root_usage": ROOT_USAGE_SQL,
+    "mime_breakdown": MIME_BREAKDOWN_SQL,
+    "extension_breakdown": EXTENSION_BREAKDOWN_SQL,
+    "largest_files": LARGEST_FILES_SQL,
+    "top_fanout": TOP_FANOUT_SQL,
+    "duplicate_content": DUPLICATE_CONTENT_SQL,
+    "sibling_name_clashes": SIBLING_NAME_CLASHES_SQL,
+    "multi_parent_items": MULTI_PARENT_ITEMS_SQL,
+    "orphan_items": ORPHAN_ITEMS_SQL,
+    "modified_daily": MODIFIED_DAILY_SQL,
+    "stale_files": STALE_FILES_SQL,
+    "deleted_sources": DELETED_SOURCES_SQL,
+    "orphan_objects": ORPHAN_OBJECTS_SQL,
+    "missing_objects": MISSING_OBJECTS_SQL,
+    "etag_drift": ETAG_DRIFT_SQL,
+    "target_reconcile": TARGET_RECONCILE_SQL,
+    "payload_integrity": PAYLOAD_INTEGRITY_SQL,
+    "content_digest": CONTENT_DIGEST_SQL,
+    "provenance_check": PROVENANCE_CHECK_SQL,
+    "unsafe_keys": UNSAFE_KEYS_SQL,
+    "key_collisions": KEY_COLLISIONS_SQL,
+    "respelled_fingerprints": RESPELLED_FINGERPRINTS_SQL,
+    "run_results": RUN_RESULTS_SQL,
+    "run_summary": RUN_SUMMARY_SQL,
+    "error_classes": ERROR_CLASSES_SQL,
+    "retry_candidates": RETRY_CANDIDATES_SQL,
+    "interrupted_runs": INTERRUPTED_RUNS_SQL,
+    "run_durations": RUN_DURATIONS_SQL,
+    "job_daily_outcomes": JOB_DAILY_OUTCOMES_SQL,
+    "uploads_without_ledger": UPLOADS_WITHOUT_LEDGER_SQL,
+    "failure_by_type": FAILURE_BY_TYPE_SQL,
+    "run_consistency": RUN_CONSISTENCY_SQL,
+    "listing_changes": LISTING_CHANGES_SQL,
+    "listing_dedup_stream": LISTING_DEDUP_STREAM_SQL,
+    "run_log_monitor": RUN_LOG_MONITOR_SQL,
+    "listing_activity_stream": LISTING_ACTIVITY_STREAM_SQL,
+}
