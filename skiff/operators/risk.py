@@ -25,10 +25,10 @@ def features(items: DataFrame) -> DataFrame:
         F.coalesce("mime_type", F.lit("(none)")).alias("_mime"),
         F.concat(F.lit("."), F.coalesce(extension(F.col("name")), F.lit(""))).alias("_ext"),
         F.col("size").isNull().cast("double").alias("_no_size"),
-        F.log(F.coalesce(F.col("size"), F.lit(0)).cast("double") + F.lit(1.0)).alias("_log_size"),
+        F.log(F.greatest(F.coalesce(F.col("size"), F.lit(0)), F.lit(0)).cast("double") + F.lit(1.0)).alias("_log_size"),
         F.size(F.coalesce("parents", F.array().cast("array<string>"))).cast("double").alias("_parents"),
-        F.length("name").cast("double").alias("_name_len"),
-        F.col("name").rlike("[^\\x00-\\x7F]").cast("double").alias("_non_ascii"),
+        F.coalesce(F.length("name"), F.lit(0)).cast("double").alias("_name_len"),
+        F.coalesce(F.col("name").rlike("[^\\x00-\\x7F]"), F.lit(False)).cast("double").alias("_non_ascii"),
     )
 
 
