@@ -124,15 +124,17 @@ def folder_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def root_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return inventory.root_usage(listing.catalog_snapshot(t.source_items), t.source_roots)
+    return inventory.root_usage(listing.catalog_snapshot(t.source_items, ["mime_type", "size", "trashed", "root_id"]), t.source_roots)
 
 
 def mime_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return inventory.mime_breakdown(listing.catalog_snapshot(Tables(spark, tables_dir).source_items))
+    return inventory.mime_breakdown(listing.catalog_snapshot(Tables(spark, tables_dir).source_items, ["mime_type", "size", "trashed"]))
 
 
 def extension_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return inventory.extension_breakdown(listing.catalog_snapshot(Tables(spark, tables_dir).source_items))
+    return inventory.extension_breakdown(
+        listing.catalog_snapshot(Tables(spark, tables_dir).source_items, ["name", "mime_type", "size", "trashed"])
+    )
 
 
 def top_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,11 +143,15 @@ def top_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def largest_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return inventory.largest_files(listing.catalog_snapshot(Tables(spark, tables_dir).source_items))
+    return inventory.largest_files(
+        listing.catalog_snapshot(Tables(spark, tables_dir).source_items, ["name", "mime_type", "size", "trashed"])
+    )
 
 
 def duplicate_content(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return inventory.duplicate_content(listing.catalog_snapshot(Tables(spark, tables_dir).source_items))
+    return inventory.duplicate_content(
+        listing.catalog_snapshot(Tables(spark, tables_dir).source_items, ["mime_type", "size", "trashed", "md5_checksum"])
+    )
 
 
 def sibling_name_clashes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,4 +184,6 @@ def size_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def modified_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return inventory.modified_daily(listing.catalog_snapshot(Tables(spark, tables_dir).source_items))
+    return inventory.modified_daily(
+        listing.catalog_snapshot(Tables(spark, tables_dir).source_items, ["mime_type", "modified_time", "size", "trashed"])
+    )

@@ -108,9 +108,15 @@ def latest_per_item(typed: DataFrame, columns: list[str] | None = None) -> DataF
     return picked.select("file_id", *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
-def catalog_snapshot(raw: DataFrame) -> DataFrame:
-    """Current catalog: the latest valid listing row of each item."""
-    return latest_per_item(valid_listing(raw), [c for c in CATALOG_COLUMNS if c != "file_id"])
+def catalog_snapshot(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Current catalog: the latest valid listing row of each item.
+
+    ``columns`` limits the carried columns; the aggregation packs them into one
+    struct, which Catalyst cannot prune, so reports name what they need and
+    the scan reads only those (plus the two columns validity depends on).
+    """
+    cols = [c for c in (columns or CATALOG_COLUMNS) if c not in ("file_id", "listed_at")] + ["listed_at"]
+    return latest_per_item(valid_listing(raw), cols)
 
 
 def catalog_as_of(raw: DataFrame, instant: dt.datetime | str) -> DataFrame:
