@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from skiff.session import cut_lineage
 from skiff.sources.listing import is_folder
 
-# Frontiers up to this many rows are broadcast to the edge scan.
+# Frontiers up to this many rows are broadcast to the edge scan (reachability walk).
 FRONTIER_BROADCAST_ROWS = 200_000
 
 
@@ -90,71 +90,118 @@ def walk(
     starts: DataFrame,
     recursive: bool = True,
     respect_trash: bool = True,
-    broadcast_rows: int = FRONTIER_BROADCAST_ROWS,
 ) -> WalkResult:
-    """Breadth-first walk from every id in ``starts`` (a one-column ``start_id`` frame).
-
-    Descends only into folders.  An edge back to an id already on the route is
-    dropped, so cycles end.  ``recursive=False`` stops after depth 1.
+    """Every route from an id in ``starts`` (a one-column ``start_id`` frame) down
+    to every reachable item, the start itself excluded.
+
+    Descends only into folders; a route never passes the same id twice, so
+    cycles end; ``recursive=False`` keeps depth 1.
+
+    Routes are found by path doubling rather than level by level.  An *up
+    entry* is a simple upward path from a folder ``node`` to an ancestor
+    ``top``, with the ids and names below ``top`` in downward order.  Round k
+    joins the entries of exactly 2^k hops with themselves (giving 2^(k+1)
+    hops) and with the entries already ending at a start (giving every
+    complete route up to 2^(k+1) hops).  So a tree of depth d needs about
+    log2(d) + 1 rounds, each a pair of equi-joins keyed by folder id, instead
+    of d dependent joins.  Each round is checkpointed to shared storage.
+    Finally every item joins the complete routes of its parents once.
     """
-    links = cut_lineage(edges(catalog, respect_trash).repartition("parent_id"))
-    frontier = starts.select(
-        F.col("start_id"),
-        F.col("start_id").alias("node_id"),
-        F.lit("").alias("path"),
-        F.lit(0).alias("depth"),
-        F.array(F.col("start_id")).alias("route"),
-        F.array().cast("array<int>").alias("cuts"),
-    ).distinct()
-    frontier = cut_lineage(frontier)
-    frontier_rows = frontier.count()
-    levels: list[DataFrame] = []
-    while frontier_rows > 0:
-        side = F.broadcast(frontier) if frontier_rows <= broadcast_rows else frontier
-        kids = (
-            side.join(links, side["node_id"] == links["parent_id"])
-            .where(~F.array_contains(F.col("route"), F.col("file_id")))
-            .select(
-                "start_id",
-                "file_id",
-                _child_path(F.col("path"), F.col("depth"), F.col("name")).alias("path"),
-                (F.col("depth") + 1).alias("depth"),
-                "name",
-                "mime_type",
-                "size",
-                "modified_time",
-                F.concat(F.col("route"), F.array(F.col("file_id"))).alias("route"),
-                F.when(F.col("depth") == 0, F.col("cuts"))
-                .otherwise(F.concat(F.col("cuts"), F.array(F.length(F.col("path")))))
-                .alias("cuts"),
-            )
-            .dropDuplicates(["start_id", "file_id", "path", "route"])
+    spark = catalog.sparkSession
+    links = cut_lineage(edges(catalog, respect_trash))
+    start_ids = cut_lineage(starts.select(F.col("start_id")).distinct())
+    if recursive:
+        complete = _complete_routes(links, start_ids)
+    else:
+        complete = spark.createDataFrame([], _ENTRY_SCHEMA)
+    # A start is the top of its own empty route.
+    anchors = complete.unionByName(
+        start_ids.select(
+            F.col("start_id").alias("node"),
+            F.col("start_id").alias("top"),
+            F.array().cast("array<string>").alias("ids"),
+            F.array().cast("array<string>").alias("names"),
         )
-        kids = cut_lineage(kids)
-        levels.append(kids)
-        if not recursive:
-            break
-        # Derived from the checkpointed level, so its lineage is one projection deep.
-        frontier = kids.where(is_folder()).select(
-            "start_id",
-            F.col("file_id").alias("node_id"),
-            "path",
-            "depth",
-            "route",
-            "cuts",
+    )
+    rows = (
+        links.join(anchors, links["parent_id"] == anchors["node"])
+        .where(~F.array_contains(F.col("ids"), F.col("file_id")) & (F.col("file_id") != F.col("top")))
+        .select(
+            F.col("top").alias("start_id"),
+            "file_id",
+            "name",
+            "mime_type",
+            "size",
+            "modified_time",
+            F.concat(F.col("ids"), F.array(F.col("file_id"))).alias("_ids"),
+            F.concat(F.col("names"), F.array(F.col("name"))).alias("_names"),
         )
-        frontier_rows = frontier.count()
-    if not levels:
-        empty = catalog.sparkSession.createDataFrame(
-            [],
-            "start_id string, file_id string, path string, depth int, name string, mime_type string, "
-            "size bigint, modified_time string, route array<string>, cuts array<int>",
+    )
+    out = rows.select(
+        "start_id",
+        "file_id",
+        F.array_join(F.col("_names"), "/").alias("path"),
+        F.size("_names").alias("depth"),
+        "name",
+        "mime_type",
+        "size",
+        "modified_time",
+        F.concat(F.array(F.col("start_id")), F.col("_ids")).alias("route"),
+        F.transform(
+            F.sequence(F.lit(1), F.size("_names") - 1),
+            lambda i: F.length(F.array_join(F.slice(F.col("_names"), 1, i), "/")),
+        ).alias("cuts"),
+    )
+    if not recursive:
+        out = out.where(F.col("depth") == 1)
+    return WalkResult(out.dropDuplicates(["start_id", "file_id", "path", "route"]))
+
+
+_ENTRY_SCHEMA = "node string, top string, ids array<string>, names array<string>"
+
+
+def _extend(lower: DataFrame, upper: DataFrame) -> DataFrame:
+    """Join lower entries (lo_*) ending at ``a`` with upper entries starting at ``a``,
+    keeping only concatenations that repeat no id."""
+    up = upper.select(*[F.col(c).alias("up_" + c) for c in ("node", "top", "ids", "names")])
+    return (
+        lower.join(up, F.col("lo_top") == F.col("up_node"))
+        .where(~F.arrays_overlap(F.col("lo_ids"), F.col("up_ids")) & ~F.array_contains(F.col("lo_ids"), F.col("up_top")))
+        .select(
+            F.col("lo_node").alias("node"),
+            F.col("up_top").alias("top"),
+            F.concat(F.col("up_ids"), F.col("lo_ids")).alias("ids"),
+            F.concat(F.col("up_names"), F.col("lo_names")).alias("names"),
         )
-        return WalkResult(empty)
-    out = levels[0]
-    for level in levels[1:]:
-        out = out.unionByName(level)
-    return WalkResult(out)
+    )
+
+
+def _complete_routes(links: DataFrame, start_ids: DataFrame) -> DataFrame:
+    """Up entries (node, top, ids, names) of every simple route from a folder up to a start."""
+    folder_links = links.where(is_folder())
+    level = cut_lineage(
+        folder_links.select(
+            F.col("file_id").alias("node"),
+            F.col("parent_id").alias("top"),
+            F.array(F.col("file_id")).alias("ids"),
+            F.array(F.col("name")).alias("names"),
+        ).where(F.col("node") != F.col("top"))
+    )
+    is_start = start_ids.select(F.col("start_id").alias("top"))
+    pieces = [cut_lineage(level.join(is_start, "top", "left_semi").select("node", "top", "ids", "names"))]
+    while level.limit(1).count() > 0:
+        complete = _union(pieces)
+        lower = level.select(*[F.col(c).alias("lo_" + c) for c in ("node", "top", "ids", "names")])
+        pieces.append(cut_lineage(_extend(lower, complete)))
+        level = cut_lineage(_extend(lower, level))
+    return _union(pieces)
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def walk_tree(catalog: DataFrame, root_id: str, recursive: bool = True) -> DataFrame:
