@@ -8,9 +8,10 @@ no per-file driver work, and no window over a possibly hot key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skiff.operators.ordering import rank_within
 from skiff.operators.select import ORDER
 
 SKIPPED_UNCHANGED = "skipped_unchanged"
@@ -141,7 +142,8 @@ def collisions(
 
     The winner is the first in (depth, path, file_id) with keep_existing, the
     last without it.  Group sizes come from an aggregation; only files of
-    shared keys are ranked.
+    shared keys are ranked, with :func:`rank_within`, so a key shared by a
+    large share of all files is still ranked by many tasks.
     """
     df = keyed
     cond = F.lit(True)
@@ -154,8 +156,7 @@ def collisions(
     pending = df.where(cond).select("target_key", "file_id", "path", "depth")
     shared = pending.groupBy("target_key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
     contested = pending.join(shared, "target_key")
-    w = Window.partitionBy("target_key").orderBy(*ORDER)
-    ranked = contested.withColumn("rank", F.row_number().over(w))
+    ranked = rank_within(contested, "target_key", ORDER)
     wins = (F.col("rank") == 1) if keep_existing else (F.col("rank") == F.col("_n"))
     return ranked.select(
         F.col("target_key").alias("key"), "file_id", "path", F.col("rank").cast("int").alias("rank"), wins.alias("wins")

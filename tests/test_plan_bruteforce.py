@@ -103,3 +103,27 @@ def test_preview_counts(spark, base):
         want[action] = (f + 1, keys | {key}, b + (size or 0))
     got = {r.action: (r.files, r.distinct_keys, r.bytes) for r in jobs.sync_preview(spark, base, job_id).collect()}
     assert got == {a: (f, len(k), b) for a, (f, k, b) in want.items()}
+
+
+def test_collisions_of_every_job(spark, data_root):
+    base = os.path.join(data_root, "sf0.1")
+    t = Tables(spark, base)
+    checked = 0
+    for job_id in valid_job_ids(t.sync_jobs, t.source_roots):
+        _, jrows = duck(base, f"SELECT keep_existing FROM sync_jobs WHERE job_id = '{job_id}'")
+        keep = jrows[0][0]
+        pending = [r for r in python_plan(base, job_id, dry_run=True) if r[6] == "dry_run"]
+        by_key = {}
+        for fid, path, depth, _, _, key, _ in pending:
+            by_key.setdefault(key, []).append((depth, path.encode("utf-8"), fid.encode("utf-8"), fid, path))
+        want = set()
+        for key, items in by_key.items():
+            if len(items) < 2:
+                continue
+            items.sort()
+            for i, (_, _, _, fid, path) in enumerate(items):
+                want.add((key, fid, path, i + 1, (i == 0) if keep else (i == len(items) - 1)))
+        got = {tuple(r) for r in jobs.resolve_collisions(spark, base, job_id).collect()}
+        assert got == want, job_id
+        checked += len(want)
+    assert checked > 0
