@@ -400,3 +400,237 @@ ORACLE_SQL: dict[str, str] = {
     "run_log_monitor": RUN_LOG_MONITOR_SQL,
     "listing_activity_stream": LISTING_ACTIVITY_STREAM_SQL,
 }
+
+
+# Shared pieces for tree and job reports: the default job (first valid id), its
+# options, and a recursive walk carrying the route (for cycles) and path cuts.
+JOB = CURRENT + """,
+valid_jobs AS (""" + CONFIG_VALIDATE_SQL + """),
+job AS (
+  SELECT s.*, v.prefix, v.include, v.exclude, v."limit"
+  FROM sync_jobs s JOIN valid_jobs v USING (job_id)
+  WHERE v.valid AND s.job_id = (SELECT min(job_id) FROM valid_jobs WHERE valid)
+),
+links AS (
+  SELECT DISTINCT unnest(list_distinct(parents)) AS parent_id, file_id, name, mime_type, size, modified_time
+  FROM cur WHERE NOT trashed
+)"""
+
+
+def walk_from(starts_sql: str) -> str:
+    """A recursive walk from the ids returned by ``starts_sql`` (one column ``start_id``)."""
+    return f""",
+starts AS ({starts_sql}),
+walk AS (
+  SELECT s.start_id, l.file_id, l.name AS path, 1 AS depth, l.name, l.mime_type, l.size, l.modified_time,
+         [s.start_id, l.file_id] AS route, []::INT[] AS cuts
+  FROM starts s JOIN links l ON l.parent_id = s.start_id
+  WHERE l.file_id <> s.start_id
+  UNION ALL
+  SELECT w.start_id, l.file_id, w.path || '/' || l.name, w.depth + 1, l.name, l.mime_type, l.size, l.modified_time,
+         list_append(w.route, l.file_id), list_append(w.cuts, length(w.path)::INT)
+  FROM walk w JOIN links l ON l.parent_id = w.file_id
+  WHERE w.mime_type = {FOLDER} AND NOT list_contains(w.route, l.file_id)
+),
+walk_rows AS (
+  SELECT start_id, file_id, path, min(depth) AS depth, any_value(name) AS name, any_value(mime_type) AS mime_type,
+         any_value(size) AS size, any_value(modified_time) AS modified_time
+  FROM walk GROUP BY start_id, file_id, path
+)"""
+
+
+JOB_WALK = JOB + walk_from("SELECT root_id AS start_id FROM job") + """,
+selected AS (
+  SELECT w.* FROM walk_rows w, job
+  WHERE (job.recursive OR w.depth = 1)
+    AND w.mime_type IS DISTINCT FROM """ + FOLDER + """
+    AND (len(job.include) = 0 OR list_bool_or(list_transform(job.include, lambda p: w.name GLOB p)))
+    AND NOT coalesce(list_bool_or(list_transform(job.exclude, lambda p: w.name GLOB p)), false)
+),
+limited AS (
+  SELECT * FROM selected
+  QUALIFY (SELECT "limit" FROM job) IS NULL
+       OR row_number() OVER (ORDER BY depth, path, file_id) <= (SELECT "limit" FROM job)
+),
+keyed AS (
+  SELECT l.*, job.prefix || ltrim(l.path, '/') AS key_preserve,
+         job.prefix || regexp_extract(l.path, '[^/]*$') AS key_flat,
+         CASE WHEN job.preserve_path THEN job.prefix || ltrim(l.path, '/')
+              ELSE job.prefix || regexp_extract(l.path, '[^/]*$') END AS target_key
+  FROM limited l, job
+),
+jled AS (SELECT DISTINCT ON (file_id) * FROM sync_ledger WHERE job_id = (SELECT job_id FROM job)),
+checked AS (
+  SELECT k.*, jl.file_id IS NOT NULL AS in_ledger,
+    jl.file_id IS NOT NULL AND jl.modified_time IS NOT DISTINCT FROM k.modified_time
+      AND jl.size IS NOT DISTINCT FROM k.size AS unchanged,
+    EXISTS (SELECT 1 FROM target_objects o WHERE o.object_key = k.target_key) AS exists_
+  FROM keyed k LEFT JOIN jled jl USING (file_id)
+),
+ruled AS (
+  SELECT c.*, job.skip_if_unchanged AND c.unchanged AS r1,
+         NOT (job.skip_if_unchanged AND c.unchanged) AND job.keep_existing AND c.exists_ AS r2,
+         job.keep_existing AS keep, job.dry_run AS dry
+  FROM checked c, job
+),
+planned AS (
+  SELECT r.*,
+    CASE WHEN r1 THEN 'skipped_unchanged' WHEN r2 THEN 'skipped_exists' WHEN dry THEN 'dry_run'
+         WHEN keep AND row_number() OVER (PARTITION BY target_key, (NOT r1 AND NOT r2)
+                                          ORDER BY depth, path, file_id) > 1 THEN 'skipped_exists'
+         ELSE 'upload' END AS action,
+    CASE WHEN r1 THEN 'skipped_unchanged' WHEN r2 THEN 'skipped_exists' ELSE 'dry_run' END AS preview_action
+  FROM ruled r
+)"""
+
+WALK_TREE_SQL = "WITH RECURSIVE " + JOB + walk_from("SELECT root_id AS start_id FROM job") + """
+SELECT file_id, path, depth::INT AS depth, name, mime_type, size FROM walk_rows"""
+
+LIST_CHILDREN_SQL = "WITH " + JOB + """
+SELECT c.file_id, c.name, c.mime_type, c.size FROM cur c, job
+WHERE NOT c.trashed AND list_contains(c.parents, job.root_id)"""
+
+DEPTH_PROFILE_SQL = "WITH RECURSIVE " + JOB + walk_from("SELECT root_id AS start_id FROM source_roots") + f"""
+SELECT start_id AS root_id, depth::INT AS depth,
+  count(*) FILTER (mime_type IS NOT DISTINCT FROM {FOLDER}) AS folders,
+  count(*) FILTER (mime_type IS DISTINCT FROM {FOLDER}) AS files
+FROM walk_rows GROUP BY ALL"""
+
+FOLDER_ROLLUP_SQL = "WITH RECURSIVE " + JOB + walk_from("SELECT root_id AS start_id FROM source_roots") + f""",
+anc AS (
+  SELECT DISTINCT w.start_id, w.route[i + 1] AS folder_id, left(w.path, w.cuts[i]) AS folder_path,
+         w.file_id, w.path, w.size
+  FROM walk w, range(1, len(w.route) - 1) AS r(i)
+  WHERE w.mime_type IS DISTINCT FROM {FOLDER}
+),
+agg AS (
+  SELECT start_id, folder_id, folder_path, count(*) AS files, sum(coalesce(size, 0)) AS bytes
+  FROM anc GROUP BY ALL
+)
+SELECT f.start_id AS root_id, f.file_id AS folder_id, f.path, coalesce(a.files, 0)::BIGINT AS files,
+       coalesce(a.bytes, 0)::BIGINT AS bytes
+FROM walk_rows f LEFT JOIN agg a ON a.start_id = f.start_id AND a.folder_id = f.file_id AND a.folder_path = f.path
+WHERE f.mime_type = {FOLDER}"""
+
+SELECT_FILES_SQL = "WITH RECURSIVE " + JOB_WALK + """
+SELECT file_id, path, depth::INT AS depth, name, size FROM selected"""
+
+LIMIT_FILES_SQL = "WITH RECURSIVE " + JOB_WALK + """
+SELECT file_id, path, depth::INT AS depth FROM limited"""
+
+TARGET_KEYS_SQL = "WITH RECURSIVE " + JOB_WALK + """,
+all_keys AS (
+  SELECT s.file_id, s.path, job.prefix || ltrim(s.path, '/') AS key_preserve,
+         job.prefix || regexp_extract(s.path, '[^/]*$') AS key_flat, job.preserve_path
+  FROM selected s, job)
+SELECT file_id, path, key_preserve, key_flat, CASE WHEN preserve_path THEN key_preserve ELSE key_flat END AS key
+FROM all_keys"""
+
+DETECT_CHANGES_SQL = "WITH RECURSIVE " + JOB_WALK + """
+SELECT file_id, path, in_ledger, unchanged FROM checked"""
+
+CHECK_EXISTING_SQL = "WITH RECURSIVE " + JOB_WALK + """
+SELECT file_id, path, target_key AS key, exists_ AS exists FROM checked"""
+
+SYNC_PLAN_SQL = "WITH RECURSIVE " + JOB_WALK + """
+SELECT file_id, path, depth::INT AS depth, name, size, target_key, action FROM planned"""
+
+SYNC_PREVIEW_SQL = "WITH RECURSIVE " + JOB_WALK + """
+SELECT preview_action AS action, count(*) AS files, count(DISTINCT target_key) AS distinct_keys,
+  coalesce(sum(size), 0)::BIGINT AS bytes
+FROM planned GROUP BY 1"""
+
+OBJECT_METADATA_SQL = "WITH RECURSIVE " + JOB_WALK + """,
+up AS (SELECT p.*, job.metadata_prefix AS m FROM planned p, job WHERE action = 'upload')
+SELECT file_id, path, coalesce(m, '') || 'file_id' AS meta_key, file_id AS meta_value FROM up
+UNION ALL
+SELECT file_id, path, coalesce(m, '') || 'modified_time', modified_time FROM up WHERE modified_time <> ''
+UNION ALL
+SELECT file_id, path, coalesce(m, '') || 'size', CAST(size AS VARCHAR) FROM up WHERE size IS NOT NULL"""
+
+TARGET_SCAN_SQL = "WITH " + JOB + """
+SELECT object_key, size, etag FROM target_objects, job WHERE starts_with(object_key, job.prefix)"""
+
+RESOLVE_COLLISIONS_SQL = "WITH RECURSIVE " + JOB_WALK + """,
+pending AS (SELECT * FROM ruled WHERE NOT r1 AND NOT r2),
+ranked AS (
+  SELECT target_key AS key, file_id, path, keep,
+    row_number() OVER (PARTITION BY target_key ORDER BY depth, path, file_id)::INT AS rank,
+    count(*) OVER (PARTITION BY target_key) AS n
+  FROM pending)
+SELECT key, file_id, path, rank, CASE WHEN keep THEN rank = 1 ELSE rank = n END AS wins
+FROM ranked WHERE n > 1"""
+
+HIDDEN_BY_TRASH_SQL = CURRENT.join(["WITH RECURSIVE ", ""]) + f""",
+all_links AS (SELECT DISTINCT unnest(list_distinct(parents)) AS parent_id, file_id, mime_type, trashed FROM cur),
+everything AS (
+  SELECT l.file_id, l.mime_type FROM all_links l JOIN source_roots r ON l.parent_id = r.root_id
+  UNION
+  SELECT l.file_id, l.mime_type FROM everything e JOIN all_links l ON l.parent_id = e.file_id
+  WHERE e.mime_type = {FOLDER}
+),
+normal AS (
+  SELECT l.file_id, l.mime_type FROM all_links l JOIN source_roots r ON l.parent_id = r.root_id WHERE NOT l.trashed
+  UNION
+  SELECT l.file_id, l.mime_type FROM normal n JOIN all_links l ON l.parent_id = n.file_id
+  WHERE n.mime_type = {FOLDER} AND NOT l.trashed
+)
+SELECT c.file_id, c.name, c.mime_type FROM cur c
+WHERE NOT c.trashed AND c.file_id IN (SELECT file_id FROM everything)
+  AND c.file_id NOT IN (SELECT file_id FROM normal)"""
+
+ITEM_HISTORY_SQL = "WITH " + TYPED + """,
+p AS (
+  SELECT *, lag(struct_pack(name, mime_type, modified_time, size, parents, trashed, md5_checksum, root_id))
+              OVER (PARTITION BY file_id ORDER BY listed_at) AS prev,
+         struct_pack(name, mime_type, modified_time, size, parents, trashed, md5_checksum, root_id) AS curr,
+         row_number() OVER (PARTITION BY file_id ORDER BY listed_at) AS rn
+  FROM typed),
+s AS (SELECT * FROM p WHERE rn = 1 OR prev IS DISTINCT FROM curr)
+SELECT file_id, row_number() OVER (PARTITION BY file_id ORDER BY listed_at)::INT AS version,
+  listed_at AS valid_from, lead(listed_at) OVER (PARTITION BY file_id ORDER BY listed_at) AS valid_to,
+  name, mime_type, modified_time, size, parents, trashed, md5_checksum, root_id
+FROM s"""
+
+RENAMED_ITEMS_SQL = "WITH h AS (" + ITEM_HISTORY_SQL + """)
+SELECT file_id, valid_from AS renamed_at, old_name, name AS new_name FROM (
+  SELECT *, lag(name) OVER (PARTITION BY file_id ORDER BY version) AS old_name FROM h)
+WHERE version > 1 AND old_name IS DISTINCT FROM name"""
+
+CATALOG_DIFF_SQL = "WITH " + TYPED + """,
+a AS (SELECT * FROM typed WHERE listed_at <= TIMESTAMPTZ '2026-08-01 00:00:00+00'
+      QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY listed_at DESC) = 1),
+b AS (SELECT * FROM typed WHERE listed_at <= TIMESTAMPTZ '2026-09-01 00:00:00+00'
+      QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY listed_at DESC) = 1),
+f AS (
+  SELECT b.file_id, a.file_id IS NULL AS added,
+    coalesce(a.file_id IS NOT NULL AND (a.modified_time IS DISTINCT FROM b.modified_time
+      OR a.size IS DISTINCT FROM b.size OR a.md5_checksum IS DISTINCT FROM b.md5_checksum), false) AS content_changed,
+    coalesce(a.file_id IS NOT NULL AND a.name IS DISTINCT FROM b.name, false) AS renamed,
+    coalesce(a.file_id IS NOT NULL AND list_sort(list_distinct(a.parents)) IS DISTINCT FROM list_sort(list_distinct(b.parents)), false) AS moved,
+    coalesce(a.file_id IS NOT NULL AND NOT a.trashed AND b.trashed, false) AS trashed
+  FROM b LEFT JOIN a USING (file_id))
+SELECT * FROM f WHERE added OR content_changed OR renamed OR moved OR trashed"""
+
+ORACLE_SQL.update(
+    {
+        "walk_tree": WALK_TREE_SQL,
+        "list_children": LIST_CHILDREN_SQL,
+        "depth_profile": DEPTH_PROFILE_SQL,
+        "folder_rollup": FOLDER_ROLLUP_SQL,
+        "select_files": SELECT_FILES_SQL,
+        "limit_files": LIMIT_FILES_SQL,
+        "target_keys": TARGET_KEYS_SQL,
+        "detect_changes": DETECT_CHANGES_SQL,
+        "check_existing": CHECK_EXISTING_SQL,
+        "sync_plan": SYNC_PLAN_SQL,
+        "sync_preview": SYNC_PREVIEW_SQL,
+        "object_metadata": OBJECT_METADATA_SQL,
+        "target_scan": TARGET_SCAN_SQL,
+        "resolve_collisions": RESOLVE_COLLISIONS_SQL,
+        "hidden_by_trash": HIDDEN_BY_TRASH_SQL,
+        "item_history": ITEM_HISTORY_SQL,
+        "renamed_items": RENAMED_ITEMS_SQL,
+        "catalog_diff": CATALOG_DIFF_SQL,
+    }
+)
