@@ -634,3 +634,126 @@ ORACLE_SQL.update(
         "catalog_diff": CATALOG_DIFF_SQL,
     }
 )
+
+
+LISTING_INGEST_SQL = "WITH " + TYPED + " SELECT * FROM typed"
+
+FETCH_CONTENT_SQL = "WITH RECURSIVE " + JOB_WALK + """,
+p AS (SELECT DISTINCT file_id, content FROM item_payloads)
+SELECT s.file_id, s.path, p.content, sha256(p.content) AS content_sha256, p.content IS NOT NULL AS readable
+FROM selected s LEFT JOIN p USING (file_id)"""
+
+RUN_OUTCOMES = JOB_WALK + """,
+pay AS (SELECT file_id, count(DISTINCT content) AS contents, any_value(content) AS content
+        FROM item_payloads GROUP BY file_id),
+outcome AS (
+  SELECT p.*, y.contents, CASE WHEN y.contents = 1 THEN y.content END AS content,
+    CASE WHEN p.action <> 'upload' THEN NULL
+         WHEN y.contents IS NULL THEN 'no readable content for this file'
+         WHEN y.contents > 1 THEN 'file has ' || y.contents || ' distinct payloads' END AS error
+  FROM planned p LEFT JOIN pay y USING (file_id)
+),
+results AS (
+  SELECT file_id, path, depth::INT AS depth, target_key,
+    CASE WHEN action <> 'upload' THEN action WHEN error IS NOT NULL THEN 'failed' ELSE 'uploaded' END AS status,
+    modified_time, size,
+    CASE WHEN action = 'upload' AND error IS NULL THEN '"' || md5(content) || '"' END AS etag, error,
+    content
+  FROM outcome
+)"""
+
+SYNC_RUN_SQL = "WITH RECURSIVE " + RUN_OUTCOMES + """
+SELECT file_id, path, depth, target_key, status, modified_time, size, etag, error FROM results"""
+
+WRITE_OBJECTS_SQL = "WITH RECURSIVE " + RUN_OUTCOMES + """,
+winners AS (
+  SELECT * FROM results WHERE status = 'uploaded'
+  QUALIFY row_number() OVER (PARTITION BY target_key ORDER BY depth DESC, path DESC, file_id DESC) = 1)
+SELECT target_key AS key, octet_length(content)::BIGINT AS bytes, md5(content) AS content_md5,
+  file_id AS meta_file_id
+FROM winners, job WHERE NOT job.dry_run"""
+
+LEDGER_UPSERT_SQL = "WITH RECURSIVE " + RUN_OUTCOMES + """,
+up AS (
+  SELECT file_id, (SELECT job_id FROM job) AS job_id, modified_time, size, target_key, etag FROM results
+  WHERE status = 'uploaded'
+  QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY depth DESC, path DESC, file_id DESC) = 1)
+SELECT file_id, job_id, modified_time, size, target_key, etag FROM jled
+WHERE file_id NOT IN (SELECT file_id FROM up)
+UNION ALL SELECT * FROM up"""
+
+LEDGER_RECOVER_SQL = f"""
+WITH log AS (SELECT DISTINCT *, {ts('log_time')} AS log_ts FROM run_log),
+up AS (
+  SELECT job_id, file_id, target_key, etag, log_ts FROM log
+  WHERE event = 'file_result' AND status = 'uploaded' AND file_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY job_id, file_id ORDER BY log_ts DESC, target_key DESC) = 1),
+fp AS (
+  SELECT u.job_id, u.file_id,
+    CASE WHEN s.modified_time IS NULL OR {ts('s.modified_time')} IS NOT NULL THEN s.modified_time END AS modified_time,
+    CASE WHEN regexp_full_match(s.size, {SIZE_OK})
+         THEN CAST(trim(s.size, chr(9) || chr(10) || chr(12) || chr(13) || chr(11) || ' ') AS BIGINT) END AS size
+  FROM up u JOIN source_items s ON s.file_id = u.file_id AND s.listed_at <= u.log_ts
+  QUALIFY row_number() OVER (PARTITION BY u.job_id, u.file_id ORDER BY s.listed_at DESC) = 1),
+entries AS (
+  SELECT u.file_id, u.job_id, fp.modified_time, fp.size, u.target_key, u.etag
+  FROM up u LEFT JOIN fp USING (job_id, file_id)),
+led AS (SELECT DISTINCT ON (job_id, file_id) file_id, job_id, modified_time, size, target_key, etag FROM sync_ledger)
+SELECT * FROM led WHERE (job_id, file_id) NOT IN (SELECT (job_id, file_id) FROM entries)
+UNION ALL SELECT * FROM entries"""
+
+SYNC_STREAM_SQL = "WITH " + JOB + f""",
+rows AS (
+  SELECT s.file_id, s.name, s.modified_time,
+    CAST(trim(s.size, chr(9) || chr(10) || chr(12) || chr(13) || chr(11) || ' ') AS BIGINT) AS size, s.listed_at
+  FROM source_items s, job
+  WHERE s.root_id = job.root_id AND s.mime_type IS DISTINCT FROM {FOLDER} AND NOT s.trashed
+    AND (s.size IS NULL OR regexp_full_match(s.size, {SIZE_OK}))
+    AND (len(job.include) = 0 OR list_bool_or(list_transform(job.include, lambda p: s.name GLOB p)))
+    AND NOT coalesce(list_bool_or(list_transform(job.exclude, lambda p: s.name GLOB p)), false)
+  QUALIFY row_number() OVER (PARTITION BY s.file_id ORDER BY s.listed_at DESC) = 1),
+single AS (SELECT file_id FROM item_payloads GROUP BY file_id HAVING count(DISTINCT content) = 1)
+SELECT r.file_id, r.modified_time, r.size, r.listed_at, job.prefix || regexp_extract(r.name, '[^/]*$') AS target_key
+FROM rows r, job WHERE r.file_id IN (SELECT file_id FROM single)"""
+
+FOLDER_CYCLES_SQL = "WITH RECURSIVE " + CURRENT + f""",
+folders AS (SELECT file_id, name, parents FROM cur WHERE mime_type = {FOLDER}),
+fe AS (SELECT DISTINCT f.file_id AS src, p AS dst FROM folders f, unnest(f.parents) AS t(p)
+       WHERE p IN (SELECT file_id FROM folders)),
+reach AS (
+  SELECT src, dst FROM fe
+  UNION
+  SELECT r.src, e.dst FROM reach r JOIN fe e ON e.src = r.dst
+)
+SELECT f.file_id, f.name,
+  (SELECT min(r1.dst) FROM reach r1 WHERE r1.src = f.file_id
+     AND EXISTS (SELECT 1 FROM reach r2 WHERE r2.src = r1.dst AND r2.dst = f.file_id)) AS cycle_min
+FROM folders f WHERE EXISTS (SELECT 1 FROM reach r WHERE r.src = f.file_id AND r.dst = f.file_id)"""
+
+JOB_COVERAGE_SQL = "WITH RECURSIVE " + JOB + walk_from(
+    "SELECT DISTINCT s.root_id AS start_id FROM sync_jobs s JOIN valid_jobs v USING (job_id) WHERE v.valid"
+) + f""",
+vj AS (SELECT s.*, v.include, v.exclude FROM sync_jobs s JOIN valid_jobs v USING (job_id) WHERE v.valid),
+picked AS (
+  SELECT DISTINCT w.file_id, vj.job_id FROM walk_rows w JOIN vj ON vj.root_id = w.start_id
+  WHERE (vj.recursive OR w.depth = 1) AND w.mime_type IS DISTINCT FROM {FOLDER}
+    AND (len(vj.include) = 0 OR list_bool_or(list_transform(vj.include, lambda p: w.name GLOB p)))
+    AND NOT coalesce(list_bool_or(list_transform(vj.exclude, lambda p: w.name GLOB p)), false)),
+agg AS (SELECT file_id, list_sort(list(job_id)) AS job_ids FROM picked GROUP BY file_id)
+SELECT l.file_id, len(coalesce(a.job_ids, []::VARCHAR[]))::INT AS jobs, coalesce(a.job_ids, []::VARCHAR[]) AS job_ids
+FROM cur l LEFT JOIN agg a USING (file_id)
+WHERE NOT l.trashed AND l.mime_type IS DISTINCT FROM {FOLDER}"""
+
+ORACLE_SQL.update(
+    {
+        "listing_ingest": LISTING_INGEST_SQL,
+        "fetch_content": FETCH_CONTENT_SQL,
+        "sync_run": SYNC_RUN_SQL,
+        "write_objects": WRITE_OBJECTS_SQL,
+        "ledger_upsert": LEDGER_UPSERT_SQL,
+        "ledger_recover": LEDGER_RECOVER_SQL,
+        "sync_stream": SYNC_STREAM_SQL,
+        "folder_cycles": FOLDER_CYCLES_SQL,
+        "job_coverage": JOB_COVERAGE_SQL,
+    }
+)
