@@ -38,12 +38,17 @@ def content_digest(payloads: DataFrame) -> DataFrame:
 
 
 def payload_stats(payloads: DataFrame) -> DataFrame:
-    """Per file_id: number of distinct contents, and the content when there is one."""
-    d = distinct_payloads(payloads)
-    return d.groupBy("file_id").agg(
+    """Per file_id: the number of distinct contents and, for the first, its SHA-256 and MD5.
+
+    Only digests (computed before the shuffle) move here, never bytes.
+    """
+    digests = payloads.select(
+        "file_id", F.sha2(F.col("content"), 256).alias("sha256"), F.md5(F.col("content")).alias("md5")
+    ).dropDuplicates(["file_id", "sha256"])
+    return digests.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("contents"),
-        F.first("content").alias("content"),
         F.first("sha256").alias("content_sha256"),
+        F.first("md5").alias("content_md5"),
     )
 
 
@@ -53,17 +58,35 @@ def fetch_content(files: DataFrame, payloads: DataFrame) -> DataFrame:
     return files.join(d, "file_id", "left").withColumn("readable", F.col("content").isNotNull())
 
 
-def attach_single_payload(rows: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Add ``content`` and ``copy_error``: a file is copyable with exactly one distinct content."""
-    stats = payload_stats(payloads)
-    j = rows.join(stats, "file_id", "left")
+def copy_checks(rows: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Add ``copy_error`` (null when the file has exactly one distinct content) and
+    ``content_md5`` of that content, from digests only."""
+    j = rows.join(payload_stats(payloads), "file_id", "left")
     err = (
         F.when(F.col("contents").isNull(), F.lit("no readable content for this file"))
         .when(F.col("contents") > 1, F.concat(F.lit("file has "), F.col("contents").cast("string"), F.lit(" distinct payloads")))
     )
     return j.withColumn("copy_error", err).withColumn(
-        "content", F.when(err.isNull(), F.col("content"))
-    ).drop("contents")
+        "content_md5", F.when(err.isNull(), F.col("content_md5"))
+    ).drop("contents", "content_sha256")
+
+
+def with_bytes(rows: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Join the bytes of each row's file (files with one distinct content).
+
+    Only payloads of the given files are shuffled, once, keyed by file_id.
+    """
+    ids = rows.select("file_id").distinct()
+    one = payloads.join(ids, "file_id", "left_semi").dropDuplicates(["file_id"]).select("file_id", "content")
+    return rows.join(one, "file_id", "left")
+
+
+def attach_single_payload(rows: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Add ``copy_error`` and, for copyable files, ``content``."""
+    checked = copy_checks(rows, payloads)
+    eligible = with_bytes(checked.where(F.col("copy_error").isNull()), payloads)
+    rest = checked.where(F.col("copy_error").isNotNull()).withColumn("content", F.lit(None).cast("binary"))
+    return eligible.unionByName(rest)
 
 
 def winners_per_key(rows: DataFrame) -> DataFrame:
@@ -111,13 +134,14 @@ def _writer(store, meta_prefix: str):
 def write_objects(to_write: DataFrame, store, meta_prefix: str, partitions: int) -> DataFrame:
     """Copy each row's ``content`` to its ``target_key``; one outcome row per input row.
 
-    Rows are spread by key over ``partitions`` tasks; each task opens the store
-    once and streams its rows.  Every key appears at most once in the input.
+    Every key appears at most once in the input, so rows need no co-location:
+    they are written where the payload join left them, merged down to at most
+    ``partitions`` tasks without another shuffle of the bytes (which also caps
+    the number of concurrent writers the store sees).  Each task opens the
+    store once and streams its rows.
     """
     cols = to_write.select("file_id", "path", "target_key", "content", "modified_time", "size")
-    return cols.repartition(max(1, partitions), "target_key").mapInPandas(
-        _writer(store, meta_prefix), WRITE_SCHEMA
-    )
+    return cols.coalesce(max(1, partitions)).mapInPandas(_writer(store, meta_prefix), WRITE_SCHEMA)
 
 
 READBACK_SCHEMA = "key string, bytes bigint, content_md5 string, meta_file_id string"

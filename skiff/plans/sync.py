@@ -25,6 +25,7 @@ from skiff.operators.changes import job_ledger, plan_actions
 from skiff.operators.select import limit_files, select_files, with_target_keys
 from skiff.operators.tree import walk, starts_frame
 from skiff.plans.config import JobOptions
+from skiff.session import cut_lineage
 from skiff.sources import snapshots
 
 STATUSES = ("uploaded", "skipped_unchanged", "skipped_exists", "dry_run", "failed")
@@ -32,20 +33,39 @@ RESULT_COLUMNS = ["file_id", "path", "depth", "target_key", "status", "modified_
 TARGET_BYTES_PER_TASK = 128 * 1024 * 1024
 
 
-def job_walk(catalog: DataFrame, opts: JobOptions) -> DataFrame:
-    spark = catalog.sparkSession
-    return walk(catalog, starts_frame(spark, [opts.root_id]), opts.recursive).rows().drop("start_id")
+def job_walk(catalog: DataFrame, opts: JobOptions, walked: DataFrame | None = None) -> DataFrame:
+    """The walk rows of the job's root.
+
+    ``walked`` may hold rows of a walk from many roots at once (with
+    ``start_id``), shared by several jobs; the job takes its root's rows.
+    """
+    if walked is None:
+        spark = catalog.sparkSession
+        return walk(catalog, starts_frame(spark, [opts.root_id]), opts.recursive).rows().drop("start_id")
+    rows = walked.where(F.col("start_id") == opts.root_id)
+    if not opts.recursive:
+        rows = rows.where(F.col("depth") == 1)
+    return rows.drop("start_id")
 
 
-def job_selection(catalog: DataFrame, opts: JobOptions) -> DataFrame:
+def job_selection(catalog: DataFrame, opts: JobOptions, walked: DataFrame | None = None) -> DataFrame:
     """select_files of the job: its walk, minus folders, kept by its globs."""
-    return select_files(job_walk(catalog, opts), opts.include, opts.exclude)
+    return select_files(job_walk(catalog, opts, walked), opts.include, opts.exclude)
 
 
-def job_files(catalog: DataFrame, opts: JobOptions, limit: int | None = ...) -> DataFrame:
+def job_files(
+    catalog: DataFrame, opts: JobOptions, limit: int | None = ..., walked: DataFrame | None = None
+) -> DataFrame:
     """The job's selected files after its limit, with destination keys."""
     n = opts.limit if limit is ... else limit
-    return with_target_keys(limit_files(job_selection(catalog, opts), n), opts.prefix, opts.preserve_path)
+    return with_target_keys(limit_files(job_selection(catalog, opts, walked), n), opts.prefix, opts.preserve_path)
+
+
+def shared_walk(catalog: DataFrame, jobs: list[JobOptions]) -> DataFrame:
+    """One recursive walk from every root the jobs name, materialised once."""
+    spark = catalog.sparkSession
+    roots = sorted({j.root_id for j in jobs})
+    return cut_lineage(walk(catalog, starts_frame(spark, roots), True).rows())
 
 
 def sync_plan(
@@ -54,10 +74,11 @@ def sync_plan(
     target: DataFrame,
     opts: JobOptions,
     dry_run: bool | None = None,
+    walked: DataFrame | None = None,
 ) -> DataFrame:
     """One action per selected (file_id, path), compared with the ledger as it was."""
     return plan_actions(
-        job_files(catalog, opts),
+        job_files(catalog, opts, walked=walked),
         job_ledger(ledger, opts.job_id),
         target,
         skip_if_unchanged=opts.skip_if_unchanged,
@@ -110,15 +131,16 @@ def copy_and_report(
     out_dir: str,
 ) -> DataFrame:
     """Copy the plan's uploads and return one result row per plan row."""
-    uploads = content.attach_single_payload(plan.where(F.col("action") == "upload"), payloads)
-    copyable = uploads.where(F.col("copy_error").isNull())
-    winners = content.winners_per_key(copyable)
-    total = winners.agg(F.coalesce(F.sum(F.octet_length("content")), F.lit(0)).alias("b")).first()["b"]
+    uploads = content.copy_checks(plan.where(F.col("action") == "upload"), payloads)
+    winners = content.winners_per_key(uploads.where(F.col("copy_error").isNull()))
+    # Writer count from listed sizes, so the bytes are not read just to count them.
+    total = winners.agg(F.coalesce(F.sum("size"), F.lit(0)).alias("b")).first()["b"]
     parts = max(opts.concurrency or 1, math.ceil(total / TARGET_BYTES_PER_TASK))
     written_path = f"{out_dir}/written"
-    content.write_objects(winners, store, opts.metadata_prefix, parts).write.parquet(written_path)
+    to_write = content.with_bytes(winners, payloads)
+    content.write_objects(to_write, store, opts.metadata_prefix, parts).write.parquet(written_path)
     written = spark.read.parquet(written_path)
-    own_etag = F.concat(F.lit('"'), F.md5("content"), F.lit('"'))
+    own_etag = F.concat(F.lit('"'), F.col("content_md5"), F.lit('"'))
     outcome = (
         uploads.select("file_id", "path", "copy_error", own_etag.alias("_own_etag"))
         .join(written.select("file_id", "path", "etag", "write_error"), ["file_id", "path"], "left")
@@ -152,6 +174,7 @@ def sync_run(
     out_dir: str,
     ledger_root: str | None = None,
     stop_on_error: bool = False,
+    walked: DataFrame | None = None,
 ) -> RunOutput:
     """One complete run of one job (see the module docstring).
 
@@ -159,7 +182,7 @@ def sync_run(
     snapshot published under ``ledger_root`` keeps other jobs' entries.
     """
     plan_path = f"{out_dir}/plan"
-    sync_plan(catalog, ledger, target, opts).write.parquet(plan_path)
+    sync_plan(catalog, ledger, target, opts, walked=walked).write.parquet(plan_path)
     plan = spark.read.parquet(plan_path)
     results_path = f"{out_dir}/results"
     summary_path = f"{out_dir}/summary"
@@ -202,8 +225,11 @@ def sync_all_jobs(
     one summary row per job."""
     summaries = []
     entries = []
+    walked = shared_walk(catalog, jobs) if jobs else None
     for opts in jobs:
-        run = sync_run(spark, catalog, ledger, target, payloads, opts, store, f"{out_dir}/{opts.job_id}")
+        run = sync_run(
+            spark, catalog, ledger, target, payloads, opts, store, f"{out_dir}/{opts.job_id}", walked=walked
+        )
         summaries.append(spark.read.parquet(run.summary))
         if not opts.dry_run:
             entries.append(ledger_ops.uploaded_entries(run.read_results(spark), opts.job_id))

@@ -220,10 +220,10 @@ def refresh_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     cat = catalog_snapshot(t.source_items)
     out = None
-    for opts in all_job_options(t.sync_jobs, t.source_roots):
-        if not opts.keep_existing:
-            continue
-        plan = sync_ops.sync_plan(cat, t.sync_ledger, t.target_objects, opts)
+    keeping = [o for o in all_job_options(t.sync_jobs, t.source_roots) if o.keep_existing]
+    walked = sync_ops.shared_walk(cat, keeping) if keeping else None
+    for opts in keeping:
+        plan = sync_ops.sync_plan(cat, t.sync_ledger, t.target_objects, opts, walked=walked)
         if not opts.skip_if_unchanged:
             plan = changes.detect_changes(plan, changes.job_ledger(t.sync_ledger, opts.job_id))
         part = refresh_backlog_op(plan, opts.job_id)
