@@ -1,18 +1,16 @@
 """Folder-tree operators over the catalog's parent links.
 
-The catalog is an adjacency list: every item names its parent ids.  A walk is
-a breadth-first frontier loop, one join per tree level:
-
-    frontier(start, node_id, path, depth, route)  JOIN  edges(parent_id, child...)
-
-Each level is checkpointed to the shared folder, so lineage stays one level
-deep and a lost executor only recomputes the current level.  The frontier (the
-folders of one level) is broadcast when its counted row number is under a
-bound; above it the join shuffles, and adaptive execution splits a hot parent
-(a flat dump folder holding a large share of all items) across tasks.
+The catalog is an adjacency list: every item names its parent ids.  A walk
+enumerates every simple route from a start id down to each reachable item.
+Instead of one dependent join per tree level, routes are found by path
+doubling over folder-to-parent links (see :func:`walk`): about log2(depth)
+rounds, each a pair of equi-joins keyed by folder id and checkpointed to the
+shared folder, then one join attaching every item to its parents' routes.
+Only folder links take part in the doubling; the full link table is scanned
+once, at the end.
 
 Paths are built from names as stored; since a name may contain '/', ancestry
-is carried as id and path-length arrays, never recovered from path text.
+is carried as id arrays and path-length cuts, never recovered from path text.
 """
 
 from __future__ import annotations
@@ -26,8 +24,6 @@ from pyspark.sql import functions as F
 from skiff.session import cut_lineage
 from skiff.sources.listing import is_folder
 
-# Frontiers up to this many rows are broadcast to the edge scan (reachability walk).
-FRONTIER_BROADCAST_ROWS = 200_000
 
 
 def edges(catalog: DataFrame, respect_trash: bool = True) -> DataFrame:
@@ -279,28 +275,12 @@ def depth_profile(rows: DataFrame) -> DataFrame:
 def reachable_ids(
     catalog: DataFrame, starts: DataFrame, respect_trash: bool = True
 ) -> DataFrame:
-    """Ids reachable from ``starts`` by walk rules (one column ``file_id``).
+    """Distinct ids reachable from ``starts`` by walk rules (one column ``file_id``).
 
-    Unlike :func:`walk`, this tracks ids only: a visited set stops each id
-    from being expanded twice, so the cost is linear in the reachable items
-    and independent of how many paths lead to them.
+    Uses the same log-depth route search as :func:`walk`; with
+    ``respect_trash=False`` trashed items are treated as live.
     """
-    links = cut_lineage(edges(catalog, respect_trash).select("parent_id", "file_id", "mime_type").repartition("parent_id"))
-    frontier = cut_lineage(starts.select(F.col("start_id").alias("node_id")).distinct())
-    visited = None
-    n = frontier.count()
-    while n > 0:
-        side = F.broadcast(frontier) if n <= FRONTIER_BROADCAST_ROWS else frontier
-        kids = side.join(links, side["node_id"] == links["parent_id"]).select("file_id", "mime_type").distinct()
-        if visited is not None:
-            kids = kids.join(visited, "file_id", "left_anti")
-        kids = cut_lineage(kids)
-        visited = kids.select("file_id") if visited is None else cut_lineage(visited.unionByName(kids.select("file_id")))
-        frontier = kids.where(is_folder()).select(F.col("file_id").alias("node_id"))
-        n = frontier.count()
-    if visited is None:
-        return catalog.sparkSession.createDataFrame([], "file_id string")
-    return visited
+    return walk(catalog, starts, True, respect_trash).routes.select("file_id").distinct()
 
 
 def folder_cycles(catalog: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def validate_jobs(jobs: DataFrame, roots: DataFrame) -> DataFrame:
     """
     counted = jobs.groupBy("job_id").agg(F.count(F.lit(1)).alias("copies"))
     known = roots.select(F.col("root_id").alias("known_root")).distinct()
-    j = jobs.join(counted, "job_id").join(F.broadcast(known), F.col("root_id") == F.col("known_root"), "left")
+    j = jobs.join(counted, "job_id").join(known, F.col("root_id") == F.col("known_root"), "left")
     checks = [
         (F.col("known_root").isNull(), "unknown_root"),
         (F.col("concurrency").isNull() | ~F.col("concurrency").between(1, 32), "bad_concurrency"),
