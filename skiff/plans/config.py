@@ -89,44 +89,69 @@ class InvalidJob(ValueError):
     """Raised when a job's configuration does not validate."""
 
 
-def job_options(jobs: DataFrame, roots: DataFrame, job_id: str) -> JobOptions:
-    """Effective options of ``job_id``; raises :class:`InvalidJob` if it is not valid."""
-    v = validate_jobs(jobs.where(F.col("job_id") == job_id), roots).collect()
-    if not v:
-        raise InvalidJob(f"no job {job_id!r}")
-    if not v[0]["valid"]:
-        raise InvalidJob(f"job {job_id!r} is invalid: {', '.join(v[0]['reasons'])}")
-    row = jobs.where(F.col("job_id") == job_id).first()
-    return JobOptions(
-        job_id=job_id,
-        root_id=row["root_id"],
-        include=list(v[0]["include"]),
-        exclude=list(v[0]["exclude"]),
-        recursive=row["recursive"],
-        preserve_path=row["preserve_path"],
-        prefix=v[0]["prefix"],
-        raw_prefix=row["target_prefix"],
-        keep_existing=row["keep_existing"],
-        skip_if_unchanged=row["skip_if_unchanged"],
-        dry_run=row["dry_run"],
-        limit=v[0]["limit"],
-        metadata_prefix=row["metadata_prefix"] if row["metadata_prefix"] is not None else "",
-        concurrency=row["concurrency"],
+def load_job_options(jobs: DataFrame, roots: DataFrame) -> tuple[dict[str, JobOptions], dict[str, list[str]]]:
+    """Effective options of every valid job and the reasons of every invalid one.
+
+    One query over the configuration table (small by nature: one row per
+    configured job), collected to the driver because options parameterise plans.
+    """
+    v = validate_jobs(jobs, roots)
+    raw = jobs.dropDuplicates(["job_id"]).select(
+        "job_id", "root_id", "recursive", "preserve_path", "target_prefix", "keep_existing",
+        "skip_if_unchanged", "dry_run", "metadata_prefix", "concurrency",
     )
+    valid: dict[str, JobOptions] = {}
+    invalid: dict[str, list[str]] = {}
+    for r in v.join(raw, "job_id").collect():
+        if not r["valid"]:
+            invalid[r["job_id"]] = list(r["reasons"])
+            continue
+        valid[r["job_id"]] = JobOptions(
+            job_id=r["job_id"],
+            root_id=r["root_id"],
+            include=list(r["include"]),
+            exclude=list(r["exclude"]),
+            recursive=r["recursive"],
+            preserve_path=r["preserve_path"],
+            prefix=r["prefix"],
+            raw_prefix=r["target_prefix"],
+            keep_existing=r["keep_existing"],
+            skip_if_unchanged=r["skip_if_unchanged"],
+            dry_run=r["dry_run"],
+            limit=r["limit"],
+            metadata_prefix=r["metadata_prefix"] if r["metadata_prefix"] is not None else "",
+            concurrency=r["concurrency"],
+        )
+    return valid, invalid
+
+
+def job_options(jobs: DataFrame, roots: DataFrame, job_id: str | None = None) -> JobOptions:
+    """Effective options of ``job_id`` (the first valid job when None).
+
+    Raises :class:`InvalidJob` when the job is unknown or invalid.
+    """
+    valid, invalid = load_job_options(jobs, roots)
+    if job_id is None:
+        if not valid:
+            raise InvalidJob("no valid job is configured")
+        job_id = min(valid)
+    if job_id in invalid:
+        raise InvalidJob(f"job {job_id!r} is invalid: {', '.join(invalid[job_id])}")
+    if job_id not in valid:
+        raise InvalidJob(f"no job {job_id!r}")
+    return valid[job_id]
 
 
 def valid_job_ids(jobs: DataFrame, roots: DataFrame) -> list[str]:
-    """Sorted ids of the valid jobs (the configuration table is small by nature)."""
-    return sorted(r["job_id"] for r in validate_jobs(jobs, roots).where("valid").select("job_id").collect())
+    """Sorted ids of the valid jobs."""
+    return sorted(load_job_options(jobs, roots)[0])
 
 
 def default_job(jobs: DataFrame, roots: DataFrame) -> str:
     """The first valid job id by code point, used when a report names no job."""
-    ids = valid_job_ids(jobs, roots)
-    if not ids:
-        raise InvalidJob("no valid job is configured")
-    return ids[0]
+    return job_options(jobs, roots).job_id
 
 
 def all_job_options(jobs: DataFrame, roots: DataFrame) -> list[JobOptions]:
-    return [job_options(jobs, roots, j) for j in valid_job_ids(jobs, roots)]
+    valid, _ = load_job_options(jobs, roots)
+    return [valid[j] for j in sorted(valid)]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skiff.operators import history, inventory, tree
-from skiff.plans.config import default_job, job_options
+from skiff.plans.config import job_options
 from skiff.session import work_dir
 from skiff.sources import listing, snapshots
 from skiff.sources.tables import Tables
@@ -70,7 +70,7 @@ def lookup_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _default_root(t: Tables) -> str:
-    return job_options(t.sync_jobs, t.source_roots, default_job(t.sync_jobs, t.source_roots)).root_id
+    return job_options(t.sync_jobs, t.source_roots).root_id
 
 
 def list_children(spark: SparkSession, tables_dir: str, folder_id: str | None = None) -> DataFrame:

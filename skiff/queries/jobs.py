@@ -18,7 +18,7 @@ from skiff.operators.batches import copy_batches as copy_batches_op
 from skiff.operators.select import limit_files as limit_op
 from skiff.operators.tree import starts_frame, walk
 from skiff.plans import sync as sync_ops
-from skiff.plans.config import all_job_options, default_job, job_options, validate_jobs, valid_job_ids
+from skiff.plans.config import all_job_options, job_options, validate_jobs
 from skiff.session import work_dir
 from skiff.sources.listing import catalog_snapshot
 from skiff.sources.objectstore import FileObjectStore
@@ -27,8 +27,7 @@ from skiff.sources.tables import Tables
 
 def _ctx(spark: SparkSession, tables_dir: str, job_id: str | None):
     t = Tables(spark, tables_dir)
-    jid = job_id or default_job(t.sync_jobs, t.source_roots)
-    return t, job_options(t.sync_jobs, t.source_roots, jid), catalog_snapshot(t.source_items)
+    return t, job_options(t.sync_jobs, t.source_roots, job_id), catalog_snapshot(t.source_items)
 
 
 def config_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,7 +112,7 @@ def object_metadata(spark: SparkSession, tables_dir: str, job_id: str | None = N
 
 def target_scan(spark: SparkSession, tables_dir: str, job_id: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    opts = job_options(t.sync_jobs, t.source_roots, job_id or default_job(t.sync_jobs, t.source_roots))
+    opts = job_options(t.sync_jobs, t.source_roots, job_id)
     return t.target_objects.where(F.col("object_key").startswith(F.lit(opts.prefix))).select(
         "object_key", "size", "etag"
     )
@@ -238,5 +237,3 @@ def copy_batches(spark: SparkSession, tables_dir: str, job_id: str | None = None
     plan = sync_ops.sync_plan(cat, t.sync_ledger, t.target_objects, opts, dry_run=False)
     return copy_batches_op(plan.where(F.col("action") == "upload"))
 
-
-__all__ = [n for n in dir() if not n.startswith("_")] + ["valid_job_ids"]

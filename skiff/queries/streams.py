@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skiff.plans.config import default_job, job_options
+from skiff.plans.config import job_options
 from skiff.session import work_dir
 from skiff.sources.objectstore import FileObjectStore
 from skiff.sources.tables import Tables
@@ -56,7 +56,7 @@ def run_log_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sync_stream(spark: SparkSession, tables_dir: str, job_id: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    opts = job_options(t.sync_jobs, t.source_roots, job_id or default_job(t.sync_jobs, t.source_roots))
+    opts = job_options(t.sync_jobs, t.source_roots, job_id)
     out = work_dir(spark, "sync-stream")
     stream = ls.read_stream(spark, t.path("source_items"), t.source_items.schema)
     store = FileObjectStore(f"{out}/bucket")
