@@ -77,10 +77,6 @@ class WalkResult:
         )
 
 
-def _child_path(parent_path: Column, depth: Column, name: Column) -> Column:
-    return F.when(depth == 0, name).otherwise(F.concat(parent_path, F.lit("/"), name))
-
-
 def walk(
     catalog: DataFrame,
     starts: DataFrame,
@@ -286,121 +282,42 @@ def reachable_ids(
 def folder_cycles(catalog: DataFrame) -> DataFrame:
     """Folders that are their own ancestor, with the smallest id of their cycle set.
 
-    Label propagation over folder-to-parent edges: first the edges that cannot
-    lie on a cycle are peeled off (a node with no incoming or no outgoing edge
-    inside the remaining graph), then each remaining folder takes the smallest
-    id among the folders that reach it and that it reaches.  Every round is a
-    join plus an aggregation, so nothing is gathered into one task.
+    The ancestor relation among folders (trashed included) is built by
+    squaring: each round joins the known (folder, ancestor) pairs with
+    themselves, so paths of up to 2^k links are covered after k rounds and a
+    depth-d hierarchy closes in about log2(d) rounds.  A folder is on a cycle
+    when it is its own ancestor; the folders it reaches and that reach it form
+    its strongly connected set, whose smallest id is ``cycle_min``.
     """
     folders = catalog.where(is_folder()).select("file_id", "name")
-    fe = (
+    ids = folders.select(F.col("file_id").alias("dst"))
+    links = (
         catalog.where(is_folder())
         .select(F.col("file_id").alias("src"), F.explode(F.array_distinct("parents")).alias("dst"))
-        .join(folders.select(F.col("file_id").alias("dst")), "dst")
+        .join(ids, "dst", "left_semi")
         .select("src", "dst")
+        .distinct()
     )
-    fe = cut_lineage(fe)
-    # Peel nodes with no in- or out-edge until stable; what remains is cycles plus paths between them.
-    prev = -1
-    cur = fe.count()
-    while cur != prev and cur > 0:
-        outs = fe.select(F.col("src").alias("n")).distinct()
-        ins = fe.select(F.col("dst").alias("n")).distinct()
-        both = outs.join(ins, "n")
-        fe = cut_lineage(
-            fe.join(both.withColumnRenamed("n", "src"), "src", "left_semi").join(
-                both.withColumnRenamed("n", "dst"), "dst", "left_semi"
-            )
-        )
-        prev, cur = cur, fe.count()
-    if cur == 0:
-        return catalog.sparkSession.createDataFrame([], "file_id string, name string, cycle_min string")
-    nodes = cut_lineage(fe.select(F.col("src").alias("n")).union(fe.select(F.col("dst").alias("n"))).distinct())
-    scc = _scc_min(fe, nodes)
-    return scc.join(folders.withColumnRenamed("file_id", "n"), "n").select(
-        F.col("n").alias("file_id"), "name", "cycle_min"
-    )
-
-
-def _min_label(fe: DataFrame, nodes: DataFrame, frm: str, to: str) -> DataFrame:
-    """Smallest id of the nodes that reach each node (itself included), to a fixed point."""
-    labels = nodes.select("n", F.col("n").alias("label"))
+    closure = cut_lineage(links)
+    size = closure.count()
     while True:
-        moved = (
-            fe.join(labels.withColumnRenamed("n", frm), frm)
-            .groupBy(F.col(to).alias("n"))
-            .agg(F.min("label").alias("cand"))
-        )
-        new = (
-            labels.join(moved, "n", "left")
-            .select("n", F.least("label", F.coalesce("cand", "label")).alias("label"))
-        )
-        new = cut_lineage(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "n").where(F.col("label") != F.col("old")).count()
-        labels = new
-        if changed == 0:
+        a = closure.select(F.col("src"), F.col("dst").alias("mid"))
+        b = closure.select(F.col("src").alias("mid"), F.col("dst"))
+        grown = cut_lineage(closure.unionByName(a.join(b, "mid").select("src", "dst")).distinct())
+        new_size = grown.count()
+        closure = grown
+        if new_size == size:
             break
-    return labels
-
-
-def _scc_min(fe: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(n, cycle_min) for nodes on a cycle, by repeated min-label coloring.
-
-    Colouring: forward-propagate the minimum id; nodes whose colour equals
-    their own id are pivots; the SCC of a pivot is the nodes of its colour
-    that reach it backward inside that colour.  Found SCCs are removed and the
-    step repeats on the rest.
-    """
-    spark = fe.sparkSession
-    found: list[DataFrame] = []
-    rest_nodes = nodes
-    rest_edges = fe
-    while rest_nodes.count() > 0:
-        colour = _min_label(rest_edges, rest_nodes, "src", "dst")
-        # Backward reachability to the pivot within the same colour.
-        ce = (
-            rest_edges.join(colour.select(F.col("n").alias("src"), F.col("label").alias("cs")), "src")
-            .join(colour.select(F.col("n").alias("dst"), F.col("label").alias("cd")), "dst")
-            .where(F.col("cs") == F.col("cd"))
-            .select("src", "dst", F.col("cs").alias("c"))
-        )
-        ce = cut_lineage(ce)
-        reached = cut_lineage(colour.where(F.col("n") == F.col("label")).select("n", F.col("label").alias("c")))
-        total = reached.count()
-        while True:
-            step = (
-                ce.join(reached.select(F.col("n").alias("dst"), "c"), ["dst", "c"])
-                .select(F.col("src").alias("n"), "c")
-            )
-            new = cut_lineage(reached.unionByName(step).distinct())
-            n_new = new.count()
-            reached = new
-            if n_new == total:
-                break
-            total = n_new
-        comp = reached
-        # A component of one node is a cycle only with a self-loop.
-        sizes = comp.groupBy("c").agg(F.count(F.lit(1)).alias("k"))
-        loops = fe.where(F.col("src") == F.col("dst")).select(F.col("src").alias("c")).distinct()
-        cyc = (
-            comp.join(sizes, "c")
-            .join(loops.withColumn("loop", F.lit(True)), "c", "left")
-            .where((F.col("k") > 1) | F.col("loop").isNotNull())
-            .select("n", F.col("c").alias("cycle_min"))
-        )
-        found.append(cut_lineage(cyc))
-        rest_nodes = cut_lineage(rest_nodes.join(comp.select("n"), "n", "left_anti"))
-        rest_edges = cut_lineage(
-            rest_edges.join(comp.select(F.col("n").alias("src")), "src", "left_anti").join(
-                comp.select(F.col("n").alias("dst")), "dst", "left_anti"
-            )
-        )
-    if not found:
-        return spark.createDataFrame([], "n string, cycle_min string")
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out
+        size = new_size
+    on_cycle = closure.where(F.col("src") == F.col("dst")).select(F.col("src").alias("file_id"))
+    back = closure.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    mutual = closure.join(back, ["src", "dst"], "left_semi")
+    cycle_min = mutual.groupBy(F.col("src").alias("file_id")).agg(F.min("dst").alias("cycle_min"))
+    return (
+        folders.join(on_cycle, "file_id", "left_semi")
+        .join(cycle_min, "file_id")
+        .select("file_id", "name", "cycle_min")
+    )
 
 
 def starts_frame(spark, ids: Sequence[str]) -> DataFrame:
