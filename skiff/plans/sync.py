@@ -219,20 +219,30 @@ def sync_all_jobs(
     store,
     out_dir: str,
     ledger_root: str,
+    parallel_jobs: int = 4,
 ) -> DataFrame:
     """Run every given (valid) job against the ledger and bucket as they were at
     the start, publish one ledger snapshot with all jobs' uploads, and return
     one summary row per job."""
-    summaries = []
-    entries = []
+    from concurrent.futures import ThreadPoolExecutor
+
     walked = shared_walk(catalog, jobs) if jobs else None
-    for opts in jobs:
-        run = sync_run(
+
+    def one(opts: JobOptions) -> RunOutput:
+        return sync_run(
             spark, catalog, ledger, target, payloads, opts, store, f"{out_dir}/{opts.job_id}", walked=walked
         )
-        summaries.append(spark.read.parquet(run.summary))
-        if not opts.dry_run:
-            entries.append(ledger_ops.uploaded_entries(run.read_results(spark), opts.job_id))
+
+    # Jobs are independent (each plans against the state at the start), so they
+    # are submitted concurrently and Spark interleaves their stages.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_jobs, len(jobs)))) as pool:
+        runs = list(pool.map(one, jobs))
+    summaries = [spark.read.parquet(run.summary) for run in runs]
+    entries = [
+        ledger_ops.uploaded_entries(run.read_results(spark), opts.job_id)
+        for opts, run in zip(jobs, runs)
+        if not opts.dry_run
+    ]
     if entries:
         allnew = entries[0]
         for e in entries[1:]:
