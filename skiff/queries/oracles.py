@@ -757,3 +757,24 @@ ORACLE_SQL.update(
         "job_coverage": JOB_COVERAGE_SQL,
     }
 )
+
+
+NAME_VARIANTS_SQL = "WITH " + LIVE + r""",
+b AS (
+  SELECT file_id, name, p AS parent_id,
+    lower(regexp_replace(
+      regexp_replace(regexp_replace(name, '^(Copy of )+', ''), '(?s)^(.*) \([0-9]+\)((?:\.[^.]*)?)\z', '\1\2'),
+      '^\s+|\s+\z', '', 'g')) AS base
+  FROM live, unnest(list_distinct(parents)) AS t(p))
+SELECT parent_id, base, count(DISTINCT name) AS variants, list_sort(list(DISTINCT file_id)) AS file_ids
+FROM b GROUP BY parent_id, base HAVING count(DISTINCT name) >= 2"""
+
+SIZE_OUTLIERS_SQL = "WITH " + LIVE + """,
+x AS (SELECT file_id, mime_type, size, ln(size + 1) AS x FROM live WHERE size IS NOT NULL AND mime_type IS NOT NULL),
+m AS (SELECT mime_type, quantile_disc(x, 0.5) AS m FROM x GROUP BY mime_type),
+dev AS (SELECT x.*, abs(x.x - m.m) AS dev FROM x JOIN m USING (mime_type)),
+d AS (SELECT mime_type, quantile_disc(dev, 0.5) AS d FROM dev GROUP BY mime_type)
+SELECT file_id, mime_type, size, dev / d AS score FROM dev JOIN d USING (mime_type)
+WHERE d > 0 AND dev / d > 6"""
+
+ORACLE_SQL.update({"name_variants": NAME_VARIANTS_SQL, "size_outliers": SIZE_OUTLIERS_SQL})
