@@ -79,7 +79,7 @@ def failure_risk(spark: SparkSession, tables_dir: str, train_before: str = TRAIN
     items = cat.select("file_id", "mime_type", "size", "name", "parents")
     labelled = (
         results.where(F.col("run_start") < parse_rfc3339(F.lit(train_before)))
-        .select("file_id", (F.col("status") == "failed").cast("double").alias("label"))
+        .select("file_id", F.coalesce(F.col("status") == "failed", F.lit(False)).cast("double").alias("label"))
         .join(items, "file_id")
     )
     model = risk.train(labelled)
