@@ -130,7 +130,7 @@ def read_payloads(files: DataFrame) -> DataFrame:
             yield pd.DataFrame({"file_id": ids, "content": contents})
 
     return (
-        files.where(F.col("mime_type") != FOLDER_MIME)
+        files.where(~F.col("mime_type").eqNullSafe(FOLDER_MIME))
         .select("file_id", "source_uri")
         .mapInPandas(read, "file_id string, content binary")
     )
