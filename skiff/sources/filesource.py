@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import mimetypes
+import os
 from collections.abc import Iterator
 
 import pandas as pd
@@ -54,6 +55,7 @@ def _lister(root: str, root_id: str):
 
         fs, base = _open(root)
         base = base.rstrip("/")
+        local = "://" not in root
         for b in batches:
             out = []
             for rel in b["rel"]:
@@ -63,6 +65,8 @@ def _lister(root: str, root_id: str):
                     child = info.base_name if rel == "" else f"{rel}/{info.base_name}"
                     is_dir = info.type == pafs.FileType.Directory
                     mime = FOLDER_MIME if is_dir else (mimetypes.guess_type(info.base_name)[0] or "application/octet-stream")
+                    # A linked directory is listed but not entered, so link loops end.
+                    descend = is_dir and not (local and os.path.islink(f"{directory}/{info.base_name}"))
                     out.append(
                         {
                             "file_id": child,
@@ -74,7 +78,7 @@ def _lister(root: str, root_id: str):
                             "trashed": False,
                             "md5_checksum": None,
                             "source_uri": f"{directory}/{info.base_name}",
-                            "is_dir": is_dir,
+                            "is_dir": descend,
                         }
                     )
             yield pd.DataFrame(out, columns=[c.split()[0] for c in LISTING_SCHEMA.split(", ")])
