@@ -184,8 +184,14 @@ def _complete_routes(links: DataFrame, start_ids: DataFrame) -> DataFrame:
     while level.limit(1).count() > 0:
         complete = _union(pieces)
         lower = level.select(*[F.col(c).alias("lo_" + c) for c in ("node", "top", "ids", "names")])
-        pieces.append(cut_lineage(_extend(lower, complete)))
-        level = cut_lineage(_extend(lower, level))
+        # Both outputs of a round are written together, as one tagged checkpoint.
+        both = cut_lineage(
+            _extend(lower, complete).withColumn("_longer", F.lit(True)).unionByName(
+                _extend(lower, level).withColumn("_longer", F.lit(False))
+            )
+        )
+        pieces.append(both.where(F.col("_longer")).drop("_longer"))
+        level = both.where(~F.col("_longer")).drop("_longer")
     return _union(pieces)
 
 
