@@ -1,9 +1,10 @@
 """The sync decision: change detection, existence checks, collisions, actions.
 
-The reference decides per file with two lookups (the state map and a HEAD
-request).  Here both lookups are equi-joins on the whole file set, and the
-collision rule is an aggregation per key, so a plan is one Catalyst query:
-no per-file driver work, and no window over a possibly hot key.
+Deciding a file's action needs two lookups: its ledger entry and whether an
+object already sits at its key.  Here both lookups are equi-joins over the
+whole file set, and the collision rule is an aggregation per key, so a plan
+is one Catalyst query: no per-file driver work, and no window over a possibly
+hot key.
 """
 
 from __future__ import annotations
