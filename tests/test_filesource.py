@@ -57,3 +57,15 @@ def test_local_tree_copies_byte_for_byte_and_rerun_uploads_nothing(spark, scratc
     new_ledger = spark.read.parquet(run.ledger)
     again = sync.sync_run(spark, cat, new_ledger, store.listing(spark), payloads, opts, store, f"{scratch}/run2")
     assert {r.status for r in again.read_results(spark).collect()} == {"skipped_unchanged"}
+
+
+def test_linked_directory_loop_ends(spark, scratch):
+    root = f"{scratch}/looped"
+    os.makedirs(f"{root}/a")
+    with open(f"{root}/a/f.txt", "wb") as f:
+        f.write(b"x")
+    os.symlink(root, f"{root}/a/back")  # made-up link back to the root
+    cat = scan_catalog(spark, root)
+    ids = {r.file_id for r in cat.collect()}
+    assert {"a", "a/f.txt", "a/back"} <= ids
+    assert not any(i.startswith("a/back/") for i in ids)
