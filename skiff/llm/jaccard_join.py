@@ -5,11 +5,13 @@
 2. Tiles bring similar sets together. A set lies in 48 tiles, each keyed by the smallest
    hashes under four random permutations. Two sets with similarity 0.8 agree on one such key
    with probability 0.41, so they miss each other in all tiles once in 10**11 pairs.
-3. Each set is first compared with the set that leads most of its tiles. Sets in a tile that
-   are still in different components are then compared pair by pair, by size band: a band
-   spans a factor of 1.25, so only the same and the next band can hold a partner.
+3. Sets that share two or more keys with the same leading set or cluster form a cluster, and each is
+   compared in blocks of bounded size, so that no pair becomes a row. Large clusters are cut by size
+   band first: a band spans a factor of 1.25, so only the same and the next band can hold a partner.
+   Sets that share a key but no cluster are rare; those are compared pair by pair.
 4. A comparison starts with hashed bitmaps. Bits of one set that the other lacks bound the
    overlap from above; only pairs that pass get the exact intersection of the sorted hashes.
+   Pairs that are connected already are passed over.
 
 Defined results: a null, empty or blank text has an empty set and is linked with nothing. Rows
 with equal texts are in one component, repeated ids included; an id that holds several texts
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skiff.llm.common import broadcast_if_small, documents, stored
@@ -33,8 +35,12 @@ from skiff.llm.shingles import mixed, shingle_sets
 TILES, PER_KEY = 48, 4
 #: Two sets link when SHARE[1] * intersection >= SHARE[0] * union.
 SHARE = (4, 5)
+#: Bits in a bitmap for each element, at least.
+BITS = 8
 #: Sets compared with one leading set in one task.
 TILE_ROWS = 2_000
+#: Hashes in one block of a cluster; a task holds two blocks at a time.
+BLOCK = 500_000
 #: Ids up to this number (8 bytes each) are sent to every task instead of shuffling the texts.
 BROADCAST_IDS = 4_000_000
 
@@ -78,7 +84,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def bitmap(found: np.ndarray) -> np.ndarray:
     """A bit per hash, in a table whose width (a power of two) follows the set's size."""
-    width = 1 << max(6, int(2 * found.size - 1).bit_length())
+    width = 1 << max(6, int(BITS * found.size - 1).bit_length())
     bits = np.zeros(width, dtype=np.uint8)
     bits[(found & np.uint64(width - 1)).astype(np.int64)] = 1
     return np.packbits(bits)
@@ -98,13 +104,15 @@ def overlap_bound(a: np.ndarray, bits_a: np.ndarray, b: np.ndarray, bits_b: np.n
 def linked(a: np.ndarray, bits_a: np.ndarray, b: np.ndarray, bits_b: np.ndarray) -> bool:
     """Whether the Jaccard similarity of two sorted sets reaches the threshold."""
 
-    def enough(shared: int) -> bool:
-        return SHARE[1] * shared >= SHARE[0] * (a.size + b.size - shared)
+    most = overlap_bound(a, bits_a, b, bits_b)
+    return SHARE[1] * most >= SHARE[0] * (a.size + b.size - most) and _enough(a, b)
 
-    if not enough(min(a.size, b.size)) or not enough(overlap_bound(a, bits_a, b, bits_b)):
-        return False
+
+def _enough(a: np.ndarray, b: np.ndarray) -> bool:
+    """The exact test: equal neighbours in the merged sorted hashes are the intersection."""
     merged = np.sort(np.concatenate((a, b)))
-    return enough(int(np.count_nonzero(merged[1:] == merged[:-1])))
+    shared = int(np.count_nonzero(merged[1:] == merged[:-1]))
+    return SHARE[1] * shared >= SHARE[0] * (a.size + b.size - shared)
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,6 +139,82 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], names=["a", "b"])
 
 
+def spanning_links(ids: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links that connect all sets of a block that any links connect."""
+    width = 1 << max(6, int(BITS * max(s.size for s in sets) - 1).bit_length())
+    bits = np.zeros((len(sets), width // 64), dtype=np.uint64)
+    for row, found in zip(bits, sets, strict=True):
+        low = found & np.uint64(width - 1)
+        np.bitwise_or.at(row, (low >> np.uint64(6)).astype(np.int64), np.uint64(1) << (low & np.uint64(63)))
+    sizes = np.array([s.size for s in sets])
+    group = np.arange(len(sets))
+    out = []
+    for k in range(1, len(sets)):
+        other = np.flatnonzero(group[:k] != group[k])
+        small, large = np.minimum(sizes[other], sizes[k]), np.maximum(sizes[other], sizes[k])
+        other = other[SHARE[1] * small >= SHARE[0] * large]
+        if not other.size:
+            continue
+        alone = np.bitwise_count(bits[k] & ~bits[other]).sum(axis=1, dtype=np.int64)
+        back = np.bitwise_count(bits[other] & ~bits[k]).sum(axis=1, dtype=np.int64)
+        most = np.minimum(sizes[k] - alone, sizes[other] - back)
+        close = SHARE[1] * most >= SHARE[0] * (sizes[k] + sizes[other] - most)
+        other, most = other[close], most[close]
+        for j in other[np.argsort(-most, kind="stable")].tolist():
+            if group[j] != group[k] and _enough(sets[k], sets[j]):
+                out.append((ids[k], ids[j]))
+                group[group == group[j]] = group[k]
+    return out
+
+
+def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows come by block; one block is held at a time."""
+
+    def links() -> pa.RecordBatch:
+        found = spanning_links(ids, sets) if len(sets) > 1 else []
+        return pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+    now, ids, sets = None, [], []
+    for batch in batches:
+        for block, one, hashes in zip(*(batch.column(c).to_pylist() for c in ("block", "id", "hashes")), strict=True):
+            if block != now:
+                yield links()
+                now, ids, sets = block, [], []
+            ids.append(one)
+            sets.append(np.frombuffer(hashes, dtype=np.uint64))
+    yield links()
+
+
+def size_band(n: Column) -> Column:
+    """Sets that can link are in the same band or in adjoining ones."""
+    return F.floor(F.log(n.cast("double")) / F.log(F.lit(SHARE[1] / SHARE[0])) + 1e-9).cast("int")
+
+
+def _compared(clusters: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between the sets of each cluster, from ``clusters(id, n, cluster)``."""
+    whole = clusters.groupBy("cluster").agg(F.sum("n").alias("all"))
+    banded = clusters.join(whole, "cluster").withColumn("band", F.when(F.col("all") <= 2 * BLOCK, F.lit(-9)).otherwise(size_band(F.col("n"))))
+    bands = banded.groupBy("cluster", "band").agg(F.when(F.col("band") == -9, F.lit(1)).otherwise(F.ceil(F.sum("n") / BLOCK)).cast("int").alias("parts"))
+    order = Window.partitionBy("cluster").orderBy("band")
+    above = F.when(F.lead("band").over(order) == F.col("band") + 1, F.lead("parts").over(order)).otherwise(0)
+    below = F.when(F.lag("band").over(order) == F.col("band") - 1, F.lag("parts").over(order)).otherwise(0)
+    bands = bands.select("*", above.alias("above"), below.alias("below"))
+    placed = banded.join(bands, ["cluster", "band"]).withColumn("part", F.expr("pmod(xxhash64(id), parts)").cast("int"))
+    own, band = F.col("part"), F.col("band")
+
+    def blocks(count: str, low: Column, a, high: Column, b) -> Column:
+        numbers = F.filter(F.sequence(F.lit(0), F.col(count)), lambda k: k < F.col(count))
+        return F.transform(numbers, lambda k: F.xxhash64("cluster", low, a(k), high, b(k)))
+
+    same = blocks("parts", band, lambda k: F.least(own, k), band, lambda k: F.greatest(own, k))
+    above = blocks("above", band, lambda k: own, band + 1, lambda k: k)
+    below = blocks("below", band - 1, lambda k: k, band, lambda k: own)
+    dealt = placed.select("id", F.explode(F.concat(same, above, below)).alias("block"))
+    n = int(clusters.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = sets.join(dealt, "id").repartition(n, "block").sortWithinPartitions("block", "id")
+    return rows.select("block", "id", "hashes").mapInArrow(_compare_blocks, "a long, b long")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The rows of ``pairs(id, lead)`` whose sets are similar enough, as links ``a, b``.
 
@@ -159,28 +243,28 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = stored(classes, "classes")
     leads = sketches.where("n > 0").join(classes, ["set_a", "set_b"]).where(F.col("id") == F.col("lead"))
     tiles = leads.select("id", "n", F.explode("tiles").alias("tile"))
-    shared = tiles.groupBy("tile").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("lead < last").drop("last")
-    tiles = stored(tiles.join(shared, "tile"), "tiles")
+    shared = tiles.groupBy("tile").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("tile")
+    tiles = stored(tiles.join(shared, "tile", "left_semi"), "tiles")
 
     members = stored(tiles.select("id").distinct(), "members")
     held = texts.join(broadcast_if_small(members, BROADCAST_IDS), "id", "left_semi")
     sets = held.mapInArrow(_sets, "id long, hashes binary").distinct()
     sets = stored(sets, "sets")
 
-    led = tiles.where("id <> lead").groupBy("id", "lead").agg(F.count(F.lit(1)).alias("times"))
-    first = led.groupBy("id").agg(F.max_by("lead", F.struct("times", -F.col("lead"))).alias("lead"))
-    links = stored(_verified(first, sets), "links")
-    groups = stored(connected_components(links), "groups")
-
-    # What is left: sets that share a tile but no component, in the same or the next size band.
-    grouped = tiles.drop("lead").join(groups.withColumnRenamed("node", "id"), "id", "left")
-    grouped = grouped.select("tile", "id", "n", F.coalesce("component", "id").alias("component"))
-    mixed_tiles = grouped.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("tile")
-    band = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(SHARE[1] / SHARE[0])) + 1e-9)
-    rest = stored(grouped.join(mixed_tiles, "tile", "left_semi").withColumn("band", band), "rest")
-    larger = rest.select("tile", F.col("id").alias("lead"), F.col("n").alias("m"), F.col("component").alias("other"), F.explode(F.array(F.col("band"), F.col("band") - 1)).alias("band"))
+    grouped = tiles.select("tile", "id", "n", F.col("id").alias("cluster"))
+    for _ in range(2):  # sets first, then clusters that the first turn left apart
+        leading = grouped.groupBy("tile").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high")).where("low < high").drop("high")
+        led = grouped.join(leading, "tile").where("cluster <> low").groupBy("cluster", "low").agg(F.count_distinct("tile").alias("times"))
+        merged = connected_components(led.where("times > 1").select(F.col("cluster").alias("a"), F.col("low").alias("b")))
+        joined = grouped.join(merged, F.col("cluster") == F.col("node"), "left")
+        grouped = stored(joined.select("tile", "id", "n", F.coalesce("component", "cluster").alias("cluster")), "clusters")
+    links = _compared(grouped.select("id", "n", "cluster").distinct(), sets)
+
+    mixed_tiles = grouped.groupBy("tile").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high")).where("low < high").select("tile")
+    rest = stored(grouped.join(mixed_tiles, "tile", "left_semi").withColumn("band", size_band(F.col("n"))), "rest")
+    larger = rest.select("tile", F.col("id").alias("lead"), F.col("n").alias("m"), F.col("cluster").alias("other"), F.explode(F.array(F.col("band"), F.col("band") - 1)).alias("band"))
     close = (F.col("m") >= F.col("n")) & (SHARE[1] * F.col("n") >= SHARE[0] * F.col("m"))
-    apart = (F.col("component") != F.col("other")) & ((F.col("m") > F.col("n")) | (F.col("id") < F.col("lead")))
+    apart = (F.col("cluster") != F.col("other")) & ((F.col("m") > F.col("n")) | (F.col("id") < F.col("lead")))
     pairs = stored(rest.join(larger, ["tile", "band"]).where(close & apart).select("id", "lead").distinct(), "pairs")
     more = links.unionByName(_verified(pairs, sets))
     groups = connected_components(more)
