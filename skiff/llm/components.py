@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from skiff.llm.common import stored
 
 
-def _fingerprint(links: DataFrame) -> tuple:
-    row = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-    return tuple(row)
+def _settled(links: DataFrame) -> bool:
+    """Whether every node either points to one root or is a root."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("points")).unionByName(links.select(F.col("b").alias("node"), F.lit(None).cast("int").alias("points")))
+    # A pointing node has one row; a root has only null ones.
+    return not ends.groupBy("node").agg(F.count("points").alias("points"), F.count(F.lit(1)).alias("rows")).where("points > 0 AND rows > 1").limit(1).count()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -27,18 +29,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ordered = links.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     now = stored(ordered.distinct(), "links")
-    seen = _fingerprint(now)
-    while seen[0]:
+    while not _settled(now):
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        outer = both.join(least, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
-        outer = stored(outer.distinct(), "links")
+        outer = stored(both.join(least, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b")), "links")
         least = outer.groupBy("a").agg(F.min("b").alias("m"))
-        inner = outer.join(least, "a")
-        inner = inner.where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+        inner = outer.join(least, "a").where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
         now = stored(inner.unionByName(least.select("a", F.col("m").alias("b"))).distinct(), "links")
-        before, seen = seen, _fingerprint(now)
-        if seen == before:
-            break
     roots = now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

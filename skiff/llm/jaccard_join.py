@@ -5,7 +5,7 @@
 2. Tiles bring similar sets together. A set lies in 48 tiles, each keyed by the smallest
    hashes under four random permutations. Two sets with similarity 0.8 agree on one such key
    with probability 0.41, so they miss each other in all tiles once in 10**11 pairs.
-3. Sets that share two or more keys with the same leading set or cluster form a cluster, and each is
+3. Sets that share two or more keys with one of four leading sets of their tiles form clusters; each is
    compared in blocks of bounded size, so that no pair becomes a row. Large clusters are cut by size
    band first: a band spans a factor of 1.25, so only the same and the next band can hold a partner.
    Sets that share a key but no cluster are rare; those are compared pair by pair.
@@ -140,7 +140,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def spanning_links(ids: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links that connect all sets of a block that any links connect."""
+    """For each set of a block that is linked with others: its id and the smallest id that links within the block reach."""
     width = 1 << max(6, int(BITS * max(s.size for s in sets) - 1).bit_length())
     bits = np.zeros((len(sets), width // 64), dtype=np.uint64)
     for row, found in zip(bits, sets, strict=True):
@@ -148,7 +148,6 @@ def spanning_links(ids: list[int], sets: list[np.ndarray]) -> list[tuple[int, in
         np.bitwise_or.at(row, (low >> np.uint64(6)).astype(np.int64), np.uint64(1) << (low & np.uint64(63)))
     sizes = np.array([s.size for s in sets])
     group = np.arange(len(sets))
-    out = []
     for k in range(1, len(sets)):
         other = np.flatnonzero(group[:k] != group[k])
         small, large = np.minimum(sizes[other], sizes[k]), np.maximum(sizes[other], sizes[k])
@@ -162,9 +161,11 @@ def spanning_links(ids: list[int], sets: list[np.ndarray]) -> list[tuple[int, in
         other, most = other[close], most[close]
         for j in other[np.argsort(-most, kind="stable")].tolist():
             if group[j] != group[k] and _enough(sets[k], sets[j]):
-                out.append((ids[k], ids[j]))
                 group[group == group[j]] = group[k]
-    return out
+    least: dict[int, int] = {}
+    for one, number in zip(ids, group.tolist(), strict=True):
+        least[number] = min(one, least.get(number, one))
+    return [(one, least[number]) for one, number in zip(ids, group.tolist(), strict=True) if one != least[number]]
 
 
 def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,21 +244,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = stored(classes, "classes")
     leads = sketches.where("n > 0").join(classes, ["set_a", "set_b"]).where(F.col("id") == F.col("lead"))
     tiles = leads.select("id", "n", F.explode("tiles").alias("tile"))
-    shared = tiles.groupBy("tile").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("tile")
-    tiles = stored(tiles.join(shared, "tile", "left_semi"), "tiles")
+    mark = F.xxhash64("id")
+    leading = F.array(F.min("id"), F.max("id"), F.min_by("id", mark), F.max_by("id", mark))
+    shared = tiles.groupBy("tile").agg(leading.alias("leading")).where("leading[0] < leading[1]")
+    tiles = stored(tiles.join(shared, "tile"), "tiles")
 
     members = stored(tiles.select("id").distinct(), "members")
     held = texts.join(broadcast_if_small(members, BROADCAST_IDS), "id", "left_semi")
     sets = held.mapInArrow(_sets, "id long, hashes binary").distinct()
     sets = stored(sets, "sets")
 
-    grouped = tiles.select("tile", "id", "n", F.col("id").alias("cluster"))
-    for _ in range(2):  # sets first, then clusters that the first turn left apart
-        leading = grouped.groupBy("tile").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high")).where("low < high").drop("high")
-        led = grouped.join(leading, "tile").where("cluster <> low").groupBy("cluster", "low").agg(F.count_distinct("tile").alias("times"))
-        merged = connected_components(led.where("times > 1").select(F.col("cluster").alias("a"), F.col("low").alias("b")))
-        joined = grouped.join(merged, F.col("cluster") == F.col("node"), "left")
-        grouped = stored(joined.select("tile", "id", "n", F.coalesce("component", "cluster").alias("cluster")), "clusters")
+    led = tiles.select("id", F.explode(F.array_distinct("leading")).alias("lead")).where("id <> lead").groupBy("id", "lead").count()
+    clusters = connected_components(led.where("count > 1").select(F.col("id").alias("a"), F.col("lead").alias("b")))
+    grouped = tiles.join(clusters, F.col("id") == F.col("node"), "left")
+    grouped = stored(grouped.select("tile", "id", "n", F.coalesce("component", "id").alias("cluster")), "clusters")
     links = _compared(grouped.select("id", "n", "cluster").distinct(), sets)
 
     mixed_tiles = grouped.groupBy("tile").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high")).where("low < high").select("tile")
