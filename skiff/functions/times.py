@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # full-date "T" full-time with an optional fraction and a "Z" or +hh:mm offset.
 RFC3339_PATTERN = (
     r"^[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])[Tt]"
-    r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?([Zz]|[+-]([01][0-9]|2[0-3]):[0-5][0-9])$"
+    r"([01][0-9]|2[0-3]):[0-5][0-9]:([0-5][0-9]|60)(\.[0-9]+)?([Zz]|[+-]([01][0-9]|2[0-3]):[0-5][0-9])\z"
 )
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -33,10 +33,20 @@ def is_rfc3339(text: Column | str) -> Column:
 
 
 def parse_rfc3339(text: Column | str) -> Column:
-    """The instant named by RFC 3339 text, null when the text is not one."""
+    """The instant named by RFC 3339 text, null when the text is not one.
+
+    Any offset up to 23:59 is valid, more than Spark's own time zones allow, so the local time is read
+    as UTC and the offset taken off. A leap second (60) is the first moment of the next minute.
+    """
     t = _col(text)
-    normal = F.upper(t)
-    return F.when(t.rlike(RFC3339_PATTERN), F.try_to_timestamp(normal)).otherwise(F.lit(None))
+    leap = F.substring(t, 18, 2) == "60"
+    local = F.regexp_replace(F.upper(t), r"(Z|[+-][0-9:]{5})\z", "Z")
+    local = F.when(leap, F.overlay(local, F.lit("59"), F.lit(18))).otherwise(local)
+    offset = F.regexp_extract(t, r"[+-][0-9]{2}:[0-9]{2}\z", 0)
+    seconds = F.coalesce(F.substring(offset, 2, 2).try_cast("int") * 3600 + F.substring(offset, 5, 2).try_cast("int") * 60, F.lit(0))
+    seconds = F.when(offset.startswith("-"), -seconds).otherwise(seconds) - leap.cast("int")
+    instant = F.timestamp_micros(F.unix_micros(F.try_to_timestamp(local)) - seconds.cast("long") * 1_000_000)
+    return F.when(t.rlike(RFC3339_PATTERN), instant).otherwise(F.lit(None))
 
 
 def utc_date(ts: Column | str) -> Column:

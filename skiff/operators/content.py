@@ -34,7 +34,9 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def content_digest(payloads: DataFrame) -> DataFrame:
-    return distinct_payloads(payloads).select("file_id", "sha256", "bytes")
+    """One row per distinct (file_id, content): its SHA-256 and length. The bytes stay where they are read."""
+    digest = F.sha2(F.col("content"), 256).alias("sha256")
+    return payloads.select("file_id", digest, F.octet_length("content").cast("bigint").alias("bytes")).distinct()
 
 
 def payload_stats(payloads: DataFrame) -> DataFrame:
@@ -43,12 +45,14 @@ def payload_stats(payloads: DataFrame) -> DataFrame:
     Only digests (computed before the shuffle) move here, never bytes.
     """
     digests = payloads.select(
-        "file_id", F.sha2(F.col("content"), 256).alias("sha256"), F.md5(F.col("content")).alias("md5")
+        "file_id", F.sha2(F.col("content"), 256).alias("sha256"), F.md5(F.col("content")).alias("md5"),
+        F.octet_length("content").cast("bigint").alias("bytes"),
     ).dropDuplicates(["file_id", "sha256"])
     return digests.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("contents"),
         F.first("sha256").alias("content_sha256"),
         F.first("md5").alias("content_md5"),
+        F.first("bytes").alias("content_bytes"),
     )
 
 
@@ -59,9 +63,10 @@ def fetch_content(files: DataFrame, payloads: DataFrame) -> DataFrame:
 
 
 def copy_checks(rows: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Add ``copy_error`` (null when the file has exactly one distinct content) and
-    ``content_md5`` of that content, from digests only."""
-    j = rows.join(payload_stats(payloads), "file_id", "left")
+    """Add ``copy_error`` (null when the file has exactly one distinct content), and
+    ``content_md5`` and ``content_bytes`` of that content. Only payloads of these rows are hashed."""
+    needed = payloads.join(rows.select("file_id").distinct(), "file_id", "left_semi")
+    j = rows.join(payload_stats(needed), "file_id", "left")
     err = (
         F.when(F.col("contents").isNull(), F.lit("no readable content for this file"))
         .when(F.col("contents") > 1, F.concat(F.lit("file has "), F.col("contents").cast("string"), F.lit(" distinct payloads")))
@@ -71,14 +76,16 @@ def copy_checks(rows: DataFrame, payloads: DataFrame) -> DataFrame:
     ).drop("contents", "content_sha256")
 
 
-def with_bytes(rows: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Join the bytes of each row's file (files with one distinct content).
+def with_bytes(rows: DataFrame, payloads: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Join the bytes of each row's file (files with one distinct content), in ``partitions`` tasks if given.
 
     Only payloads of the given files are shuffled, once, keyed by file_id.
     """
     ids = rows.select("file_id").distinct()
-    one = payloads.join(ids, "file_id", "left_semi").dropDuplicates(["file_id"]).select("file_id", "content")
-    return rows.join(one, "file_id", "left")
+    one = payloads.join(ids, "file_id", "left_semi").select("file_id", "content")
+    if partitions:
+        rows, one = rows.repartition(partitions, "file_id"), one.repartition(partitions, "file_id")
+    return rows.join(one.dropDuplicates(["file_id"]), "file_id", "left")
 
 
 def attach_single_payload(rows: DataFrame, payloads: DataFrame) -> DataFrame:
@@ -131,17 +138,15 @@ def _writer(store, meta_prefix: str):
     return write
 
 
-def write_objects(to_write: DataFrame, store, meta_prefix: str, partitions: int) -> DataFrame:
+def write_objects(to_write: DataFrame, store, meta_prefix: str) -> DataFrame:
     """Copy each row's ``content`` to its ``target_key``; one outcome row per input row.
 
     Every key appears at most once in the input, so rows need no co-location:
-    they are written where the payload join left them, merged down to at most
-    ``partitions`` tasks without another shuffle of the bytes (which also caps
-    the number of concurrent writers the store sees).  Each task opens the
+    they are written where the payload join left them.  Each task opens the
     store once and streams its rows.
     """
     cols = to_write.select("file_id", "path", "target_key", "content", "modified_time", "size")
-    return cols.coalesce(max(1, partitions)).mapInPandas(_writer(store, meta_prefix), WRITE_SCHEMA)
+    return cols.mapInPandas(_writer(store, meta_prefix), WRITE_SCHEMA)
 
 
 READBACK_SCHEMA = "key string, bytes bigint, content_md5 string, meta_file_id string"

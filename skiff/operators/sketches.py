@@ -1,7 +1,6 @@
 """Estimates and samples for capacity planning and review.
 
-- distinct counts: HyperLogLog sketches (``hll_sketch_agg``), one pass, mergeable
-  partial aggregates; a column whose estimate is small is recounted exactly;
+- distinct counts: distinct 64-bit hashes of the values, of all columns in one pass;
 - quantiles: ``percentile_approx`` (Greenwald-Khanna summaries merged per group);
 - heavy hitters: an exact grouped count (it combines map-side, so it is one
   pass whatever the skew) filtered at a share of all rows;
@@ -12,28 +11,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Below this estimate a distinct count is recomputed exactly.
-EXACT_BELOW = 10_000
-HLL_LG_K = 18
-
-
 def approx_distinct(columns: dict[str, DataFrame]) -> DataFrame:
-    """One row with an estimate per named single-column frame (nulls ignored)."""
-    spark = next(iter(columns.values())).sparkSession
-    values = {}
-    for name, df in columns.items():
-        c = df.columns[0]
-        est = df.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), HLL_LG_K)).alias("e")).first()["e"] or 0
-        if est < EXACT_BELOW:
-            est = df.where(F.col(c).isNotNull()).select(c).distinct().count()
-        values[name] = int(est)
-    schema = ", ".join(f"{k} bigint" for k in values)
-    return spark.createDataFrame([tuple(values.values())], schema)
+    """One row with the number of distinct values per named single-column frame (nulls ignored).
+
+    Values are compared by 64-bit hashes, so only those are shuffled, once for all frames.
+    """
+    hashed = [df.where(F.col(df.columns[0]).isNotNull()).select(F.lit(k).alias("name"), F.xxhash64(df.columns[0]).alias("hash")) for k, df in columns.items()]
+    seen = reduce(DataFrame.unionByName, hashed).distinct()
+    return seen.agg(*[F.count(F.when(F.col("name") == k, 1)).alias(k) for k in columns])
 
 
 def size_quantiles(files: DataFrame, group: str = "mime_type", accuracy: int = 10_000) -> DataFrame:

@@ -131,19 +131,23 @@ def copy_and_report(
     out_dir: str,
 ) -> DataFrame:
     """Copy the plan's uploads and return one result row per plan row."""
-    uploads = content.copy_checks(plan.where(F.col("action") == "upload"), payloads)
+    uploads_path = f"{out_dir}/uploads"
+    content.copy_checks(plan.where(F.col("action") == "upload"), payloads).write.parquet(uploads_path)
+    uploads = spark.read.parquet(uploads_path)  # digests are computed once
     winners = content.winners_per_key(uploads.where(F.col("copy_error").isNull()))
-    # Writer count from listed sizes, so the bytes are not read just to count them.
-    total = winners.agg(F.coalesce(F.sum("size"), F.lit(0)).alias("b")).first()["b"]
+    total = winners.agg(F.coalesce(F.sum("content_bytes"), F.lit(0)).alias("b")).first()["b"]
     parts = max(opts.concurrency or 1, math.ceil(total / TARGET_BYTES_PER_TASK))
     written_path = f"{out_dir}/written"
-    to_write = content.with_bytes(winners, payloads)
-    content.write_objects(to_write, store, opts.metadata_prefix, parts).write.parquet(written_path)
+    to_write = content.with_bytes(winners, payloads, parts)
+    content.write_objects(to_write, store, opts.metadata_prefix).write.parquet(written_path)
     written = spark.read.parquet(written_path)
     own_etag = F.concat(F.lit('"'), F.col("content_md5"), F.lit('"'))
+    # Files that share a key share the outcome of its one write.
     outcome = (
-        uploads.select("file_id", "path", "copy_error", own_etag.alias("_own_etag"))
-        .join(written.select("file_id", "path", "etag", "write_error"), ["file_id", "path"], "left")
+        uploads.select("file_id", "path", "target_key", "copy_error", own_etag.alias("_own_etag"))
+        .join(written.select("target_key", "write_error"), "target_key", "left")
+        .join(written.select("file_id", "path", "etag"), ["file_id", "path"], "left")
+        .drop("target_key")
     )
     j = plan.join(outcome, ["file_id", "path"], "left")
     is_up = F.col("action") == "upload"
@@ -181,6 +185,8 @@ def sync_run(
     ``ledger`` is the ledger of all jobs as it was before the run; the new
     snapshot published under ``ledger_root`` keeps other jobs' entries.
     """
+    if opts.keep_existing and hasattr(store, "listing"):  # what earlier runs wrote counts, though the inventory may be older
+        target = target.select("object_key").unionByName(store.listing(spark).select("object_key")).distinct()
     plan_path = f"{out_dir}/plan"
     sync_plan(catalog, ledger, target, opts, walked=walked).write.parquet(plan_path)
     plan = spark.read.parquet(plan_path)
@@ -223,24 +229,31 @@ def sync_all_jobs(
 ) -> DataFrame:
     """Run every given (valid) job against the ledger and bucket as they were at
     the start, publish one ledger snapshot with all jobs' uploads, and return
-    one summary row per job."""
+    one summary row per job.  If a job stops with an error, the others' uploads
+    are published before the error is raised."""
     from concurrent.futures import ThreadPoolExecutor
 
     walked = shared_walk(catalog, jobs) if jobs else None
 
-    def one(opts: JobOptions) -> RunOutput:
-        return sync_run(
-            spark, catalog, ledger, target, payloads, opts, store, f"{out_dir}/{opts.job_id}", walked=walked
-        )
+    def one(opts: JobOptions) -> RunOutput | Exception:
+        try:
+            return sync_run(
+                spark, catalog, ledger, target, payloads, opts, store, f"{out_dir}/{opts.job_id}", walked=walked
+            )
+        except Exception as e:  # raised again below
+            return e
 
     # Jobs are independent (each plans against the state at the start), so they
     # are submitted concurrently and Spark interleaves their stages.
     with ThreadPoolExecutor(max_workers=max(1, min(parallel_jobs, len(jobs)))) as pool:
-        runs = list(pool.map(one, jobs))
+        outcomes = list(pool.map(one, jobs))
+    errors = [x for x in outcomes if isinstance(x, Exception)]
+    done = [(opts, x) for opts, x in zip(jobs, outcomes) if isinstance(x, RunOutput)]
+    runs = [run for _, run in done]
     summaries = [spark.read.parquet(run.summary) for run in runs]
     entries = [
         ledger_ops.uploaded_entries(run.read_results(spark), opts.job_id)
-        for opts, run in zip(jobs, runs)
+        for opts, run in done
         if not opts.dry_run
     ]
     if entries:
@@ -248,8 +261,10 @@ def sync_all_jobs(
         for e in entries[1:]:
             allnew = allnew.unionByName(e)
         snapshots.publish(ledger_ops.upsert(ledger, allnew), ledger_root)
-    out = summaries[0]
-    for s in summaries[1:]:
+    if errors:
+        raise errors[0]
+    out = spark.createDataFrame([], f"job_id string, discovered bigint, failures bigint, {', '.join(f'{s} bigint' for s in STATUSES)}")
+    for s in summaries:
         out = out.unionByName(s)
     return out.select(
         "job_id",

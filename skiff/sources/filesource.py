@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skiff import FOLDER_MIME
+from skiff.sources.paths import open_filesystem
 from skiff.session import cut_lineage
 
 LISTING_SCHEMA = (
@@ -34,9 +35,7 @@ LISTING_SCHEMA = (
 
 
 def _open(uri: str):
-    from pyarrow import fs as pafs
-
-    return pafs.FileSystem.from_uri(uri if "://" in uri else "file://" + uri)
+    return open_filesystem(uri)
 
 
 def _rfc3339(mtime) -> str | None:
@@ -86,16 +85,17 @@ def _lister(root: str, root_id: str):
     return list_dirs
 
 
-def scan_catalog(spark: SparkSession, root: str, root_id: str = "root", tasks: int = 64) -> DataFrame:
+def scan_catalog(spark: SparkSession, root: str, root_id: str = "root") -> DataFrame:
     """Catalog rows for every entry under ``root`` (the root itself excluded)."""
     frontier = spark.createDataFrame([("",)], "rel string")
     levels = []
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
     while True:
         n = frontier.count()
         if n == 0:
             break
         found = cut_lineage(
-            frontier.repartition(max(1, min(tasks, n))).mapInPandas(_lister(root, root_id), LISTING_SCHEMA)
+            frontier.repartition(min(most, n)).mapInPandas(_lister(root, root_id), LISTING_SCHEMA)
         )
         levels.append(found)
         frontier = found.where(F.col("is_dir")).select(F.col("file_id").alias("rel"))

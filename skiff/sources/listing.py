@@ -20,7 +20,7 @@ from skiff import FOLDER_MIME
 from skiff.functions.times import is_rfc3339, parse_rfc3339
 
 # A byte count is an optional sign and ASCII digits, allowing ASCII white space around.
-SIZE_PATTERN = r"^[ \t\n\r\f\x0B]*[+-]?[0-9]+[ \t\n\r\f\x0B]*$"
+SIZE_PATTERN = r"^[ \t\n\r\f\x0B]*[+-]?[0-9]+[ \t\n\r\f\x0B]*\z"
 
 CATALOG_COLUMNS = [
     "file_id",
@@ -42,7 +42,7 @@ def size_is_valid(size_text: Column) -> Column:
 
 def parse_size(size_text: Column) -> Column:
     """Byte count as bigint; null for null or junk text."""
-    trimmed = F.regexp_replace(size_text, r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$", "")
+    trimmed = F.regexp_replace(size_text, r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+\z", "")
     return F.when(size_text.rlike(SIZE_PATTERN), trimmed.try_cast("bigint"))
 
 

@@ -6,8 +6,8 @@ read back, and a store can be listed as a DataFrame.
 
 ``FileObjectStore`` keeps a bucket in any file system that ``pyarrow.fs``
 opens (a local or network path, HDFS, cloud storage).  Keys are stored
-exactly: each object lives in a file named by the SHA-256 of its key, and a
-JSON sidecar holds the key, metadata, size and ETag.  So keys with '..', '//',
+exactly: each object lives in a file named after the SHA-256 of its key, and a
+JSON sidecar holds the key, metadata, size, ETag and that file's name.  So keys with '..', '//',
 leading spaces or any length round-trip unchanged, and listing the bucket is a
 distributed JSON read of the sidecars.  The ETag is the quoted MD5 of the
 bytes, as an object store gives for a single-part upload.  Server-side
@@ -23,7 +23,8 @@ import uuid
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from skiff.sources.paths import as_uri, open_filesystem
 
 
 class ObjectStore(Protocol):
@@ -64,9 +65,7 @@ class FileObjectStore:
 
     def _open(self):
         if self._fs is None:
-            from pyarrow import fs as pafs
-
-            self._fs, self._base = pafs.FileSystem.from_uri(self.root if "://" in self.root else "file://" + self.root)
+            self._fs, self._base = open_filesystem(self.root)
             self._fs.create_dir(f"{self._base}/objects", recursive=True)
             self._fs.create_dir(f"{self._base}/meta", recursive=True)
         return self._fs, self._base
@@ -83,22 +82,23 @@ class FileObjectStore:
         fs.move(tmp, path)
 
     def put(self, key: str, data: bytes, metadata: dict[str, str]) -> str:
-        fs, base = self._open()
+        _, base = self._open()
         name = self._name(key)
         etag = quoted_md5(data)
-        self._write_atomic(f"{base}/objects/{name}", data)
-        sidecar = {"object_key": key, "size": len(data), "etag": etag, "metadata": dict(metadata)}
+        # The sidecar names the file with the bytes, so replacing it switches bytes and metadata together.
+        version = f"{name}.{uuid.uuid4().hex}"
+        self._write_atomic(f"{base}/objects/{version}", data)
+        sidecar = {"object_key": key, "size": len(data), "etag": etag, "metadata": dict(metadata), "data": version}
         self._write_atomic(f"{base}/meta/{name}.json", json.dumps(sidecar, ensure_ascii=True).encode("ascii"))
         return etag
 
     def get(self, key: str) -> bytes | None:
         fs, base = self._open()
-        path = f"{base}/objects/{self._name(key)}"
-        try:
-            with fs.open_input_stream(path) as f:
-                return f.read()
-        except FileNotFoundError:
+        head = self.head(key)
+        if head is None:
             return None
+        with fs.open_input_stream(f"{base}/objects/{head['data']}") as f:
+            return f.read()
 
     def head(self, key: str) -> dict | None:
         fs, base = self._open()
@@ -111,13 +111,5 @@ class FileObjectStore:
     def listing(self, spark: SparkSession) -> DataFrame:
         """The bucket's inventory: object_key, size, etag, metadata."""
         schema = "object_key string, size bigint, etag string, metadata map<string,string>"
-        path = f"{self.root}/meta"
-        try:
-            return spark.read.schema(schema).json(path)
-        except Exception:  # an untouched bucket has no sidecar folder yet
-            return spark.createDataFrame([], schema)
-
-
-def inventory_keys(df: DataFrame) -> DataFrame:
-    """Project an inventory onto the ``object_key`` column the plan joins with."""
-    return df.select(F.col("object_key")).distinct()
+        self._open()  # makes the folders of an untouched bucket; any other fault is raised
+        return spark.read.schema(schema).option("pathGlobFilter", "*.json").json(f"{as_uri(self.root)}/meta")

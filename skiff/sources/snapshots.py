@@ -14,11 +14,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skiff.sources.paths import open_filesystem
 
-def _fs(root: str):
-    from pyarrow import fs as pafs
 
-    return pafs.FileSystem.from_uri(root if "://" in root else "file://" + root)
+def _fs(root: str):
+    return open_filesystem(root)
 
 
 def publish(df: DataFrame, root: str) -> str:

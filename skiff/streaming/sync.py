@@ -87,12 +87,14 @@ def batch_step(opts: JobOptions, payloads: DataFrame, store, state_root: str):
         with_bytes = content.attach_single_payload(accepted.withColumn("path", F.col("name")), payloads)
         to_copy = with_bytes.where(F.col("copy_error").isNull() & ~same_fp)
         written_path = f"{state_root}/written/epoch-{epoch_id:020d}"
-        content.write_objects(to_copy.withColumn("depth", F.lit(1)), store, opts.metadata_prefix, 1).write.mode(
+        # One write per key: files of a batch that flatten to the same key share its outcome.
+        winners = content.winners_per_key(to_copy.withColumn("depth", F.lit(1)))
+        content.write_objects(winners, store, opts.metadata_prefix).write.mode(
             "overwrite"
         ).parquet(written_path)
-        written = spark.read.parquet(written_path).select("file_id", F.lit(True).alias("_ok"))
+        written = spark.read.parquet(written_path).where("write_error IS NULL").select("target_key", F.lit(True).alias("_ok"))
         new_rows = (
-            with_bytes.join(written, "file_id", "left")
+            with_bytes.join(written, "target_key", "left")
             .select(
                 "file_id",
                 "modified_time",
