@@ -101,12 +101,12 @@ class Page:
             if not match[2]:
                 continue
             tag = match[2].lower()
-            if tag in BLOCKS:
+            depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None) if match[1] else None
+            if tag in BLOCKS and (not match[1] or depth is not None):
                 flush()
             elif tag == "br":
                 text.append(" ")
             if match[1]:
-                depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None)
                 if depth is not None:
                     if tag not in BLOCKS and any(t in BLOCKS for t, _, _ in stack[depth + 1 :]):
                         continue  # a stray end of inline markup
