@@ -94,7 +94,8 @@ def _cleaned(texts: pd.Series, shared: pd.Series) -> pd.DataFrame:
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without repeated passages, with ``shared_bytes`` (in passages that other documents have too) and ``removed_bytes``."""
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    chunks = stored(texts.mapInArrow(_chunks, "id long, digest long, start int, end int"), "chunks")
+    # Used twice and not stored: cutting the texts again costs less than keeping a row for every 32 bytes.
+    chunks = texts.mapInArrow(_chunks, "id long, digest long, start int, end int")
     repeated = chunks.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
     found = chunks.join(repeated, "digest")
     # Only documents with long enough stretches of shared chunks are worth a look at their text.
