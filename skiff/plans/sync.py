@@ -215,6 +215,42 @@ def sync_run(
     return RunOutput(results_path, summary_path, plan_path, ledger_path, f"{out_dir}/written")
 
 
+def continued_runs(
+    spark: SparkSession,
+    catalogs: list[DataFrame],
+    ledger: DataFrame,
+    target: DataFrame,
+    payloads: DataFrame,
+    opts: JobOptions,
+    store,
+    out_dir: str,
+) -> list[RunOutput]:
+    """Run a job once per catalog, in order. Each run starts from the newest ledger published under
+    ``out_dir`` (``ledger`` before there is one) and from what earlier runs left in the bucket."""
+    root = f"{out_dir}/ledger"
+    runs = []
+    for n, catalog in enumerate(catalogs):
+        newest = snapshots.latest(root)
+        known = ledger if newest is None else spark.read.parquet(newest)
+        runs.append(sync_run(spark, catalog, known, target, payloads, opts, store, f"{out_dir}/run-{n}", ledger_root=root))
+    return runs
+
+
+def inventory_after(target: DataFrame, written: DataFrame, meta_prefix: str) -> DataFrame:
+    """The inventory ``target`` brought up to date with the listing of the objects written since."""
+    new = written.select(
+        "object_key", "size", "etag",
+        *[F.col("metadata").getItem(f"{meta_prefix}{c}").alias(f"meta_{c}") for c in ("file_id", "modified_time", "size")],
+        F.lit(True).alias("written"),
+    )
+    old = target.select(
+        "object_key", "size", "etag",
+        *[F.col(f"meta.{c}").alias(f"meta_{c}") for c in ("file_id", "modified_time", "size")],
+        F.lit(False).alias("written"),
+    )
+    return old.join(new.select("object_key"), "object_key", "left_anti").unionByName(new)
+
+
 def sync_all_jobs(
     spark: SparkSession,
     catalog: DataFrame,

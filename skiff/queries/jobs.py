@@ -11,16 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skiff.functions.keys import normalize_prefix as normalize_prefix_expr
+from skiff.functions.times import parse_rfc3339
 from skiff.operators import changes, content
 from skiff.operators import ledger as ledger_ops
+from skiff.operators.audit import backlog_by_job
 from skiff.operators.audit import refresh_backlog as refresh_backlog_op
 from skiff.operators.batches import copy_batches as copy_batches_op
 from skiff.operators.select import limit_files as limit_op
 from skiff.operators.tree import starts_frame, walk
 from skiff.plans import sync as sync_ops
 from skiff.plans.config import all_job_options, job_options, validate_jobs
-from skiff.session import work_dir
-from skiff.sources.listing import catalog_snapshot
+from skiff.session import cut_lineage, work_dir
+from skiff.sources.listing import catalog_as_of, catalog_snapshot
 from skiff.sources.objectstore import FileObjectStore
 from skiff.sources.tables import Tables
 
@@ -161,6 +163,46 @@ def ledger_upsert(spark: SparkSession, tables_dir: str, job_id: str | None = Non
     return spark.read.parquet(run.ledger).where(F.col("job_id") == opts.job_id).select(*ledger_ops.LEDGER_COLUMNS)
 
 
+def target_after_run(spark: SparkSession, tables_dir: str, job_id: str | None = None) -> DataFrame:
+    """The bucket's inventory after a run of one job, to serve as the next run's target."""
+    t, opts, store, _ = _run(spark, tables_dir, job_id, "target-after-run")
+    return sync_ops.inventory_after(t.target_objects, store.listing(spark), opts.metadata_prefix)
+
+
+def _series(spark: SparkSession, tables_dir: str, job_id: str | None, purpose: str, instants: list[str | None]) -> list[DataFrame]:
+    """Results of runs at the given instants (None: the newest listing), each continuing from the one before."""
+    t, opts, current = _ctx(spark, tables_dir, job_id)
+    out = work_dir(spark, purpose)
+    catalogs = [current if i is None else catalog_as_of(t.source_items, i) for i in instants]
+    runs = sync_ops.continued_runs(
+        spark, catalogs, t.sync_ledger, t.target_objects, t.item_payloads, opts, FileObjectStore(f"{out}/bucket"), out
+    )
+    return [run.read_results(spark) for run in runs]
+
+
+def sync_run_rerun(spark: SparkSession, tables_dir: str, job_id: str | None = None) -> DataFrame:
+    """Run a job twice over an unchanged source: what the second run does with each file."""
+    first, second = _series(spark, tables_dir, job_id, "rerun", [None, None])
+    again = second.select("file_id", "path", F.col("status").alias("second_status"))
+    return first.withColumnRenamed("status", "first_status").join(again, ["file_id", "path"]).select(
+        "file_id", "path", "target_key", "first_status", "second_status"
+    )
+
+
+def sync_series(
+    spark: SparkSession,
+    tables_dir: str,
+    job_id: str | None = None,
+    instants: tuple[str, ...] = ("2026-08-01T00:00:00Z", "2026-09-01T00:00:00Z", "2026-10-01T00:00:00Z"),
+) -> DataFrame:
+    """Scheduled runs of one job, each over the catalog of its time and the ledger and bucket left by the run before."""
+    out = None
+    for instant, results in zip(instants, _series(spark, tables_dir, job_id, "series", list(instants))):
+        rows = results.select(parse_rfc3339(F.lit(instant)).alias("run_at"), "file_id", "path", "target_key", "status")
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def sync_all_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     jobs = all_job_options(t.sync_jobs, t.source_roots)
@@ -215,7 +257,8 @@ def job_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return j.select("file_id", F.size(ids).cast("int").alias("jobs"), ids.alias("job_ids"))
 
 
-def refresh_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _backlog(spark: SparkSession, tables_dir: str) -> tuple[list[str], DataFrame]:
+    """The jobs that keep existing objects, and the changed files they will never refresh."""
     t = Tables(spark, tables_dir)
     cat = catalog_snapshot(t.source_items)
     out = None
@@ -228,8 +271,18 @@ def refresh_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
         part = refresh_backlog_op(plan, opts.job_id)
         out = part if out is None else out.unionByName(part)
     if out is None:
-        return spark.createDataFrame([], "job_id string, file_id string, path string, target_key string")
-    return out
+        out = spark.createDataFrame([], "job_id string, file_id string, path string, target_key string, size bigint")
+    return [o.job_id for o in keeping], out
+
+
+def refresh_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _backlog(spark, tables_dir)[1].drop("size")
+
+
+def refresh_backlog_by_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each job that keeps existing objects leaves stale, to decide which jobs should overwrite."""
+    jobs, backlog = _backlog(spark, tables_dir)
+    return backlog_by_job(cut_lineage(backlog), spark.createDataFrame([(j,) for j in jobs], "job_id string"))
 
 
 def copy_batches(spark: SparkSession, tables_dir: str, job_id: str | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ TABLE_NAMES = (
     "sync_ledger",
     "target_objects",
     "run_log",
+    "state_files",
 )
 
 
