@@ -33,10 +33,15 @@ def growth_forecast(changes: DataFrame, roots: DataFrame, weeks_ahead: int = 4)
     weekly = copying.groupBy("root_id", week_index(F.col("listed_at")).alias("week")).agg(
         F.coalesce(F.sum("size"), F.lit(0)).cast("double").alias("bytes")
     )
-    fit = weekly.groupBy("root_id").agg(
+    # Every root is followed to the week of the latest listing; weeks that brought nothing count as 0.
+    latest = changes.agg(F.max(week_index(F.col("listed_at"))).alias("last_week"))
+    weeks = weekly.groupBy("root_id").agg(F.min("week").alias("first_week")).join(F.broadcast(latest))  # one row
+    every = weeks.select("root_id", "last_week", F.explode(F.sequence("first_week", "last_week")).alias("week"))
+    filled = every.join(weekly, ["root_id", "week"], "left").fillna(0.0, ["bytes"])
+    fit = filled.groupBy("root_id").agg(
         F.regr_slope("bytes", "week").alias("slope"),
         F.regr_intercept("bytes", "week").alias("intercept"),
-        F.max("week").alias("last_week"),
+        F.max("last_week").alias("last_week"),
         F.avg("bytes").alias("mean"),
     )
     fc = fit.select(

@@ -770,9 +770,9 @@ SELECT parent_id, base, count(DISTINCT name) AS variants, list_sort(list(DISTINC
 FROM b GROUP BY parent_id, base HAVING count(DISTINCT name) >= 2"""
 
 SIZE_OUTLIERS_SQL = "WITH " + LIVE + """,
-x AS (SELECT file_id, mime_type, size, ln(size + 1) AS x FROM live WHERE size IS NOT NULL AND mime_type IS NOT NULL),
+x AS (SELECT file_id, mime_type, size, CASE WHEN size < 0 THEN '-infinity'::DOUBLE ELSE ln(size + 1) END AS x FROM live WHERE size IS NOT NULL AND mime_type IS NOT NULL),
 m AS (SELECT mime_type, quantile_disc(x, 0.5) AS m FROM x GROUP BY mime_type),
-dev AS (SELECT x.*, abs(x.x - m.m) AS dev FROM x JOIN m USING (mime_type)),
+dev AS (SELECT x.*, CASE WHEN x.x = m.m THEN 0 ELSE abs(x.x - m.m) END AS dev FROM x JOIN m USING (mime_type)),
 d AS (SELECT mime_type, quantile_disc(dev, 0.5) AS d FROM dev GROUP BY mime_type)
 SELECT file_id, mime_type, size, dev / d AS score FROM dev JOIN d USING (mime_type)
 WHERE d > 0 AND dev / d > 6"""

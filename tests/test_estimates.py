@@ -90,3 +90,30 @@ def test_failure_risk_auc_on_later_runs(spark, data_root):
     assert pos and neg
     wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
     assert wins / (len(pos) * len(neg)) >= 0.85
+
+
+def test_forecast_weeks_follow_the_latest_listing_and_empty_weeks_count(spark):
+    import datetime as dt
+
+    from skiff.operators.forecast import growth_forecast
+
+    monday = dt.datetime(2026, 1, 5)
+    at = lambda week: monday + dt.timedelta(weeks=week)
+    rows = [("quiet", at(0), 300, "new"), ("busy", at(0), 10, "new"), ("busy", at(1), 20, "new"), ("busy", at(2), 30, "content"),
+            ("busy", at(2), 99, "same")]
+    changes = spark.createDataFrame(rows, "root_id string, listed_at timestamp, size bigint, change string")
+    roots = spark.createDataFrame([("quiet", "Q"), ("busy", "B")], "root_id string, name string")
+    got = growth_forecast(changes, roots, weeks_ahead=2).where("kind = 'forecast'").collect()
+    # quiet: 300, 0, 0 has the trend 250 - 150 * week, below 0 from the third week on
+    assert sorted((r.root_id, r.week_start, r.forecast_bytes) for r in got) == [
+        ("busy", at(3), 40), ("busy", at(4), 50), ("quiet", at(3), 0), ("quiet", at(4), 0)]
+
+
+def test_negative_sizes_are_the_smallest_and_never_give_nan(spark):
+    from skiff.operators.inventory import size_outliers
+
+    sizes = {"a": [-5, -1, 10, 12, 14, 16, 18], "b": [-1, -2, -3, 7], "c": [5, 5, 5, 900]}
+    rows = [(f"{m}{i}", m, size, False) for m, all_sizes in sizes.items() for i, size in enumerate(all_sizes)]
+    files = spark.createDataFrame(rows, "file_id string, mime_type string, size bigint, trashed boolean")
+    got = {r.file_id: r.score for r in size_outliers(files).collect()}
+    assert got == {"a0": float("inf"), "a1": float("inf")}
