@@ -2,7 +2,7 @@
 
 Labels are logged outcomes (failed or not) joined to the file's current
 catalog row.  Features use only the item's content type, size, name and
-parents.  The model is a Spark ML logistic regression, trained and applied
+parents; types and extensions are hashed to a fixed width, however many there are.  The model is a Spark ML logistic regression, trained and applied
 as distributed DataFrame stages.
 """
 
@@ -10,13 +10,16 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skiff.operators.inventory import extension
 
+#: Width of the hashed content types and extensions.
+KINDS = 1 << 12
+
 
 def features(items: DataFrame) -> DataFrame:
     """Numeric and categorical features of catalog rows."""
@@ -35,10 +38,9 @@ def features(items: DataFrame) -> DataFrame:
 def pipeline() -> Pipeline:
     return Pipeline(
         stages=[
-            StringIndexer(inputCols=["_mime", "_ext"], outputCols=["_mime_i", "_ext_i"], handleInvalid="keep"),
-            OneHotEncoder(inputCols=["_mime_i", "_ext_i"], outputCols=["_mime_v", "_ext_v"], handleInvalid="keep"),
+            FeatureHasher(inputCols=["_mime", "_ext"], outputCol="_kinds", numFeatures=KINDS),
             VectorAssembler(
-                inputCols=["_mime_v", "_ext_v", "_no_size", "_log_size", "_parents", "_name_len", "_non_ascii"],
+                inputCols=["_kinds", "_no_size", "_log_size", "_parents", "_name_len", "_non_ascii"],
                 outputCol="_features",
             ),
             LogisticRegression(featuresCol="_features", labelCol="label", maxIter=50, regParam=0.01),

@@ -25,7 +25,6 @@ from skiff.session import cut_lineage
 from skiff.sources.listing import is_folder
 
 
-
 def edges(catalog: DataFrame, respect_trash: bool = True) -> DataFrame:
     """One row per (parent_id, child) link of current items.
 
@@ -41,6 +40,7 @@ def edges(catalog: DataFrame, respect_trash: bool = True) -> DataFrame:
         "mime_type",
         "size",
         "modified_time",
+        (F.size(F.array_distinct(F.col("parents"))) > 1).alias("other_parents"),
     ).where(F.col("parent_id").isNotNull())
 
 
@@ -59,6 +59,7 @@ class WalkResult:
     ``route`` holds the ids on the way from the start (start first, the item
     last) and ``cuts`` the length of each ancestor folder's path, so
     ``substring(path, 1, cuts[i])`` is the path of ``route[i + 1]``.
+    ``other_parents`` tells whether the item is filed in more than one folder.
     """
 
     routes: DataFrame
@@ -99,22 +100,19 @@ def walk(
     of d dependent joins.  Each round is checkpointed to shared storage.
     Finally every item joins the complete routes of its parents once.
     """
-    spark = catalog.sparkSession
-    links = cut_lineage(edges(catalog, respect_trash))
-    start_ids = cut_lineage(starts.select(F.col("start_id")).distinct())
+    links = edges(catalog, respect_trash)
+    start_ids = starts.select("start_id").distinct()
     if recursive:
-        complete = _complete_routes(links, start_ids)
-    else:
-        complete = spark.createDataFrame([], _ENTRY_SCHEMA)
+        links, start_ids = cut_lineage(links), cut_lineage(start_ids)
     # A start is the top of its own empty route.
-    anchors = complete.unionByName(
-        start_ids.select(
-            F.col("start_id").alias("node"),
-            F.col("start_id").alias("top"),
-            F.array().cast("array<string>").alias("ids"),
-            F.array().cast("array<string>").alias("names"),
-        )
+    anchors = start_ids.select(
+        F.col("start_id").alias("node"),
+        F.col("start_id").alias("top"),
+        F.array().cast("array<string>").alias("ids"),
+        F.array().cast("array<string>").alias("names"),
     )
+    if recursive:
+        anchors = anchors.unionByName(_complete_routes(links, start_ids))
     rows = (
         links.join(anchors, links["parent_id"] == anchors["node"])
         .where(~F.array_contains(F.col("ids"), F.col("file_id")) & (F.col("file_id") != F.col("top")))
@@ -125,6 +123,7 @@ def walk(
             "mime_type",
             "size",
             "modified_time",
+            "other_parents",
             F.concat(F.col("ids"), F.array(F.col("file_id"))).alias("_ids"),
             F.concat(F.col("names"), F.array(F.col("name"))).alias("_names"),
         )
@@ -138,18 +137,14 @@ def walk(
         "mime_type",
         "size",
         "modified_time",
+        "other_parents",
         F.concat(F.array(F.col("start_id")), F.col("_ids")).alias("route"),
         F.transform(
             F.sequence(F.lit(1), F.size("_names") - 1),
             lambda i: F.length(F.array_join(F.slice(F.col("_names"), 1, i), "/")),
         ).alias("cuts"),
     )
-    if not recursive:
-        out = out.where(F.col("depth") == 1)
-    return WalkResult(out.dropDuplicates(["start_id", "file_id", "path", "route"]))
-
-
-_ENTRY_SCHEMA = "node string, top string, ids array<string>, names array<string>"
+    return WalkResult(out)
 
 
 def _extend(lower: DataFrame, upper: DataFrame) -> DataFrame:
@@ -209,44 +204,42 @@ def walk_tree(catalog: DataFrame, root_id: str, recursive: bool = True) -> DataF
     return walk(catalog, starts, recursive).rows().drop("start_id")
 
 
-def ancestors(result: WalkResult) -> DataFrame:
-    """(start_id, folder_id, folder_path, file_id, path, size, mime_type) for every
-    ancestor folder on every route of every walked item (the start excluded)."""
-    r = result.routes
-    exploded = r.select(
-        "start_id",
-        "file_id",
-        "path",
-        "size",
-        "mime_type",
-        F.posexplode(F.slice(F.col("route"), 2, F.greatest(F.size("route") - 2, F.lit(0)))).alias("i", "folder_id"),
-        "cuts",
-    )
-    return exploded.select(
-        "start_id",
-        "folder_id",
-        F.substring(F.col("path"), F.lit(1), F.element_at(F.col("cuts"), F.col("i") + 1)).alias("folder_path"),
-        "file_id",
-        "path",
-        "size",
-        "mime_type",
-    )
-
-
 def folder_rollup(result: WalkResult) -> DataFrame:
     """Files and bytes under every walked folder, counted along routes.
 
     A file reached through a folder by two different paths counts twice; a
     file whose only routes to one (folder, path) give the same file path counts
     once.  Empty folders get zeros.
+
+    Files are first added up per folder that holds them, and only these
+    subtotals go to the folders above.  Same-named folders can give one file two
+    routes with the same path.  The folder that holds it is then the same on
+    both, so its subtotal is kept once, unless the file has several parents:
+    such files go up one by one.
     """
+    files = result.routes.where(~is_folder() & (F.col("depth") > 1)).select(
+        "start_id",
+        F.slice("route", 2, F.size("route") - 2).alias("above"),
+        "cuts",
+        F.expr("substring(path, 1, element_at(cuts, -1))").alias("held_at"),
+        F.when(F.col("other_parents"), F.struct("file_id", "path")).alias("alone"),
+        F.coalesce("size", F.lit(0)).alias("size"),
+    )
+    # One row per route to a folder with files; ``held_at`` is that folder's path.
+    held = files.groupBy("start_id", "above", "cuts", "held_at", "alone").agg(F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes"))
+    spread = held.select(
+        "start_id",
+        F.when(F.col("alone").isNull(), F.struct(F.element_at("above", -1).alias("file_id"), F.col("held_at").alias("path"))).alias("holder"),
+        "alone",
+        "held_at",
+        "files",
+        "bytes",
+        F.explode(F.arrays_zip("above", "cuts")).alias("up"),
+    ).select("start_id", F.col("up.above").alias("folder_id"), F.expr("substring(held_at, 1, up.cuts)").alias("folder_path"), "holder", "alone", "files", "bytes")
     contrib = (
-        ancestors(result)
-        .where(~is_folder())
-        .select("start_id", "folder_id", "folder_path", "file_id", "path", "size")
-        .dropDuplicates(["start_id", "folder_id", "folder_path", "file_id", "path"])
+        spread.dropDuplicates(["start_id", "folder_id", "folder_path", "holder", "alone"])
         .groupBy("start_id", "folder_id", "folder_path")
-        .agg(F.count(F.lit(1)).alias("files"), F.sum(F.coalesce("size", F.lit(0))).alias("bytes"))
+        .agg(F.sum("files").alias("files"), F.sum("bytes").alias("bytes"))
     )
     folders = (
         result.rows()
@@ -274,56 +267,75 @@ def depth_profile(rows: DataFrame) -> DataFrame:
     )
 
 
-def reachable_ids(
-    catalog: DataFrame, starts: DataFrame, respect_trash: bool = True
-) -> DataFrame:
-    """Distinct ids reachable from ``starts`` by walk rules (one column ``file_id``).
+def _twice_as_far(lower: DataFrame, upper: DataFrame) -> DataFrame:
+    """Pairs (node, top) of ``lower``, led on from their top by the pairs of ``upper``."""
+    up = upper.select(F.col("node").alias("top"), F.col("top").alias("_next"))
+    return lower.join(up, "top").select("node", F.col("_next").alias("top")).distinct()
 
-    Uses the same log-depth route search as :func:`walk`; with
+
+def reachable_ids(catalog: DataFrame, starts: DataFrame, respect_trash: bool = True) -> DataFrame:
+    """Distinct ids below ``starts`` by walk rules (one column ``file_id``), the starts themselves left out.
+
+    Only ids are searched, not routes.  Each round joins the known folders with pairs of a
+    folder and its ancestors 2^k links up, which finds every folder less than 2^(k+1) links
+    below a start; when a round finds none, there are none further down.  With
     ``respect_trash=False`` trashed items are treated as live.
     """
-    return walk(catalog, starts, True, respect_trash).routes.select("file_id").distinct()
+    links = cut_lineage(edges(catalog, respect_trash).select("parent_id", "file_id", is_folder().alias("folder")))
+    reached = cut_lineage(starts.select(F.col("start_id").alias("node")).distinct())
+    start_ids = reached.select(F.col("node").alias("file_id"))
+    far = links.where("folder").select(F.col("file_id").alias("node"), F.col("parent_id").alias("top"))
+    far = cut_lineage(far.join(reached, "node", "left_anti"))
+    while True:
+        found = cut_lineage(far.join(reached.select(F.col("node").alias("top")), "top", "left_semi").select("node").distinct())
+        if found.isEmpty():
+            break
+        reached = reached.unionByName(found)
+        far = cut_lineage(_twice_as_far(far.join(found, "node", "left_anti"), far))
+    below = links.join(reached.select(F.col("node").alias("parent_id")), "parent_id", "left_semi").select("file_id").distinct()
+    return below.join(start_ids, "file_id", "left_anti")
+
+
+def _endless(links: DataFrame) -> DataFrame:
+    """The links (node, top) between folders from which one can go up, and also down, without end.
+
+    These are the folders on cycles and those between two cycles.  Round k knows which
+    folders have routes of 2^k links up or down.  A round that rules out no folder ends the search:
+    had some folder a longest route of 2^k links or more, one on that route would have been ruled out.
+    """
+    far, before = links, None
+    while True:
+        ends = far.agg(F.count_distinct("node"), F.count_distinct("top")).first()
+        if ends == before or not ends[0]:
+            break
+        before = ends
+        far = cut_lineage(_twice_as_far(far, far))
+    both = cut_lineage(far.select("node").intersect(far.select(F.col("top").alias("node"))))
+    return links.join(both, "node", "left_semi").join(both.select(F.col("node").alias("top")), "top", "left_semi").select("node", "top")
 
 
 def folder_cycles(catalog: DataFrame) -> DataFrame:
     """Folders that are their own ancestor, with the smallest id of their cycle set.
 
-    The ancestor relation among folders (trashed included) is built by
-    squaring: each round joins the known (folder, ancestor) pairs with
-    themselves, so paths of up to 2^k links are covered after k rounds and a
-    depth-d hierarchy closes in about log2(d) rounds.  A folder is on a cycle
-    when it is its own ancestor; the folders it reaches and that reach it form
+    Trashed folders count.  All folders that cannot be on a cycle are ruled out first (see
+    :func:`_endless`).  Among the few left, the ancestor relation is built by squaring.  A folder
+    is on a cycle when it is its own ancestor; the folders it reaches and that reach it form
     its strongly connected set, whose smallest id is ``cycle_min``.
     """
-    folders = catalog.where(is_folder()).select("file_id", "name")
-    ids = folders.select(F.col("file_id").alias("dst"))
-    links = (
-        catalog.where(is_folder())
-        .select(F.col("file_id").alias("src"), F.explode(F.array_distinct("parents")).alias("dst"))
-        .join(ids, "dst", "left_semi")
-        .select("src", "dst")
-        .distinct()
-    )
-    closure = cut_lineage(links)
+    folders = catalog.where(is_folder()).select("file_id", "name", "parents")
+    ids = folders.select(F.col("file_id").alias("top"))
+    links = folders.select(F.col("file_id").alias("node"), F.explode(F.array_distinct("parents")).alias("top"))
+    closure = cut_lineage(_endless(cut_lineage(links.join(ids, "top", "left_semi").select("node", "top"))))
     size = closure.count()
-    while True:
-        a = closure.select(F.col("src"), F.col("dst").alias("mid"))
-        b = closure.select(F.col("src").alias("mid"), F.col("dst"))
-        grown = cut_lineage(closure.unionByName(a.join(b, "mid").select("src", "dst")).distinct())
-        new_size = grown.count()
-        closure = grown
-        if new_size == size:
+    while size:
+        closure = cut_lineage(closure.unionByName(_twice_as_far(closure, closure)).distinct())
+        grown = closure.count()
+        if grown == size:
             break
-        size = new_size
-    on_cycle = closure.where(F.col("src") == F.col("dst")).select(F.col("src").alias("file_id"))
-    back = closure.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    mutual = closure.join(back, ["src", "dst"], "left_semi")
-    cycle_min = mutual.groupBy(F.col("src").alias("file_id")).agg(F.min("dst").alias("cycle_min"))
-    return (
-        folders.join(on_cycle, "file_id", "left_semi")
-        .join(cycle_min, "file_id")
-        .select("file_id", "name", "cycle_min")
-    )
+        size = grown
+    back = closure.select(F.col("top").alias("node"), F.col("node").alias("top"))
+    cycles = closure.join(back, ["node", "top"], "left_semi").groupBy(F.col("node").alias("file_id")).agg(F.min("top").alias("cycle_min"))
+    return folders.join(cycles, "file_id").select("file_id", "name", "cycle_min")
 
 
 def starts_frame(spark, ids: Sequence[str]) -> DataFrame:

@@ -91,3 +91,24 @@ def test_reachable_ignores_trash_when_asked(spark):
     normal = {r.file_id for r in tree.reachable_ids(cat, starts, True).collect()}
     everything = {r.file_id for r in tree.reachable_ids(cat, starts, False).collect()}
     assert everything - normal == {"t", "f3"}
+
+
+def test_long_chains_and_cycles_below_them(spark):
+    chain = [item(f"d{k:02}", f"D{k}", [f"d{k - 1:02}" if k else "R"], folder=True) for k in range(21)]
+    # A cycle of three below the chain, a folder between it and a second cycle, and a file below them.
+    ring = [item("r1", "r", ["r3", "d20"], folder=True), item("r2", "r", ["r1"], folder=True), item("r3", "r", ["r2"], folder=True)]
+    rest = [item("m", "m", ["r2"], folder=True), item("q2", "q", ["q1", "m"], folder=True), item("q1", "q", ["q2"], folder=True), item("end", "e", ["q1"])]
+    cat = spark.createDataFrame(chain + ring + rest, SCHEMA)
+    assert {(r.file_id, r.cycle_min) for r in tree.folder_cycles(cat).collect()} == {(r, "r1") for r in ("r1", "r2", "r3")} | {("q1", "q1"), ("q2", "q1")}
+    assert tree.folder_cycles(spark.createDataFrame(chain, SCHEMA)).count() == 0
+    below = [r.file_id for r in tree.reachable_ids(cat, tree.starts_frame(spark, ["R", "d03"])).collect()]
+    assert sorted(below) == sorted(i[0] for i in chain + ring + rest if i[0] != "d03")
+
+
+def test_rollup_counts_equal_paths_once(spark):
+    # Two same-named folders hold one file; two more hold one folder, which holds another file.
+    items = [item("top", "T", ["R"], folder=True)] + [item(i, "same", ["top"], folder=True) for i in ("s1", "s2")]
+    items += [item("both", "f", ["s1", "s2"], size=5), item("in", "in", ["s1", "s2"], folder=True), item("deep", "g", ["in"], size=7), item("one", "h", ["s1"], size=None)]
+    res = tree.walk(spark.createDataFrame(items, SCHEMA), tree.starts_frame(spark, ["R"]))
+    got = {(r.folder_id, r.path): (r.files, r.bytes) for r in tree.folder_rollup(res).collect()}
+    assert got == {("top", "T"): (3, 12), ("s1", "T/same"): (3, 12), ("s2", "T/same"): (2, 12), ("in", "T/same/in"): (1, 7)}
