@@ -25,6 +25,10 @@ from skiff.session import cut_lineage
 from skiff.sources.listing import is_folder
 
 
+#: The catalog columns, besides ``file_id``, that a walk reads.
+WALK_COLUMNS = ["name", "mime_type", "modified_time", "size", "parents", "trashed"]
+
+
 def edges(catalog: DataFrame, respect_trash: bool = True) -> DataFrame:
     """One row per (parent_id, child) link of current items.
 

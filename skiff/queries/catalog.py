@@ -75,18 +75,18 @@ def _default_root(t: Tables) -> str:
 
 def list_children(spark: SparkSession, tables_dir: str, folder_id: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return tree.list_children(listing.catalog_snapshot(t.source_items), folder_id or _default_root(t))
+    return tree.list_children(listing.catalog_snapshot(t.source_items, tree.WALK_COLUMNS), folder_id or _default_root(t))
 
 
 def walk_tree(spark: SparkSession, tables_dir: str, root_id: str | None = None, recursive: bool = True) -> DataFrame:
     t = Tables(spark, tables_dir)
-    rows = tree.walk_tree(listing.catalog_snapshot(t.source_items), root_id or _default_root(t), recursive)
+    rows = tree.walk_tree(listing.catalog_snapshot(t.source_items, tree.WALK_COLUMNS), root_id or _default_root(t), recursive)
     return rows.select("file_id", "path", F.col("depth").cast("int").alias("depth"), "name", "mime_type", "size")
 
 
 def _all_roots_walk(t: Tables, respect_trash: bool = True) -> tree.WalkResult:
     spark = t.spark
-    cat = listing.catalog_snapshot(t.source_items)
+    cat = listing.catalog_snapshot(t.source_items, tree.WALK_COLUMNS)
     return tree.walk(cat, t.source_roots.select(F.col("root_id").alias("start_id")), True, respect_trash)
 
 
@@ -106,7 +106,7 @@ def depth_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hidden_by_trash(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    cat = listing.catalog_snapshot(t.source_items)
+    cat = listing.catalog_snapshot(t.source_items, tree.WALK_COLUMNS)
     starts = t.source_roots.select(F.col("root_id").alias("start_id"))
     everything = tree.reachable_ids(cat, starts, respect_trash=False)
     normal = tree.reachable_ids(cat, starts, respect_trash=True)
@@ -119,7 +119,7 @@ def hidden_by_trash(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def folder_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tree.folder_cycles(listing.catalog_snapshot(Tables(spark, tables_dir).source_items))
+    return tree.folder_cycles(listing.catalog_snapshot(Tables(spark, tables_dir).source_items, ["name", "mime_type", "parents"]))
 
 
 def root_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,7 +139,7 @@ def extension_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return inventory.top_fanout(listing.catalog_snapshot(t.source_items), t.source_roots)
+    return inventory.top_fanout(listing.catalog_snapshot(t.source_items, ["name", "mime_type", "parents", "trashed"]), t.source_roots)
 
 
 def largest_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,18 +155,18 @@ def duplicate_content(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sibling_name_clashes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return inventory.sibling_name_clashes(listing.catalog_snapshot(Tables(spark, tables_dir).source_items)).select(
+    return inventory.sibling_name_clashes(listing.catalog_snapshot(Tables(spark, tables_dir).source_items, ["name", "mime_type", "parents", "trashed"])).select(
         "parent_id", "name", "items", "file_ids"
     )
 
 
 def multi_parent_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return inventory.multi_parent_items(listing.catalog_snapshot(Tables(spark, tables_dir).source_items))
+    return inventory.multi_parent_items(listing.catalog_snapshot(Tables(spark, tables_dir).source_items, ["name", "mime_type", "parents", "trashed"]))
 
 
 def orphan_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return inventory.orphan_items(listing.catalog_snapshot(t.source_items), t.source_roots)
+    return inventory.orphan_items(listing.catalog_snapshot(t.source_items, ["name", "mime_type", "parents", "trashed"]), t.source_roots)
 
 
 def stale_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,11 +176,11 @@ def stale_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return inventory.name_variants(listing.catalog_snapshot(Tables(spark, tables_dir).source_items))
+    return inventory.name_variants(listing.catalog_snapshot(Tables(spark, tables_dir).source_items, ["name", "mime_type", "parents", "trashed"]))
 
 
 def size_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return inventory.size_outliers(listing.catalog_snapshot(Tables(spark, tables_dir).source_items))
+    return inventory.size_outliers(listing.catalog_snapshot(Tables(spark, tables_dir).source_items, ["mime_type", "size", "trashed"]))
 
 
 def modified_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

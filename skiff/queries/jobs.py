@@ -203,10 +203,12 @@ def sync_series(
     return out
 
 
-def sync_all_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sync_all_jobs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One summary row per valid job. Jobs that are not run are listed with their reasons under ``out_dir``/invalid_jobs."""
     t = Tables(spark, tables_dir)
     jobs = all_job_options(t.sync_jobs, t.source_roots)
-    out = work_dir(spark, "sync-all")
+    out = out_dir or work_dir(spark, "sync-all")
+    validate_jobs(t.sync_jobs, t.source_roots).where("NOT valid").select("job_id", "reasons").write.parquet(f"{out}/invalid_jobs")
     return sync_ops.sync_all_jobs(
         spark,
         catalog_snapshot(t.source_items),

@@ -1,8 +1,9 @@
 """Streaming jobs run to completion over the current tables, each taking ``(spark, tables_dir)``.
 
-Each call reads the table as a stream with ``trigger(availableNow=True)``,
-checkpointing under a fresh folder in the shared checkpoint folder, then
-returns the stream's output read back as a batch frame.
+Each call reads the table as a stream with ``trigger(availableNow=True)``, then
+returns the stream's output read back as a batch frame.  Output and checkpoint are
+kept in ``out_dir``; a later call with the same folder goes on where the last one
+stopped.  Without one, a fresh folder in the shared checkpoint folder is used.
 """
 
 from __future__ import annotations
@@ -18,17 +19,17 @@ from skiff.streaming import listing as ls
 from skiff.streaming import sync as ss
 
 
-def listing_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def listing_dedup_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    out = work_dir(spark, "listing-dedup")
+    out = out_dir or work_dir(spark, "listing-dedup")
     stream = ls.read_stream(spark, t.path("source_items"), t.source_items.schema)
     ls._run(ls.start_dedup(stream, f"{out}/clean", f"{out}/checkpoint"))
     return spark.read.schema(t.source_items.schema).parquet(f"{out}/clean")
 
 
-def listing_activity_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def listing_activity_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    out = work_dir(spark, "listing-activity")
+    out = out_dir or work_dir(spark, "listing-activity")
     stream = ls.read_stream(spark, t.path("source_items"), t.source_items.schema)
     rows, items = ls.activity_frames(stream)
     ls._run(ls.start_complete(rows, f"{out}/rows", f"{out}/cp-rows"))
@@ -44,9 +45,9 @@ def listing_activity_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def run_log_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_log_monitor(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    out = work_dir(spark, "run-log-monitor")
+    out = out_dir or work_dir(spark, "run-log-monitor")
     stream = ls.read_stream(spark, t.path("run_log"), t.run_log.schema)
     ls._run(ls.start_complete(ls.monitor_frame(stream), f"{out}/counts", f"{out}/checkpoint"))
     return ls.latest_epoch(
@@ -54,10 +55,10 @@ def run_log_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def sync_stream(spark: SparkSession, tables_dir: str, job_id: str | None = None) -> DataFrame:
+def sync_stream(spark: SparkSession, tables_dir: str, job_id: str | None = None, out_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
     opts = job_options(t.sync_jobs, t.source_roots, job_id)
-    out = work_dir(spark, "sync-stream")
+    out = out_dir or work_dir(spark, "sync-stream")
     stream = ls.read_stream(spark, t.path("source_items"), t.source_items.schema)
     store = FileObjectStore(f"{out}/bucket")
     ls._run(ss.start_sync_stream(stream, opts, t.item_payloads, store, f"{out}/state", f"{out}/checkpoint"))

@@ -1,4 +1,4 @@
-"""JSON state files that single machines saved, read into ledger entries.
+"""JSON state files of single machines, read into ledger entries and written from them.
 
 A state file is one JSON object whose member ``files`` maps file ids to what was copied. The files are
 parsed on executors and their entries leave in batches, so only one file's text is held at a time.
@@ -7,12 +7,16 @@ parsed on executors and their entries leave in batches, so only one file's text
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skiff.sources.paths import open_filesystem, qualified
+
 ENTRIES_PER_BATCH = 10_000
 PARSED_SCHEMA = (
     "state_path string, job_id string, saved_at timestamp, reason string, "
@@ -81,3 +85,26 @@ def newest_entries(parsed: DataFrame) -> DataFrame:
         .agg(F.max_by(entry, F.struct("saved_at", "state_path")).alias("e"))
         .select("file_id", "job_id", "e.*")
     )
+
+
+def write_state_files(documents: DataFrame, folder: str) -> DataFrame:
+    """Write each row's ``state_json`` as a file of ``folder`` named after its ``job_id``; gives ``job_id, state_path``.
+
+    Signs that file names cannot hold are percent-encoded. Tasks write under a temporary name and then rename,
+    so a reader finds the old file or the new one, never a part.
+    """
+    root = qualified(documents.sparkSession, folder)
+
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        fs, base = open_filesystem(root)
+        fs.create_dir(base, recursive=True)
+        for batch in batches:
+            names = [f"{quote(job, safe=' ')}.json" for job in batch["job_id"]]
+            for name, text in zip(names, batch["state_json"]):
+                part = f"{base}/{name}.{uuid.uuid4().hex}.tmp"
+                with fs.open_output_stream(part) as out:
+                    out.write(text.encode("ascii"))
+                fs.move(part, f"{base}/{name}")
+            yield pd.DataFrame({"job_id": batch["job_id"], "state_path": [f"{root}/{n}" for n in names]})
+
+    return documents.select("job_id", "state_json").mapInPandas(write, "job_id string, state_path string")

@@ -90,3 +90,13 @@ def test_imported_ledger_holds_each_file_of_a_job_once(spark, data_root):
     for query in (audit.state_import, audit.ledger_rebuild):
         ledger = query(spark, os.path.join(data_root, "odd"))
         assert ledger.count() == ledger.select("job_id", "file_id").distinct().count() > 0
+
+
+def test_exported_state_files_hold_the_documents_and_are_replaced(spark, data_root, scratch):
+    base = os.path.join(data_root, "sf0.01")
+    for _ in range(2):
+        docs = {r.job_id: r.state_json for r in audit.ledger_state_export(spark, base, scratch).collect()}
+        folder = os.path.join(scratch, "files")
+        files = {n: open(os.path.join(folder, n), encoding="ascii").read() for n in os.listdir(folder) if n.endswith(".json")}
+        assert docs and files == {f"{job}.json": text for job, text in docs.items()}
+        assert not [n for n in os.listdir(folder) if n.endswith(".tmp")]

@@ -2,10 +2,13 @@
 
 import fnmatch
 import os
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from skiff.plans.config import job_options
+from skiff.queries import streams
 from skiff.sources.objectstore import FileObjectStore
 from skiff.sources.tables import Tables
 from skiff.streaming import listing as ls
@@ -95,3 +98,11 @@ def test_sync_stream_restart_gives_the_batch_ledger(spark, data_root, scratch):
     assert got == expected_stream_ledger(base, opts)
     some = next(iter(got))
     assert store.get(some[3]) is not None
+
+
+@pytest.mark.parametrize("name", ["listing_dedup_stream", "listing_activity_stream", "run_log_monitor", "sync_stream"])
+def test_a_second_call_goes_on_from_the_first(spark, data_root, scratch, name):
+    base = os.path.join(data_root, "sf0.001")
+    rows = [Counter(map(str, getattr(streams, name)(spark, base, out_dir=scratch).collect())) for _ in range(2)]
+    assert rows[0] == rows[1]
+    assert rows[0] or name == "sync_stream"

@@ -8,12 +8,14 @@ from skiff.queries import jobs
 from skiff.sources.tables import Tables
 
 
-def test_all_jobs_summary_matches_single_runs(spark, data_root):
+def test_all_jobs_summary_matches_single_runs(spark, data_root, scratch):
     base = os.path.join(data_root, "sf0.01")
     t = Tables(spark, base)
     ids = valid_job_ids(t.sync_jobs, t.source_roots)
-    summary = {r.job_id: r.asDict() for r in jobs.sync_all_jobs(spark, base).collect()}
+    summary = {r.job_id: r.asDict() for r in jobs.sync_all_jobs(spark, base, f"{scratch}/all").collect()}
     assert sorted(summary) == ids
+    left_out = spark.read.parquet(f"{scratch}/all/invalid_jobs").collect()
+    assert left_out and all(r.reasons and r.job_id not in ids for r in left_out)
     for job_id in ids:
         counts = Counter(r.status for r in jobs.sync_run(spark, base, job_id).collect())
         row = summary[job_id]
