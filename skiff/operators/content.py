@@ -107,7 +107,7 @@ def winners_per_key(rows: DataFrame) -> DataFrame:
 WRITE_SCHEMA = "file_id string, path string, target_key string, etag string, write_error string"
 
 
-def _writer(store, meta_prefix: str):
+def _writer(store, meta_prefix: str, encryption: dict[str, str]):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             etags, errors = [], []
@@ -120,7 +120,7 @@ def _writer(store, meta_prefix: str):
                 if size is not None and not pd.isna(size):
                     meta[f"{meta_prefix}size"] = str(int(size))
                 try:
-                    etags.append(store.put(key, bytes(content), meta))
+                    etags.append(store.put(key, bytes(content), meta, **encryption))
                     errors.append(None)
                 except Exception as e:  # a failed copy fails its row only
                     etags.append(None)
@@ -138,15 +138,15 @@ def _writer(store, meta_prefix: str):
     return write
 
 
-def write_objects(to_write: DataFrame, store, meta_prefix: str) -> DataFrame:
+def write_objects(to_write: DataFrame, store, meta_prefix: str, encryption: dict[str, str] | None = None) -> DataFrame:
     """Copy each row's ``content`` to its ``target_key``; one outcome row per input row.
 
     Every key appears at most once in the input, so rows need no co-location:
     they are written where the payload join left them.  Each task opens the
-    store once and streams its rows.
+    store once and streams its rows.  The store gets encryption options only if there are any.
     """
     cols = to_write.select("file_id", "path", "target_key", "content", "modified_time", "size")
-    return cols.mapInPandas(_writer(store, meta_prefix), WRITE_SCHEMA)
+    return cols.mapInPandas(_writer(store, meta_prefix, encryption or {}), WRITE_SCHEMA)
 
 
 READBACK_SCHEMA = "key string, bytes bigint, content_md5 string, meta_file_id string"

@@ -83,6 +83,13 @@ class JobOptions:
     limit: int | None = None
     metadata_prefix: str = "drive_"
     concurrency: int = 4
+    server_side_encryption: str | None = None
+    kms_key_id: str | None = None
+
+    def encryption(self) -> dict[str, str]:
+        """The encryption options that are set, as the store's ``put`` takes them."""
+        given = {"server_side_encryption": self.server_side_encryption, "kms_key_id": self.kms_key_id}
+        return {k: v for k, v in given.items() if v}
 
 
 class InvalidJob(ValueError):

@@ -105,6 +105,7 @@ class RunOutput:
     plan: str
     ledger: str | None
     written: str | None
+    uploads: str | None = None
 
     def read_results(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.results)
@@ -139,7 +140,7 @@ def copy_and_report(
     parts = max(opts.concurrency or 1, math.ceil(total / TARGET_BYTES_PER_TASK))
     written_path = f"{out_dir}/written"
     to_write = content.with_bytes(winners, payloads, parts)
-    content.write_objects(to_write, store, opts.metadata_prefix).write.parquet(written_path)
+    content.write_objects(to_write, store, opts.metadata_prefix, opts.encryption()).write.parquet(written_path)
     written = spark.read.parquet(written_path)
     own_etag = F.concat(F.lit('"'), F.col("content_md5"), F.lit('"'))
     # Files that share a key share the outcome of its one write.
@@ -185,10 +186,63 @@ def sync_run(
     ``ledger`` is the ledger of all jobs as it was before the run; the new
     snapshot published under ``ledger_root`` keeps other jobs' entries.
     """
-    if opts.keep_existing and hasattr(store, "listing"):  # what earlier runs wrote counts, though the inventory may be older
-        target = target.select("object_key").unionByName(store.listing(spark).select("object_key")).distinct()
+    plan = sync_plan(catalog, ledger, _present(spark, target, store, opts), opts, walked=walked)
+    return run_plan(spark, plan, ledger, payloads, opts, store, out_dir, ledger_root, stop_on_error)
+
+
+#: Documents of these types have no bytes of their own.
+NATIVE_TYPES = "application/vnd.google-apps."
+
+
+def native_run(
+    spark: SparkSession,
+    catalog: DataFrame,
+    ledger: DataFrame,
+    target: DataFrame,
+    exports: DataFrame,
+    opts: JobOptions,
+    store,
+    out_dir: str,
+    ledger_root: str | None = None,
+) -> RunOutput:
+    """A run over the job's native documents alone, which are copied as exported.
+
+    ``exports`` holds ``file_id, extension, content``; a document's key ends in its export's extension.
+    """
+    kinds = exports.groupBy("file_id").agg(F.min("extension").alias("extension"))
+    files = job_files(catalog, opts).where(F.col("mime_type").startswith(NATIVE_TYPES)).join(kinds, "file_id", "left")
+    plan = plan_actions(
+        files.withColumn("target_key", F.concat("target_key", F.coalesce(F.concat(F.lit("."), "extension"), F.lit("")))),
+        job_ledger(ledger, opts.job_id),
+        _present(spark, target, store, opts),
+        skip_if_unchanged=opts.skip_if_unchanged,
+        keep_existing=opts.keep_existing,
+        dry_run=opts.dry_run,
+    )
+    return run_plan(spark, plan, ledger, exports, opts, store, out_dir, ledger_root)
+
+
+def _present(spark: SparkSession, target: DataFrame, store, opts: JobOptions) -> DataFrame:
+    """The inventory, and for jobs that keep existing objects also what earlier runs wrote since."""
+    if opts.keep_existing and hasattr(store, "listing"):
+        return target.select("object_key").unionByName(store.listing(spark).select("object_key")).distinct()
+    return target
+
+
+def run_plan(
+    spark: SparkSession,
+    plan: DataFrame,
+    ledger: DataFrame,
+    payloads: DataFrame,
+    opts: JobOptions,
+    store,
+    out_dir: str,
+    ledger_root: str | None = None,
+    stop_on_error: bool = False,
+) -> RunOutput:
+    """Carry out a plan: copy its uploads, then publish results, summary and ledger."""
     plan_path = f"{out_dir}/plan"
-    sync_plan(catalog, ledger, target, opts, walked=walked).write.parquet(plan_path)
+    plan.write.parquet(plan_path)
     plan = spark.read.parquet(plan_path)
     results_path = f"{out_dir}/results"
     summary_path = f"{out_dir}/summary"
@@ -212,7 +266,7 @@ def sync_run(
         failed = results.where(F.col("status") == "failed").limit(1).count()
         if failed:
             raise RunFailed(f"job {opts.job_id}: copies failed; successes were committed")
-    return RunOutput(results_path, summary_path, plan_path, ledger_path, f"{out_dir}/written")
+    return RunOutput(results_path, summary_path, plan_path, ledger_path, f"{out_dir}/written", f"{out_dir}/uploads")
 
 
 def continued_runs(

@@ -147,6 +147,24 @@ def sync_run(spark: SparkSession, tables_dir: str, job_id: str | None = None) ->
     return run.read_results(spark).select(*sync_ops.RESULT_COLUMNS)
 
 
+def sync_native_documents(spark: SparkSession, tables_dir: str, job_id: str | None = None) -> DataFrame:
+    """Copy the job's native documents in their exported format; length and MD5 of what was uploaded."""
+    t, opts, cat = _ctx(spark, tables_dir, job_id)
+    out = work_dir(spark, "native-documents")
+    run = sync_ops.native_run(
+        spark, cat, t.sync_ledger, t.target_objects, t.item_exports, opts, FileObjectStore(f"{out}/bucket"), out, f"{out}/ledger"
+    )
+    results = run.read_results(spark).select("file_id", "path", "target_key", "status")
+    if run.uploads is None:
+        return results.select("*", F.lit(None).cast("bigint").alias("bytes"), F.lit(None).cast("string").alias("content_md5"))
+    sent = spark.read.parquet(run.uploads).select("file_id", "path", "content_bytes", "content_md5")
+    done = F.col("status") == "uploaded"
+    return results.join(sent, ["file_id", "path"], "left").select(
+        "file_id", "path", "target_key", "status",
+        F.when(done, F.col("content_bytes")).alias("bytes"), F.when(done, F.col("content_md5")).alias("content_md5"),
+    )
+
+
 def write_objects(spark: SparkSession, tables_dir: str, job_id: str | None = None) -> DataFrame:
     _, opts, store, run = _run(spark, tables_dir, job_id, "write-objects")
     if run.written is None:

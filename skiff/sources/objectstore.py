@@ -28,7 +28,7 @@ from skiff.sources.paths import as_uri, open_filesystem
 
 
 class ObjectStore(Protocol):
-    def put(self, key: str, data: bytes, metadata: dict[str, str]) -> str: ...
+    def put(self, key: str, data: bytes, metadata: dict[str, str], **encryption: str) -> str: ...
 
     def get(self, key: str) -> bytes | None: ...
 
@@ -81,7 +81,9 @@ class FileObjectStore:
             out.write(data)
         fs.move(tmp, path)
 
-    def put(self, key: str, data: bytes, metadata: dict[str, str]) -> str:
+    def put(self, key: str, data: bytes, metadata: dict[str, str], **encryption: str) -> str:
+        if encryption:
+            raise ValueError("server-side encryption is not supported by a file-system bucket")
         _, base = self._open()
         name = self._name(key)
         etag = quoted_md5(data)

@@ -17,6 +17,7 @@ TABLE_NAMES = (
     "target_objects",
     "run_log",
     "state_files",
+    "item_exports",
 )
 
 

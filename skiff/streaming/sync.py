@@ -89,7 +89,7 @@ def batch_step(opts: JobOptions, payloads: DataFrame, store, state_root: str):
         written_path = f"{state_root}/written/epoch-{epoch_id:020d}"
         # One write per key: files of a batch that flatten to the same key share its outcome.
         winners = content.winners_per_key(to_copy.withColumn("depth", F.lit(1)))
-        content.write_objects(winners, store, opts.metadata_prefix).write.mode(
+        content.write_objects(winners, store, opts.metadata_prefix, opts.encryption()).write.mode(
             "overwrite"
         ).parquet(written_path)
         written = spark.read.parquet(written_path).where("write_error IS NULL").select("target_key", F.lit(True).alias("_ok"))
