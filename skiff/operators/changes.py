@@ -176,17 +176,3 @@ def object_metadata(rows: DataFrame, meta_prefix: str) -> DataFrame:
     return rows.select(
         "file_id", "path", F.explode(F.filter(entries, lambda e: e["v"].isNotNull())).alias("e")
     ).select("file_id", "path", F.col("e.k").alias("meta_key"), F.col("e.v").alias("meta_value"))
-
-
-def metadata_map(meta_prefix: str):
-    """The same entries as a map column, as attached to an object."""
-    m = F.lit(meta_prefix)
-    full = F.create_map(
-        F.concat(m, F.lit("file_id")),
-        F.col("file_id"),
-        F.concat(m, F.lit("modified_time")),
-        F.nullif(F.col("modified_time"), F.lit("")),
-        F.concat(m, F.lit("size")),
-        F.col("size").cast("string"),
-    )
-    return F.map_filter(full, lambda k, v: v.isNotNull())

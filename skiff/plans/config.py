@@ -154,11 +154,6 @@ def valid_job_ids(jobs: DataFrame, roots: DataFrame) -> list[str]:
     return sorted(load_job_options(jobs, roots)[0])
 
 
-def default_job(jobs: DataFrame, roots: DataFrame) -> str:
-    """The first valid job id by code point, used when a report names no job."""
-    return job_options(jobs, roots).job_id
-
-
 def all_job_options(jobs: DataFrame, roots: DataFrame) -> list[JobOptions]:
     valid, _ = load_job_options(jobs, roots)
     return [valid[j] for j in sorted(valid)]
