@@ -8,7 +8,8 @@ the length of the split.
 
 Texts are lower-cased and cut into runs of letters, single digits and runs of other signs;
 white space is dropped. The vocabulary is a tokenizer file whose pieces mark the end of a
-word. A word that the vocabulary cannot spell counts as one (unknown) piece.
+word. Where the split of a word ends in a piece without that mark, the mark alone is left over
+and adds nothing. A word with bytes that no piece covers counts as one (unknown) piece.
 
 Defined results: null, empty and blank texts have no words and no tokens.
 """
@@ -69,6 +70,8 @@ class PieceCounter:
         node = total = 0
         for symbol in (*word.encode("utf-8", "replace"), END):
             while symbol not in self.next[node]:
+                if symbol == END and not node:
+                    return total  # the last piece ends the word without saying so
                 total += self.popped[node]
                 node = self.fail[node]
                 if node < 0:

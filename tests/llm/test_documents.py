@@ -180,7 +180,7 @@ def test_piece_counts_equal_greedy_splitting(spark):
         while rest:
             k = next((k for k in range(len(rest), 0, -1) if rest[:k] in pieces), 0)
             if not k:
-                return 1
+                return n if rest == (END,) else 1
             rest, n = rest[k:], n + 1
         return n
 
@@ -188,6 +188,8 @@ def test_piece_counts_equal_greedy_splitting(spark):
         word = "".join(rng.choices("abc", k=rng.randint(1, 12)))
         assert counter.count(word) == greedy(word)
     assert counter.count("axb") == 1
+    spelled = [(b,) for b in "ciónue".encode()] + [(b, END) for b in "ciónue".encode()]
+    assert PieceCounter([*spelled, tuple("ción".encode()), tuple(b"ue")]).count("ciónue") == 2  # neither piece has the end mark
     table = spark.createDataFrame([(1, "Ab ab1"), (2, None), (3, " ")], "doc_id long, text string")
     got = {r.doc_id: (r.n_words, r.n_tokens) for r in count_tokens(table, sorted(pieces)).collect()}
     assert got == {1: (3, 2 * greedy("ab") + 1), 2: (0, 0), 3: (0, 0)}
