@@ -1,8 +1,8 @@
 """Prepare a training corpus: identify languages, drop near duplicates and benchmark passages, mix sources, shard.
 
 Each stage takes the documents that the one before kept and returns what it keeps, with the columns
-of ``documents``; the last adds each document's shard and place. Every stage is written as Parquet in
-the cluster's shared folder and read again, so a lost executor costs no earlier stage.
+of ``documents``; the last adds each document's shard and its place there, in training order. Every stage
+is written as Parquet in the cluster's shared folder and read again, so a lost executor costs no earlier stage.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from skiff.llm.decontaminate import find_overlaps
 from skiff.llm.jaccard_join import near_duplicates
 from skiff.llm.language import UNKNOWN, identify_languages, learn_profiles
 from skiff.llm.mixing import mixed_documents
-from skiff.llm.sharding import shard_documents
+from skiff.llm.sharding import shard_documents, stored_order
 from skiff.sources.tables import read_table
 
 
@@ -44,8 +44,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def sharded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All rows, with their shard and their place in it."""
-    return shard_documents(docs)
+    """All rows of a stored table, with their shard and their place in it; places follow the order of the table."""
+    return shard_documents(docs, order=stored_order())
 
 
 STAGES = [

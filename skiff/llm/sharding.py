@@ -4,6 +4,8 @@ Documents are ordered by a hash of their text, then of their id, and the order i
 cut into shards at equal steps of total size. Sampled splitters divide the work
 (see ``ranges``). Equal texts stay in one shard, unless their copies together
 exceed a whole range (a small part of a shard): only then are they divided.
+Places within a shard follow the same order, or one that the caller gives, such
+as the order of training.
 
 Defined results: a null text has size 1, as an empty one has, and no checksum.
 An empty table gives no rows. Rows repeated in full are all kept. A column that
@@ -12,7 +14,7 @@ is already called ``size``, ``text_crc32``, ``shard`` or ``slot`` is replaced.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skiff.llm.common import documents, fresh_name, stored
@@ -27,10 +29,24 @@ def _order(text: str, doc_id: str) -> dict:
     return {"a": F.xxhash64(text), "b": F.xxhash64(doc_id, F.lit(1))}
 
 
-def shard_documents(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id", text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """``docs`` (or its columns ``keep``) with ``size``, ``text_crc32``, ``shard`` and ``slot``, gapless within the shard."""
+def stored_order() -> tuple[Column, Column]:
+    """The order in which the rows of a Parquet table were written: the number of their file, and the row in it."""
+    name = F.col("_metadata.file_name")
+    part, more = (F.coalesce(F.regexp_extract(name, found, 1).try_cast("long"), F.lit(0)) for found in (r"^part-(\d+)", r"-c(\d+)\."))
+    return part * 2**16 + more, F.col("_metadata.row_index")
+
+
+def shard_documents(
+    docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id", text_col: str = "text", keep: list[str] | None = None,
+    order: tuple[Column, Column] | None = None,
+) -> DataFrame:
+    """``docs`` (or its columns ``keep``) with ``size``, ``text_crc32``, ``shard`` and ``slot``, gapless within the shard.
+
+    Slots follow ``order``, if given: two whole numbers, the first from 0 to below 2**48.
+    """
     size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long") + 1
-    keys = stored(docs.select(*[c.alias(k) for k, c in _order(text_col, id_col).items()], size.alias("size")), "shard-keys")
+    given = [] if order is None else [c.cast("long").alias(k) for k, c in zip(("_first", "_second"), order, strict=True)]
+    keys = stored(docs.select(*[c.alias(k) for k, c in _order(text_col, id_col).items()], size.alias("size"), *given), "shard-keys")
     ranges = sampled_ranges(keys, range_count(docs, RANGES_PER_SHARD * shards))
 
     # Where each shard starts: whole groups of copies go by their middle, divided groups row by row.
@@ -53,11 +69,19 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id
     wide = docs.select(
         F.struct(*[docs[c] for c in kept.columns]).alias(row),
         F.crc32(text_col).alias("_crc"), size.alias("_size"),
-        *[c.alias(f"_{k}") for k, c in _order(text_col, id_col).items()],
+        *[c.alias(f"_{k}") for k, c in _order(text_col, id_col).items()], *given,
     )
-    wide = ranges.running(wide, "_a", "_b", "_size", "_before", "_rank")
-    number = place_among([tuple(r["key"]) for r in starts], F.struct(F.col("_a").alias("a"), F.col("_b").alias("b")))
-    wide = wide.withColumn("_number", number)
+
+    def number(a: str, b: str) -> Column:
+        return place_among([tuple(r["key"]) for r in starts], F.struct(F.col(a).alias("a"), F.col(b).alias("b")))
+
+    if order is None:
+        wide = ranges.running(wide, "_a", "_b", "_size", "_before", "_rank")
+    else:  # by shard, then as given: as many rows lie before each shard as in the order of hashes
+        first = [F.greatest(number(*k), F.lit(1)).cast("long") * 2**48 + F.col("_first") for k in (("a", "b"), ("_a", "_b"))]
+        ranges = sampled_ranges(keys.select(first[0].alias("a"), F.col("_second").alias("b"), "size"), range_count(docs, RANGES_PER_SHARD * shards))
+        wide = ranges.running(wide.withColumn("_first", first[1]), "_first", "_second", "_size", "_before", "_rank")
+    wide = wide.withColumn("_number", number("_a", "_b"))
     table = F.array(*[F.struct(F.lit(r["shard"]).alias("shard"), F.lit(r["rank"]).cast("long").alias("rank")) for r in starts] or [F.struct(F.lit(0).alias("shard"), F.lit(0).cast("long").alias("rank"))])
     found = F.element_at(table, F.greatest("_number", F.lit(1)))
     added = {"size": F.col("_size"), "text_crc32": F.col("_crc"), "shard": found["shard"], "slot": F.col("_rank") - found["rank"]}
