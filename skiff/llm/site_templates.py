@@ -1,8 +1,9 @@
 """Main text of web pages, with the site's template removed.
 
 Menus, notices, footers and the like are the parts of a page that its site repeats. Every
-container element's subtree is hashed, the hashes are counted per host, and subtrees that many
-pages of a host share are deleted. What a page says about its own parts helps where a part is
+container element's subtree is hashed, and subtrees that many pages of a host share are deleted.
+Pages of the same text count once there: copies of a page under several addresses repeat its content
+too, and only what recurs on pages that otherwise differ is the site's. What a page says about its own parts helps where a part is
 new or rare: elements named as navigation, advert, form, comments and so on go as well, and if
 the page marks its article, the text comes from there. Paragraphs and headings within the article
 are never deleted for being repeated, since copies of an article repeat them too.
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from skiff.llm.common import broadcast_if_small, stored
 from skiff.sources.tables import read_table
 
-#: A subtree is part of the template if at least this many pages of the host have it.
+#: A subtree is part of the template if at least this many pages of the host, of different texts, have it.
 PAGES = 5
 #: Lists of template parts up to this many pages are sent to every task.
 BROADCAST_PAGES = 1_000_000
@@ -67,6 +68,10 @@ def _is_chrome(tag: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
+def _digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
 class Page:
     """One pass over a page: ``containers`` (hash of the source, parent) and ``blocks`` (text, innermost container, in the article)."""
 
@@ -139,8 +144,7 @@ class Page:
 
     def digests(self) -> list[int]:
         """A hash of each container's subtree, white space aside."""
-        parts = (" ".join(self.source[a:b].split()) for a, b, _, _ in self.containers)
-        return [int.from_bytes(blake2b(p.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True) for p in parts]
+        return [_digest(" ".join(self.source[a:b].split())) for a, b, _, _ in self.containers]
 
     def main_text(self, template: set[int]) -> str:
         gone: list[bool] = []
@@ -153,14 +157,15 @@ class Page:
 
 def _hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        found = []
+        found, texts = [], []
         for source in batch["html"]:
             page = Page(source or "")
             whole = {own for _, own, article in page.blocks if article}  # containers with the article's own text
             while more := {page.containers[k][2] for k in whole if k >= 0} - whole:
                 whole |= more
             found.append(sorted({d for k, d in enumerate(page.digests()) if page.containers[k][3] or k not in whole}))
-        yield pd.DataFrame({"page": batch["page"], "host": batch["host"], "digests": found})
+            texts.append(_digest(page.main_text(set())))
+        yield pd.DataFrame({"page": batch["page"], "host": batch["host"], "content": texts, "digests": found})
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", id_col: str = "page_id", least_pages: int = PAGES) -> DataFrame:
@@ -168,9 +173,9 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     host = F.lower(F.coalesce(F.regexp_extract(url_col, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1), F.lit("")))
     keyed = pages.withColumns({"_host": host, "_page": F.xxhash64(id_col, url_col)})
     parts = keyed.select(F.col("_page").alias("page"), F.col("_host").alias("host"), F.col(html_col).cast("string").alias("html"))
-    parts = stored(parts.mapInPandas(_hashed, "page long, host string, digests array<long>"), "subtrees")
-    parts = parts.select("page", "host", F.explode("digests").alias("digest"))
-    template = parts.groupBy("host", "digest").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= least_pages)
+    parts = stored(parts.mapInPandas(_hashed, "page long, host string, content long, digests array<long>"), "subtrees")
+    parts = parts.select("page", "host", "content", F.explode("digests").alias("digest"))
+    template = parts.groupBy("host", "digest").agg(F.count_distinct("content").alias("pages")).where(F.col("pages") >= least_pages)
     lists = parts.join(template, ["host", "digest"]).groupBy("page").agg(F.collect_set("digest").alias("_template"))
     lists = stored(lists.withColumnRenamed("page", "_page"), "page-templates")
 

@@ -24,6 +24,14 @@ def test_recurring_subtrees_of_a_host_go(spark):
     assert got == {k: f"Text {k}" for k in range(12)} | {20: "Visit our shop", 21: "", 22: ""}
 
 
+def test_copies_of_an_unmarked_page_keep_their_text(spark):
+    page = "<div>Visit our shop</div><div><p>Text {}</p></div>"
+    rows = [(k, f"http://a.org/{k}", page.format(max(k, 5))) for k in range(12)]  # six copies, then six other pages
+    rows += [(20 + k, f"http://b.org/{k}", "<div><p>Only this</p></div>") for k in range(6)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {k: f"Text {max(k, 5)}" for k in range(12)} | {20 + k: "Only this" for k in range(6)}
+
+
 def test_archives_round_trip(spark, scratch):
     long = "é" * 900
     rows = [(1, "u", long), (5, None, long), (3, "u\r\nx", "short"), (4, "u", "short"), (6, "u", None), (7, "u", "")]
