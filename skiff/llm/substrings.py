@@ -1,18 +1,19 @@
-"""Remove passages that repeat across documents, found by content-defined chunking.
+"""Remove passages that repeat across documents, found by anchors and extended byte by byte.
 
-A gear hash rolls over each text's bytes; a chunk ends wherever the hash falls below a bound.
-Boundaries depend only on the 16 bytes before them, so text inserted anywhere moves no later
-boundary, and the same passage is cut the same way in every document. Chunks are matched by
-digest. A stretch of matching chunks counts as a passage when it is long enough; the document
-with the smallest id keeps it, all others lose it.
+Every text is hashed from each byte on, and of the hashes in any window of adjoining positions the
+smallest is an anchor. Two texts that share a passage as long as a window with its last hash share
+an anchor in it, wherever it stands, so none is missed; adjoining anchors overlap, so shared ones
+join to a run. The bytes around the ends of each run are then compared with the other document's,
+which gives the passage's exact ends. The document with the smallest id keeps it, all others lose it.
 
-Defined results: a null text stays null; an empty one has no chunks. Repeats within one document
-alone are left. Rows of equal id are one document. Documents without an id are left as they are.
-Columns called like those added are replaced.
+Defined results: a null text stays null; a text shorter than the shortest passage has none. Repeats
+within one document alone are left. Rows of equal id are one document. Documents without an id are
+left as they are. A passage ends at whole characters. Columns called like those added are replaced.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,90 +22,159 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skiff.llm.common import documents, stored, text_slices
-from skiff.llm.shingles import span_hashes
+from skiff.llm.common import broadcast_if_small, documents, stored, text_slices
 
-#: Mean bytes in a chunk, and the fewest bytes of adjoining chunks that make a repeated passage.
-#: A passage loses about one chunk at each end, so one of 50 words still has well over this.
-MEAN_CHUNK, SHORTEST = 32, 100
+#: Bytes that an anchor hashes, and positions in a window. Anchors lie at most a window apart, so they overlap.
+ANCHOR, WINDOW = 52, 49
+#: The fewest bytes of a repeated passage: those of one window's anchors.
+SHORTEST = ANCHOR + WINDOW - 1
+#: Lists of wanted surroundings for up to this many documents are sent to every task.
+BROADCAST_DOCUMENTS = 1_000_000
 
-_random = np.random.default_rng(65_537)
-_gear = _random.integers(0, 2**32, 256, dtype=np.uint32)
-_value = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_value = np.random.default_rng(65_537).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BASE, _MIX = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
+RUNS = "array<struct<start:int,end:int,kept:boolean,head:struct<digest:bigint,doc:bigint>,tail:struct<digest:bigint,doc:bigint>>>"
 
 
-def chunk_ends(data: np.ndarray, mean: int = MEAN_CHUNK) -> np.ndarray:
-    """Where the chunks of one text end, in bytes."""
-    rolling = _gear[data]
-    for shift in (1, 2, 4, 8):  # after these, each value covers 16 bytes
-        further = rolling.copy()
-        further[shift:] += rolling[:-shift] << np.uint32(shift)
-        rolling = further
-    ends = np.flatnonzero(rolling < np.uint32(2**32 // mean)) + 1
-    return ends if ends.size and ends[-1] == data.size else np.append(ends, data.size)
+def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and digests of the anchors of texts that lie one after the other in ``data``."""
+    n = data.size
+    if n < SHORTEST:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
 
+    def joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        first, second = n + 1 - a.size, n + 1 - b.size  # bytes that each hash covers
+        return a[: n + 1 - first - second] * np.uint64(pow(_BASE, second, 2**64)) + b[first:]
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hashes = [_value[data]]
+    for _ in range(5):
+        hashes.append(joined(hashes[-1], hashes[-1]))
+    digests = joined(joined(hashes[5], hashes[4]), hashes[2])  # 32 + 16 + 4 bytes
+    # Equal hashes in a window differ by place, so that only one of them is taken.
+    keys = (digests ^ (digests >> np.uint64(29))) * _MIX & ~np.uint64(255) | np.arange(digests.size, dtype=np.uint64) & np.uint64(255)
+
+    def over_window(values: np.ndarray, best: np.ufunc) -> np.ndarray:
+        for shift in (1, 2, 4, 8, 16, WINDOW - 32):
+            values = best(values[:-shift], values[shift:])
+        return values
+
+    least = over_window(keys, np.minimum)
+    rest = np.repeat(offsets[1:], np.diff(offsets))[: least.size] - np.arange(least.size)
+    least[rest < SHORTEST] = 0  # windows that reach into the next text
+    at = np.flatnonzero(over_window(np.pad(least, WINDOW - 1), np.maximum) == keys)
+    return at, digests[at].view(np.int64)
+
+
+def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         for first, _, offsets, data in text_slices(batch.column(1), 1 << 20):
-            ends = [chunk_ends(data[a:b]) + a if b > a else np.zeros(0, np.int64) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-            counts = np.array([e.size for e in ends])
-            flat = np.concatenate(ends)
-            base = np.repeat(offsets[:-1], counts)
-            starts = np.concatenate(([0], flat[:-1])) if flat.size else flat
-            digests = span_hashes(_value[data], starts, flat) if flat.size else np.zeros(0, np.uint64)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.repeat(ids[first : first + counts.size], counts).astype(np.int64)), pa.array(digests.view(np.int64)),
-                    pa.array((starts - base).astype(np.int32)), pa.array((flat - base).astype(np.int32)),
-                ],
-                names=["id", "digest", "start", "end"],
-            )
-
-
-def passages(chunks: list, shortest: int = SHORTEST) -> list[tuple[int, int]]:
-    """Join adjoining (start, end) chunks; only long enough stretches stay."""
-    out: list[list[int]] = []
-    for start, end in sorted(set(chunks)):
-        if out and start <= out[-1][1]:
-            out[-1][1] = max(end, out[-1][1])
+            at, digests = anchors(data, offsets)
+            row = np.searchsorted(offsets, at, side="right") - 1
+            columns = [ids[first + row].astype(np.int64), digests, (at - offsets[row]).astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "digest", "start"])
+
+
+def _runs(ids: pd.Series, lists: pd.Series) -> pd.Series:
+    """Join overlapping anchors, those that the document keeps apart from those that it loses."""
+    out = []
+    for own, found in zip(ids, lists, strict=True):
+        runs: list[dict] = []
+        for a in sorted(found, key=lambda a: (a["doc"] > own, a["start"])):
+            start, kept, edge = a["start"], a["doc"] > own, {"digest": a["digest"], "doc": a["doc"]}
+            if runs and runs[-1]["kept"] == kept and start <= runs[-1]["end"]:
+                runs[-1] |= {"end": start + ANCHOR, "tail": edge}
+            else:
+                runs.append({"start": start, "end": start + ANCHOR, "kept": kept, "head": edge, "tail": edge})
+        out.append(runs)
+    return pd.Series(out, dtype=object)
+
+
+def _surroundings(texts: pd.Series, wanted: pd.Series) -> pd.Series:
+    """The bytes before and after the first place of each wanted anchor."""
+    out = []
+    for text, digests in zip(texts, wanted, strict=True):
+        raw, left, found = (text or "").encode(), set(digests), []
+        for at, digest in zip(*(x.tolist() for x in anchors(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]))), strict=True):
+            if digest in left:
+                left.remove(digest)
+                end = at + ANCHOR
+                found.append({"digest": digest, "before": raw[max(0, at - SHORTEST) : at], "after": raw[end : end + SHORTEST]})
+        out.append(found)
+    return pd.Series(out, dtype=object)
+
+
+def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    out: list[tuple[int, int]] = []
+    for a, b in sorted(spans):
+        if out and a <= out[-1][1]:
+            out[-1] = (out[-1][0], max(b, out[-1][1]))
         else:
-            out.append([start, end])
-    return [(a, b) for a, b in out if b - a >= shortest]
+            out.append((a, b))
+    return out
 
 
-def _cleaned(texts: pd.Series, shared: pd.Series) -> pd.DataFrame:
+def _same(a: bytes, b: bytes) -> int:
+    return len(os.path.commonprefix([a, b]))
+
+
+def _cleaned(texts: pd.Series, runs: pd.Series, around: pd.Series) -> pd.DataFrame:
     rows = []
-    for text, found in zip(texts, shared, strict=True):
+    for text, found, others in zip(texts, runs, around, strict=True):
         if text is None or found is None or not len(found):
             rows.append((text, 0, 0))
             continue
-        everywhere = passages([(c["start"], c["end"]) for c in found])
-        later = passages([(c["start"], c["end"]) for c in found if not c["first"]])
-        raw, kept, at = text.encode(), [], 0
-        for a, b in later:
+        raw, known = text.encode(), {(o["digest"], o["doc"]): o for o in (() if others is None else others)}
+        spans: dict[bool, list[tuple[int, int]]] = {False: [], True: []}
+        for r in found:
+            start, end = r["start"], r["end"]
+            if head := known.get((r["head"]["digest"], r["head"]["doc"])):
+                start -= _same(raw[max(0, start - SHORTEST) : start][::-1], head["before"][::-1])
+            if tail := known.get((r["tail"]["digest"], r["tail"]["doc"])):
+                end += _same(raw[end : end + SHORTEST], tail["after"])
+            spans[bool(r["kept"])].append((start, end))
+        whole = []
+        for some in (spans[False], spans[False] + spans[True]):
+            long = [(a, b) for a, b in _merged(some) if b - a >= SHORTEST]
+            for k, (a, b) in enumerate(long):
+                while a < b and raw[a] & 0xC0 == 0x80:
+                    a += 1
+                while a < b < len(raw) and raw[b] & 0xC0 == 0x80:
+                    b -= 1
+                long[k] = (a, b)
+            whole.append(long)
+        kept, at = [], 0
+        for a, b in whole[0]:
             kept.append(raw[at:a])
             at = b
-        # A chunk may end inside a character; what is left of it goes too.
-        rows.append((b"".join([*kept, raw[at:]]).decode("utf-8", "ignore") if later else text, sum(b - a for a, b in everywhere), sum(b - a for a, b in later)))
+        removed, shared = (sum(b - a for a, b in spans) for spans in whole)
+        rows.append((b"".join([*kept, raw[at:]]).decode() if removed else text, shared, removed))
     return pd.DataFrame(rows, columns=["text", "shared_bytes", "removed_bytes"])
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without repeated passages, with ``shared_bytes`` (in passages that other documents have too) and ``removed_bytes``."""
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    # Used twice and not stored: cutting the texts again costs less than keeping a row for every 32 bytes.
-    chunks = texts.mapInArrow(_chunks, "id long, digest long, start int, end int")
-    repeated = chunks.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
-    found = chunks.join(repeated, "digest")
-    # Only documents with long enough stretches of shared chunks are worth a look at their text.
-    lists = found.groupBy("id").agg(F.collect_set(F.struct("start", "end", (F.col("id") == F.col("first")).alias("first"))).alias("_shared"), F.sum(F.col("end") - F.col("start")).alias("sum"))
-    lists = stored(lists.where(F.col("sum") >= SHORTEST).select(F.col("id").alias("_id"), "_shared"), "shared-chunks")
+    # Used twice and not stored: hashing the texts again costs less than keeping a row for every anchor.
+    found = texts.mapInArrow(_anchored, "id long, digest long, start int")
+    repeated = found.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    other = F.when(F.col("id") == F.col("first"), F.col("last")).otherwise(F.col("first"))
+    lists = found.join(repeated, "digest").groupBy("id").agg(F.collect_set(F.struct("start", "digest", other.alias("doc"))).alias("found"))
+    runs = stored(lists.select("id", F.pandas_udf(_runs, RUNS)("id", "found").alias("runs")), "repeated-runs")
+
+    # What the other document has around the ends of each run.
+    ends = runs.select("id", F.explode(F.array_distinct(F.flatten(F.transform("runs", lambda r: F.array(r["head"], r["tail"]))))).alias("end")).select("id", "end.*")
+    wanted = stored(ends.groupBy(F.col("doc").alias("id")).agg(F.collect_set("digest").alias("wanted")), "wanted-surroundings")
+    look = F.pandas_udf(_surroundings, "array<struct<digest:bigint,before:binary,after:binary>>")
+    seen = texts.join(broadcast_if_small(wanted, BROADCAST_DOCUMENTS), "id").select(F.col("id").alias("doc"), F.explode(look("text", "wanted")).alias("seen"))
+    seen = seen.groupBy("doc", "seen.digest").agg(F.min(F.struct("seen.before", "seen.after")).alias("seen"))
+    around = ends.join(seen, ["doc", "digest"]).groupBy("id").agg(F.collect_list(F.struct("digest", "doc", "seen.before", "seen.after")).alias("_around"))
+    lists = stored(runs.join(around, "id", "left").select(F.col("id").alias("_id"), F.col("runs").alias("_runs"), "_around"), "repeated-passages")
+
     kept = [c for c in docs.columns if c.lower() not in ("shared_bytes", "removed_bytes")]
     joined = docs.select(*kept).join(lists, F.col(id_col).cast("long") == F.col("_id"), "left")
     clean = F.pandas_udf(_cleaned, "text string, shared_bytes long, removed_bytes long")
-    joined = joined.withColumn("_clean", clean(F.col(text_col).cast("string"), F.col("_shared")))
+    joined = joined.withColumn("_clean", clean(F.col(text_col).cast("string"), F.col("_runs"), F.col("_around")))
     out = [F.col("_clean.text").alias(c) if c == text_col else F.col(c) for c in kept]
     return joined.select(*out, "_clean.shared_bytes", "_clean.removed_bytes")
 

@@ -151,6 +151,24 @@ def test_repeated_passages_stay_once(spark, docs, made):
     assert remove_repeats(_empty(spark)).count() == 0
 
 
+def test_every_shared_passage_goes_to_its_exact_ends(spark):
+    rng = random.Random(8)
+
+    def prose(n):
+        return " ".join("".join(rng.choices("abcdefghijklmnopé", k=rng.randint(2, 8))) for _ in range(n))
+
+    rows, left = [], {}
+    for k in range(0, 600, 2):
+        passage, a, b = prose(20 + k % 40)[: 100 + k % 200], prose(k % 30), prose(k % 50)
+        rows += [(k, f"{prose(k % 20)}<{passage}>{prose(9)}"), (k + 1, f"{a}[{passage}]{b}")]
+        if len(passage.encode()) >= 100:
+            left[k + 1] = (f"{a}[]{b}", len(passage.encode()))
+    got = {r.doc_id: r for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(left) > 250
+    assert {k: (got[k].text, got[k].removed_bytes) for k in left} == left
+    assert all(got[k - 1].shared_bytes == n and not got[k - 1].removed_bytes for k, (_, n) in left.items())
+
+
 def test_quality_statistics_and_outliers(spark, docs, made):
     got = {r.doc_id: r for r in judge_quality(docs).collect()}
     for k, text, *_ in made[0]:
