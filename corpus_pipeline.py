@@ -20,8 +20,9 @@ from skiff.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose text is in a language that could be identified."""
-    return identify_languages(docs, learn_profiles(docs)).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    """Documents whose text is in a language that could be identified: one that has something in common with a profile."""
+    found = identify_languages(docs, learn_profiles(docs))
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") > 0)).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -30,3 +30,9 @@ def test_places_in_shards_follow_the_training_order(spark, scratch):
         turns = {k: iter(sorted(x)) for k, x in due.items()}
         positions = [next(turns[r.doc_id]) for r in own]
         assert positions == sorted(positions)
+
+
+def test_texts_in_a_script_of_no_known_language_go(spark, scratch):
+    rows = [(k, ("the cat and the dog " if k % 2 else "der hund und die katze ") * 5, ["de", "en"][k % 2]) for k in range(20)]
+    docs = spark.createDataFrame([*rows, (50, "საქართველო არის ქვეყანა", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, scratch).collect()} == set(range(20))
