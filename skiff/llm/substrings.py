@@ -2,9 +2,9 @@
 
 Every text is hashed from each byte on, and of the hashes in any window of adjoining positions the
 smallest is an anchor. Two texts that share a passage as long as a window with its last hash share
-an anchor in it, wherever it stands, so none is missed; adjoining anchors overlap, so shared ones
-join to a run. The bytes around the ends of each run are then compared with the other document's,
-which gives the passage's exact ends. The document with the smallest id keeps it, all others lose it.
+an anchor in it, wherever it stands; adjoining anchors overlap, so shared ones join to a run. The
+bytes around the ends of each run are then compared with one other document that has the anchor
+there, which gives the passage's exact ends unless that document shares less of it. The document with the smallest id keeps it, all others lose it.
 
 Defined results: a null text stays null; a text shorter than the shortest passage has none. Repeats
 within one document alone are left. Rows of equal id are one document. Documents without an id are
