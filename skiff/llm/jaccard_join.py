@@ -54,8 +54,8 @@ def tile_keys(found: np.ndarray) -> np.ndarray:
     """The keys of a set's tiles: hashes of its smallest elements under random permutations."""
     high = (found >> np.uint64(32)).astype(np.uint32)
     least = np.full(TILES * PER_KEY, 0xFFFFFFFF, dtype=np.uint32)
-    for k in range(0, high.size, 1 << 15):
-        np.minimum(least, (high[None, k : k + (1 << 15)] * _permute).min(axis=1), out=least)
+    for k in range(0, high.size, 1 << 13):
+        np.minimum(least, (high[None, k : k + (1 << 13)] * _permute).min(axis=1), out=least)
     groups = least.reshape(TILES, PER_KEY).astype(np.uint64)
     return mixed((groups * _weigh).sum(axis=1, dtype=np.uint64) + _number)
 

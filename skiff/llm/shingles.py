@@ -25,18 +25,22 @@ _space[[0x20, *range(0x09, 0x0E)]] = True
 _factor = _random.integers(1, 2**63, WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _base = 0x9E3779B97F4A7C15
 _powers = {"n": 0}
+#: Powers kept from one call to the next; longer texts than this compute their own, so that no task holds on to them.
+_KEPT = 1 << 21
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the odd base modulo 2**64, and of its inverse."""
-    if _powers["n"] < n:
-        size = max(n, 1 << 20)
-        for key, base in (("up", _base), ("down", pow(_base, -1, 2**64))):
-            table = np.full(size, base, dtype=np.uint64)
-            table[0] = 1
-            _powers[key] = np.cumprod(table, dtype=np.uint64)
-        _powers["n"] = size
-    return _powers["up"], _powers["down"]
+    if _powers["n"] >= n:
+        return _powers["up"], _powers["down"]
+    size, tables = max(n, 1 << 16), []
+    for base in (_base, pow(_base, -1, 2**64)):
+        table = np.full(size, base, dtype=np.uint64)
+        table[0] = 1
+        tables.append(np.cumprod(table, dtype=np.uint64, out=table))
+    if size <= _KEPT:
+        _powers.update(n=size, up=tables[0], down=tables[1])
+    return tables[0], tables[1]
 
 
 def mixed(x: np.ndarray) -> np.ndarray:

@@ -68,7 +68,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
-        for first, _, offsets, data in text_slices(batch.column(1), 1 << 20):
+        for first, _, offsets, data in text_slices(batch.column(1)):
             at, digests = anchors(data, offsets)
             row = np.searchsorted(offsets, at, side="right") - 1
             columns = [ids[first + row].astype(np.int64), digests, (at - offsets[row]).astype(np.int32)]
