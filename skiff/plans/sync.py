@@ -1,4 +1,4 @@
-"""A job's sync: selection, plan, preview, the copying run, and all jobs.
+"""A job's sync: selection, plan, preview and the copying run.
 
 A run has three barriers, each a write to shared storage so that lazy
 re-evaluation can never repeat a side effect:
@@ -142,20 +142,27 @@ def copy_and_report(
     to_write = content.with_bytes(winners, payloads, parts)
     content.write_objects(to_write, store, opts.metadata_prefix, opts.encryption()).write.parquet(written_path)
     written = spark.read.parquet(written_path)
+    return outcomes(plan, uploads, written)
+
+
+def outcomes(plan: DataFrame, uploads: DataFrame, written: DataFrame, job: tuple[str, ...] = ()) -> DataFrame:
+    """One result row per plan row, from the checks before the copy and the writes. ``job`` names the plan's job column, if it has one."""
+    row = [*job, "file_id", "path"]
     own_etag = F.concat(F.lit('"'), F.col("content_md5"), F.lit('"'))
     # Files that share a key share the outcome of its one write.
     outcome = (
-        uploads.select("file_id", "path", "target_key", "copy_error", own_etag.alias("_own_etag"))
-        .join(written.select("target_key", "write_error"), "target_key", "left")
-        .join(written.select("file_id", "path", "etag"), ["file_id", "path"], "left")
-        .drop("target_key")
+        uploads.select(*row, "target_key", "copy_error", own_etag.alias("_own_etag"))
+        .join(written.select("target_key", "write_error", F.struct("file_id", "path").alias("_held"), "etag"), "target_key", "left")
+        .withColumn("etag", F.when(F.col("_held") == F.struct("file_id", "path"), F.col("etag")))
+        .drop("target_key", "_held")
     )
-    j = plan.join(outcome, ["file_id", "path"], "left")
+    j = plan.join(outcome, row, "left")
     is_up = F.col("action") == "upload"
     err = F.when(is_up, F.coalesce("copy_error", "write_error"))
     status = F.when(~is_up, F.col("action")).when(err.isNotNull(), F.lit("failed")).otherwise(F.lit("uploaded"))
     etag = F.when(is_up & err.isNull(), F.coalesce("etag", "_own_etag"))
     return j.select(
+        *job,
         "file_id",
         "path",
         F.col("depth").cast("int").alias("depth"),
@@ -186,7 +193,7 @@ def sync_run(
     ``ledger`` is the ledger of all jobs as it was before the run; the new
     snapshot published under ``ledger_root`` keeps other jobs' entries.
     """
-    plan = sync_plan(catalog, ledger, _present(spark, target, store, opts), opts, walked=walked)
+    plan = sync_plan(catalog, ledger, known_objects(spark, target, store, [opts]), opts, walked=walked)
     return run_plan(spark, plan, ledger, payloads, opts, store, out_dir, ledger_root, stop_on_error)
 
 
@@ -214,7 +221,7 @@ def native_run(
     plan = plan_actions(
         files.withColumn("target_key", F.concat("target_key", F.coalesce(F.concat(F.lit("."), "extension"), F.lit("")))),
         job_ledger(ledger, opts.job_id),
-        _present(spark, target, store, opts),
+        known_objects(spark, target, store, [opts]),
         skip_if_unchanged=opts.skip_if_unchanged,
         keep_existing=opts.keep_existing,
         dry_run=opts.dry_run,
@@ -222,11 +229,14 @@ def native_run(
     return run_plan(spark, plan, ledger, exports, opts, store, out_dir, ledger_root)
 
 
-def _present(spark: SparkSession, target: DataFrame, store, opts: JobOptions) -> DataFrame:
-    """The inventory, and for jobs that keep existing objects also what earlier runs wrote since."""
-    if opts.keep_existing and hasattr(store, "listing"):
-        return target.select("object_key").unionByName(store.listing(spark).select("object_key")).distinct()
-    return target
+def known_objects(spark: SparkSession, target: DataFrame, store, jobs: list[JobOptions]) -> DataFrame:
+    """The inventory and, if any of the jobs keeps existing objects, also what earlier runs wrote or deleted since."""
+    if not hasattr(store, "listing") or not any(o.keep_existing for o in jobs):
+        return target
+    keys = target.select("object_key")
+    if hasattr(store, "deleted"):
+        keys = keys.join(store.deleted(spark), "object_key", "left_anti")
+    return keys.unionByName(store.listing(spark).select("object_key")).distinct()
 
 
 def run_plan(
@@ -303,60 +313,3 @@ def inventory_after(target: DataFrame, written: DataFrame, meta_prefix: str) ->
         F.lit(False).alias("written"),
     )
     return old.join(new.select("object_key"), "object_key", "left_anti").unionByName(new)
-
-
-def sync_all_jobs(
-    spark: SparkSession,
-    catalog: DataFrame,
-    ledger: DataFrame,
-    target: DataFrame,
-    payloads: DataFrame,
-    jobs: list[JobOptions],
-    store,
-    out_dir: str,
-    ledger_root: str,
-    parallel_jobs: int = 4,
-) -> DataFrame:
-    """Run every given (valid) job against the ledger and bucket as they were at
-    the start, publish one ledger snapshot with all jobs' uploads, and return
-    one summary row per job.  If a job stops with an error, the others' uploads
-    are published before the error is raised."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    walked = shared_walk(catalog, jobs) if jobs else None
-
-    def one(opts: JobOptions) -> RunOutput | Exception:
-        try:
-            return sync_run(
-                spark, catalog, ledger, target, payloads, opts, store, f"{out_dir}/{opts.job_id}", walked=walked
-            )
-        except Exception as e:  # raised again below
-            return e
-
-    # Jobs are independent (each plans against the state at the start), so they
-    # are submitted concurrently and Spark interleaves their stages.
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel_jobs, len(jobs)))) as pool:
-        outcomes = list(pool.map(one, jobs))
-    errors = [x for x in outcomes if isinstance(x, Exception)]
-    done = [(opts, x) for opts, x in zip(jobs, outcomes) if isinstance(x, RunOutput)]
-    runs = [run for _, run in done]
-    summaries = [spark.read.parquet(run.summary) for run in runs]
-    entries = [
-        ledger_ops.uploaded_entries(run.read_results(spark), opts.job_id)
-        for opts, run in done
-        if not opts.dry_run
-    ]
-    if entries:
-        allnew = entries[0]
-        for e in entries[1:]:
-            allnew = allnew.unionByName(e)
-        snapshots.publish(ledger_ops.upsert(ledger, allnew), ledger_root)
-    if errors:
-        raise errors[0]
-    out = spark.createDataFrame([], f"job_id string, discovered bigint, failures bigint, {', '.join(f'{s} bigint' for s in STATUSES)}")
-    for s in summaries:
-        out = out.unionByName(s)
-    return out.select(
-        "job_id",
-        *[F.col(c).cast("bigint").alias(c) for c in ("discovered", "failures", *STATUSES)],
-    )

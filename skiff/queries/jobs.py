@@ -19,8 +19,9 @@ from skiff.operators.audit import refresh_backlog as refresh_backlog_op
 from skiff.operators.batches import copy_batches as copy_batches_op
 from skiff.operators.select import limit_files as limit_op
 from skiff.operators.tree import starts_frame, walk
+from skiff.plans import all_jobs, mirror
 from skiff.plans import sync as sync_ops
-from skiff.plans.config import all_job_options, job_options, validate_jobs
+from skiff.plans.config import InvalidJob, all_job_options, job_options, validate_jobs
 from skiff.session import cut_lineage, work_dir
 from skiff.sources.listing import catalog_as_of, catalog_snapshot
 from skiff.sources.objectstore import FileObjectStore
@@ -221,22 +222,39 @@ def sync_series(
     return out
 
 
-def sync_all_jobs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One summary row per valid job. Jobs that are not run are listed with their reasons under ``out_dir``/invalid_jobs."""
+def mirror_run(spark: SparkSession, tables_dir: str, job_id: str | None = None) -> DataFrame:
+    """Make the bucket match a job's source; what became of every key that the job wants or once filled."""
+    t, opts, cat = _ctx(spark, tables_dir, job_id)
+    out = work_dir(spark, "mirror")
+    run = mirror.mirror_run(
+        spark, cat, t.sync_ledger, t.target_objects, t.item_payloads, opts, FileObjectStore(f"{out}/bucket"), out, f"{out}/ledger"
+    )
+    return spark.read.parquet(run.outcomes)
+
+
+def _all_jobs(spark: SparkSession, tables_dir: str, out: str):
+    """Run all valid jobs. Jobs that are not run are listed with their reasons under ``out``/invalid_jobs."""
     t = Tables(spark, tables_dir)
     jobs = all_job_options(t.sync_jobs, t.source_roots)
-    out = out_dir or work_dir(spark, "sync-all")
     validate_jobs(t.sync_jobs, t.source_roots).where("NOT valid").select("job_id", "reasons").write.parquet(f"{out}/invalid_jobs")
-    return sync_ops.sync_all_jobs(
-        spark,
-        catalog_snapshot(t.source_items),
-        t.sync_ledger,
-        t.target_objects,
-        t.item_payloads,
-        jobs,
-        FileObjectStore(f"{out}/bucket"),
-        out,
-        f"{out}/ledger",
+    if not jobs:
+        raise InvalidJob("no valid job is configured")
+    catalog, store = catalog_snapshot(t.source_items), FileObjectStore(f"{out}/bucket")
+    return jobs, all_jobs.run_all_jobs(spark, catalog, t.sync_ledger, t.target_objects, t.item_payloads, jobs, store, out, f"{out}/ledger")
+
+
+def sync_all_jobs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run every valid job once, all against the ledger and bucket as they are now; one summary row per job."""
+    jobs, run = _all_jobs(spark, tables_dir, out_dir or work_dir(spark, "sync-all"))
+    return all_jobs.summaries(spark.read.parquet(run.results), jobs)
+
+
+def copy_all_jobs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Copy for all jobs in one go; for every key written, the job and file that got it."""
+    _, run = _all_jobs(spark, tables_dir, out_dir or work_dir(spark, "copy-all"))
+    done = spark.read.parquet(run.written).where("write_error IS NULL").select("target_key")
+    return spark.read.parquet(run.claims).join(done, "target_key").select(
+        "target_key", "claims", "job_id", "file_id", F.col("content_bytes").alias("bytes"), "content_md5"
     )
 
 

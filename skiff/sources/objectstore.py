@@ -1,8 +1,9 @@
 """Destination stores for copied objects.
 
-A store has four calls, opened once per task: ``put`` writes one object whole
+A store is opened once per task: ``put`` writes one object whole
 (or not at all) with its metadata and returns its ETag, ``get`` and ``head``
-read back, and a store can be listed as a DataFrame.
+read back, and most stores can be listed as a DataFrame.  ``delete`` is for jobs that mirror their source.
+Stores that keep objects at their own keys, for other tools to read, are in ``keyed``.
 
 ``FileObjectStore`` keeps a bucket in any file system that ``pyarrow.fs``
 opens (a local or network path, HDFS, cloud storage).  Keys are stored
@@ -12,7 +13,8 @@ leading spaces or any length round-trip unchanged, and listing the bucket is a
 distributed JSON read of the sidecars.  The ETag is the quoted MD5 of the
 bytes, as an object store gives for a single-part upload.  Server-side
 encryption is not available on a file system, so asking for it is an error
-rather than being ignored.
+rather than being ignored.  Deleting a key replaces its sidecar by a tombstone, which also
+hides an object of that key that an inventory from before still names.
 """
 
 from __future__ import annotations
@@ -90,10 +92,16 @@ class FileObjectStore:
         # The sidecar names the file with the bytes, so replacing it switches bytes and metadata together.
         version = f"{name}.{uuid.uuid4().hex}"
         self._write_atomic(f"{base}/objects/{version}", data)
-        sidecar = {"object_key": key, "size": len(data), "etag": etag, "metadata": dict(metadata), "data": version}
-        self._write_atomic(f"{base}/meta/{name}.json", json.dumps(sidecar, ensure_ascii=True).encode("ascii"))
+        self._describe({"object_key": key, "size": len(data), "etag": etag, "metadata": dict(metadata), "data": version})
         return etag
 
+    def _describe(self, sidecar: dict) -> None:
+        _, base = self._open()
+        self._write_atomic(f"{base}/meta/{self._name(sidecar['object_key'])}.json", json.dumps(sidecar, ensure_ascii=True).encode("ascii"))
+
+    def delete(self, key: str) -> None:
+        self._describe({"object_key": key, "deleted": True})
+
     def get(self, key: str) -> bytes | None:
         fs, base = self._open()
         head = self.head(key)
@@ -106,12 +114,20 @@ class FileObjectStore:
         fs, base = self._open()
         try:
             with fs.open_input_stream(f"{base}/meta/{self._name(key)}.json") as f:
-                return json.loads(f.read().decode("ascii"))
+                found = json.loads(f.read().decode("ascii"))
         except FileNotFoundError:
             return None
+        return None if found.get("deleted") else found
 
-    def listing(self, spark: SparkSession) -> DataFrame:
-        """The bucket's inventory: object_key, size, etag, metadata."""
-        schema = "object_key string, size bigint, etag string, metadata map<string,string>"
+    def _sidecars(self, spark: SparkSession) -> DataFrame:
+        schema = "object_key string, size bigint, etag string, metadata map<string,string>, deleted boolean"
         self._open()  # makes the folders of an untouched bucket; any other fault is raised
         return spark.read.schema(schema).option("pathGlobFilter", "*.json").json(f"{as_uri(self.root)}/meta")
+
+    def listing(self, spark: SparkSession) -> DataFrame:
+        """The bucket's inventory: object_key, size, etag, metadata."""
+        return self._sidecars(spark).where("deleted IS NULL").drop("deleted")
+
+    def deleted(self, spark: SparkSession) -> DataFrame:
+        """The keys (object_key) that were deleted and not written since."""
+        return self._sidecars(spark).where("deleted").select("object_key")

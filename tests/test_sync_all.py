@@ -1,25 +1,73 @@
-"""The all-jobs entry point agrees with running each valid job on its own."""
+"""All jobs at once: each as on its own against the state at the start, and each key written once."""
 
+import hashlib
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 
-from skiff.plans.config import valid_job_ids
+from skiff.plans.all_jobs import run_all_jobs, summaries
+from skiff.plans.config import all_job_options
 from skiff.queries import jobs
+from skiff.sources.objectstore import FileObjectStore
 from skiff.sources.tables import Tables
+from tests.test_sync_run import opts, tables
 
 
-def test_all_jobs_summary_matches_single_runs(spark, data_root, scratch):
+class Counting(FileObjectStore):
+    """A bucket that notes every write in a file."""
+
+    def put(self, key, data, metadata):
+        with open(f"{self.root}.log", "a") as f:
+            f.write(f"{key}\n")
+        return super().put(key, data, metadata)
+
+
+def test_jobs_that_share_keys(spark, scratch):
+    """Made-up jobs: a and b keep existing objects, c and d overwrite, and all flatten paths to the same keys."""
+    cat, payloads, ledger, target = tables(spark)
+    own = {"concurrency": 1, "include": ["same.txt", "two.txt"]}
+    chosen = [opts(job_id="a", keep_existing=True, **own), opts(job_id="b", keep_existing=True)]
+    for more, holder, claims in (([], ("a", "f1", b"one"), 2), ([opts(job_id="c", **own), opts(job_id="d", metadata_prefix="x_", **own)], ("d", "f2", b"two!"), 4)):
+        store = Counting(f"{scratch}/bucket{len(more)}")
+        run = run_all_jobs(spark, cat, ledger, target, payloads, chosen + more, store, f"{scratch}/r{len(more)}", f"{scratch}/l{len(more)}")
+        results = spark.read.parquet(run.results)
+        status = {(r.job_id, r.file_id): r.status for r in results.collect()}
+        assert status["a", "f1"] == status["b", "f1"] == "uploaded" and status["b", "f2"] == "skipped_exists"
+        claim = {r.target_key: r for r in spark.read.parquet(run.claims).collect()}["out/same.txt"]
+        assert (claim.job_id, claim.file_id, claim.claims) == (*holder[:2], claims)
+        assert store.get("out/same.txt") == holder[2]
+        assert store.head("out/same.txt")["metadata"][("x_" if more else "drive_") + "file_id"] == holder[1]
+        with open(f"{store.root}.log") as f:
+            assert max(Counter(f).values()) == 1
+        entries = {(r.job_id, r.file_id) for r in spark.read.parquet(run.ledger).collect()}
+        assert entries == {k for k, s in status.items() if s == "uploaded"}
+        got = {r.job_id: r for r in summaries(results, [*chosen, *more, opts(job_id="none")]).collect()}
+        assert (got["b"].discovered, got["b"].uploaded, got["b"].failed, got["b"].skipped_exists) == (6, 3, 2, 1)
+        assert got["none"].discovered == got["none"].failures == 0
+
+
+def test_all_jobs_agree_with_single_runs(spark, data_root, scratch):
     base = os.path.join(data_root, "sf0.01")
     t = Tables(spark, base)
-    ids = valid_job_ids(t.sync_jobs, t.source_roots)
+    options = {o.job_id: o for o in all_job_options(t.sync_jobs, t.source_roots)}
     summary = {r.job_id: r.asDict() for r in jobs.sync_all_jobs(spark, base, f"{scratch}/all").collect()}
-    assert sorted(summary) == ids
+    assert summary.keys() == options.keys()
     left_out = spark.read.parquet(f"{scratch}/all/invalid_jobs").collect()
-    assert left_out and all(r.reasons and r.job_id not in ids for r in left_out)
-    for job_id in ids:
-        counts = Counter(r.status for r in jobs.sync_run(spark, base, job_id).collect())
+    assert left_out and all(r.reasons and r.job_id not in options for r in left_out)
+    claims = defaultdict(dict)
+    for job_id in options:
+        rows = jobs.sync_run(spark, base, job_id).collect()
+        counts = Counter(r.status for r in rows)
         row = summary[job_id]
-        assert row["discovered"] == sum(counts.values())
-        assert row["failures"] == counts["failed"]
+        assert row["discovered"] == sum(counts.values()) and row["failures"] == counts["failed"]
         for status in ("uploaded", "skipped_unchanged", "skipped_exists", "dry_run", "failed"):
             assert row[status] == counts[status], (job_id, status)
+        for r in sorted((r for r in rows if r.status == "uploaded"), key=lambda r: (r.depth, r.path.encode(), r.file_id)):
+            claims[r.target_key][job_id] = r.file_id
+    contents = {r.file_id: bytes(r.content) for r in t.item_payloads.collect()}
+    wanted = set()
+    for key, found in claims.items():
+        winner = max((j for j in found if not options[j].keep_existing), default=min(found))
+        data = contents[found[winner]]
+        wanted.add((key, len(found), winner, found[winner], len(data), hashlib.md5(data).hexdigest()))
+    got = jobs.copy_all_jobs(spark, base).collect()
+    assert len(got) == len(wanted) and {tuple(r) for r in got} == wanted
