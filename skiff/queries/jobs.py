@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skiff.functions.keys import normalize_prefix as normalize_prefix_expr
 from skiff.functions.times import parse_rfc3339
-from skiff.operators import changes, content
+from skiff.operators import changes, content, parts
 from skiff.operators import ledger as ledger_ops
 from skiff.operators.audit import backlog_by_job
 from skiff.operators.audit import refresh_backlog as refresh_backlog_op
@@ -174,6 +174,18 @@ def write_objects(spark: SparkSession, tables_dir: str, job_id: str | None = Non
     return content.read_back(keys, store, opts.metadata_prefix)
 
 
+def copy_in_parts(spark: SparkSession, tables_dir: str, job_id: str | None = None, part_size: int = parts.PART_SIZE) -> DataFrame:
+    """Copy a job's uploads in parts that separate tasks handle; every part of every object that appeared."""
+    t, opts, cat = _ctx(spark, tables_dir, job_id)
+    store = FileObjectStore(f"{work_dir(spark, 'parts')}/bucket")
+    uploads = sync_ops.sync_plan(cat, t.sync_ledger, t.target_objects, opts).where("action = 'upload'")
+    checked = cut_lineage(content.copy_checks(uploads, t.item_payloads))
+    winners = cut_lineage(content.winners_per_key(checked.where("copy_error IS NULL")))
+    payloads = content.with_bytes(winners.select("file_id").distinct(), t.item_payloads)
+    copied = parts.copy_in_parts(winners, parts.payload_parts(payloads, part_size), store, opts.metadata_prefix, opts.encryption())
+    return copied.where("error IS NULL").drop("error")
+
+
 def ledger_upsert(spark: SparkSession, tables_dir: str, job_id: str | None = None) -> DataFrame:
     _, opts, _, run = _run(spark, tables_dir, job_id, "ledger-upsert")
     if run.ledger is None:

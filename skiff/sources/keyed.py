@@ -105,23 +105,38 @@ class ClientObjectStore:
             self._client = self.connect()
         return {"Bucket": self.bucket, "Key": key}
 
-    def put(self, key: str, data: bytes, metadata: dict[str, str], server_side_encryption: str = "", kms_key_id: str = "") -> str:
-        given = {"ServerSideEncryption": server_side_encryption, "SSEKMSKeyId": kms_key_id}
-        options = {"Metadata": dict(metadata)} | {k: v for k, v in given.items() if v}
+    def put(self, key: str, data: bytes, metadata: dict[str, str], **encryption: str) -> str:
         at = self._at(key)
         if len(data) <= self.part_size:
-            return self._client.put_object(**at, Body=data, **options)["ETag"]
-        upload = at | {"UploadId": self._client.create_multipart_upload(**at, **options)["UploadId"]}
+            return self._client.put_object(**at, Body=data, **self._options(metadata, **encryption))["ETag"]
+        upload, parts = self.begin(key, metadata, **encryption), []
         try:
-            parts = []
             for n, start in enumerate(range(0, len(data), self.part_size), 1):
-                sent = self._client.upload_part(**upload, PartNumber=n, Body=data[start : start + self.part_size])
-                parts.append({"PartNumber": n, "ETag": sent["ETag"]})
-            return self._client.complete_multipart_upload(**upload, MultipartUpload={"Parts": parts})["ETag"]
+                part = data[start : start + self.part_size]
+                parts.append((n, self.put_part(key, upload, n, part), len(part)))
+            return self.finish(key, upload, parts, metadata)
         except BaseException:
-            self._client.abort_multipart_upload(**upload)
+            self._client.abort_multipart_upload(**at, UploadId=upload)
             raise
 
+    @staticmethod
+    def _options(metadata: dict[str, str], server_side_encryption: str = "", kms_key_id: str = "") -> dict:
+        given = {"ServerSideEncryption": server_side_encryption, "SSEKMSKeyId": kms_key_id}
+        return {"Metadata": dict(metadata)} | {k: v for k, v in given.items() if v}
+
+    def begin(self, key: str, metadata: dict[str, str], **encryption: str) -> str:
+        at = self._at(key)
+        return self._client.create_multipart_upload(**at, **self._options(metadata, **encryption))["UploadId"]
+
+    def put_part(self, key: str, upload: str, part: int, data: bytes) -> str:
+        at = self._at(key)
+        return self._client.upload_part(**at, UploadId=upload, PartNumber=part, Body=data)["ETag"]
+
+    def finish(self, key: str, upload: str, parts: list[tuple[int, str, int]], metadata: dict[str, str]) -> str:
+        sent = {"Parts": [{"PartNumber": part, "ETag": tag} for part, tag, _ in parts]}
+        at = self._at(key)
+        return self._client.complete_multipart_upload(**at, UploadId=upload, MultipartUpload=sent)["ETag"]
+
     def _found(self, call: str, key: str) -> dict | None:
         """The answer, or None where the service says that there is no such key. Any other error is raised."""
         at = self._at(key)

@@ -41,6 +41,13 @@ def quoted_md5(data: bytes) -> str:
     return '"' + hashlib.md5(data).hexdigest() + '"'
 
 
+def etag_of_parts(digests: list[str]) -> str:
+    """The ETag of an object that came in parts with these MD5 digests."""
+    if len(digests) == 1:
+        return f'"{digests[0]}"'
+    return f'"{hashlib.md5(bytes.fromhex("".join(digests))).hexdigest()}-{len(digests)}"'
+
+
 class FileObjectStore:
     """A bucket kept as files under ``root`` (see the module docstring)."""
 
@@ -102,13 +109,34 @@ class FileObjectStore:
     def delete(self, key: str) -> None:
         self._describe({"object_key": key, "deleted": True})
 
+    # Objects that come in parts: each part is a file, and the sidecar that names them all comes last.
+    def begin(self, key: str, metadata: dict[str, str], **encryption: str) -> str:
+        if encryption:
+            raise ValueError("server-side encryption is not supported by a file-system bucket")
+        return f"{self._name(key)}.{uuid.uuid4().hex}"
+
+    def put_part(self, key: str, upload: str, part: int, data: bytes) -> str:
+        _, base = self._open()
+        self._write_atomic(f"{base}/objects/{upload}.{part}", data)
+        return hashlib.md5(data).hexdigest()
+
+    def finish(self, key: str, upload: str, parts: list[tuple[int, str, int]], metadata: dict[str, str]) -> str:
+        """Make the object appear. ``parts`` are its part numbers with the answers of ``put_part`` and their sizes, in order."""
+        etag = etag_of_parts([tag for _, tag, _ in parts])
+        names = [f"{upload}.{part}" for part, *_ in parts]
+        self._describe({"object_key": key, "size": sum(n for *_, n in parts), "etag": etag, "metadata": dict(metadata), "data": names})
+        return etag
+
     def get(self, key: str) -> bytes | None:
         fs, base = self._open()
         head = self.head(key)
         if head is None:
             return None
-        with fs.open_input_stream(f"{base}/objects/{head['data']}") as f:
-            return f.read()
+        data = []
+        for name in [head["data"]] if isinstance(head["data"], str) else head["data"]:
+            with fs.open_input_stream(f"{base}/objects/{name}") as f:
+                data.append(f.read())
+        return b"".join(data)
 
     def head(self, key: str) -> dict | None:
         fs, base = self._open()
