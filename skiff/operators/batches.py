@@ -2,7 +2,7 @@
 
 Files sharing a destination key must be copied by one task (the last one in
 order wins), so the unit of assignment is the key.  Keys are sorted by their
-bytes, largest first, numbered with a distributed ``zipWithIndex`` and dealt
+bytes, largest first, numbered by many tasks and dealt
 to batches in snake order (0..B-1, then B-1..0, ...), which keeps batch totals
 within about one key's size of each other without any single-task step.
 """
@@ -14,6 +14,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skiff.operators.ordering import rank_within
+
 TARGET_BATCH_BYTES = 256 * 1024 * 1024
 
 
@@ -32,9 +34,8 @@ def copy_batches(uploads: DataFrame, min_batches: int = 1, target_bytes: int = T
         )
     b = max(min_batches, math.ceil(total["t"] / target_bytes), 1)
     b = min(b, total["k"])
-    ordered = per_key.orderBy(F.col("key_bytes").desc(), F.col("target_key"))
-    indexed = ordered.rdd.zipWithIndex().map(lambda r: (r[0]["target_key"], r[0]["key_bytes"], r[1]))
-    keys = spark.createDataFrame(indexed, "target_key string, key_bytes bigint, idx bigint")
+    largest_first = per_key.select("target_key", "key_bytes", (-F.col("key_bytes")).alias("_order"), F.lit(0).alias("_all"))
+    keys = rank_within(largest_first, "_all", ["_order", "target_key"]).withColumn("idx", F.col("rank") - 1)
     rnd = F.floor(F.col("idx") / b)
     pos = F.col("idx") % b
     keys = keys.withColumn("batch", F.when(rnd % 2 == 0, pos).otherwise(F.lit(b - 1) - pos).cast("int"))

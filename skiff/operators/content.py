@@ -57,8 +57,9 @@ def payload_stats(payloads: DataFrame) -> DataFrame:
 
 
 def fetch_content(files: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Each file row once per distinct payload of its file_id; one unreadable row when none."""
-    d = distinct_payloads(payloads).select("file_id", "content", F.col("sha256").alias("content_sha256"))
+    """Each file row once per distinct payload of its file_id; one unreadable row when none. Other files' payloads are not hashed or moved on."""
+    needed = payloads.join(files.select("file_id").distinct(), "file_id", "left_semi")
+    d = distinct_payloads(needed).select("file_id", "content", F.col("sha256").alias("content_sha256"))
     return files.join(d, "file_id", "left").withColumn("readable", F.col("content").isNotNull())
 
 
@@ -88,14 +89,6 @@ def with_bytes(rows: DataFrame, payloads: DataFrame, partitions: int | None = No
     return rows.join(one.dropDuplicates(["file_id"]), "file_id", "left")
 
 
-def attach_single_payload(rows: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Add ``copy_error`` and, for copyable files, ``content``."""
-    checked = copy_checks(rows, payloads)
-    eligible = with_bytes(checked.where(F.col("copy_error").isNull()), payloads)
-    rest = checked.where(F.col("copy_error").isNotNull()).withColumn("content", F.lit(None).cast("binary"))
-    return eligible.unionByName(rest)
-
-
 def winners_per_key(rows: DataFrame) -> DataFrame:
     """Rows that will hold their key: the last copyable row per target_key."""
     last = last_per_key(rows)

@@ -4,16 +4,13 @@
 - quantiles: ``percentile_approx`` (Greenwald-Khanna summaries merged per group);
 - heavy hitters: an exact grouped count (it combines map-side, so it is one
   pass whatever the skew) filtered at a share of all rows;
-- stratified samples: each task keeps its own k lowest seeded hashes per group,
-  then the reduced rows are ranked per group, so no group is gathered whole.
+- stratified samples: the k lowest seeded hashes per group; no group is gathered whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,19 +44,10 @@ def heavy_hitters(values: DataFrame, column: str, share: float = 0.0075) -> Data
 
 
 def stratified_sample(rows: DataFrame, group: str, key: str, k: int, seed: int) -> DataFrame:
-    """Exactly min(k, n) rows of each group, uniformly without replacement, fixed by ``seed``."""
-    scored = rows.withColumn("_r", F.xxhash64(F.lit(seed), F.col(key)))
-    schema = scored.schema
-
-    def keep_lowest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept: pd.DataFrame | None = None
-        for b in batches:
-            merged = b if kept is None else pd.concat([kept, b], ignore_index=True)
-            merged = merged.sort_values(["_r", key], kind="stable")
-            kept = merged.groupby(group, dropna=False, sort=False).head(k)
-        if kept is not None:
-            yield kept
+    """Exactly min(k, n) rows of each group, uniformly without replacement, fixed by ``seed``.
 
-    reduced = scored.mapInPandas(keep_lowest, schema)
+    Spark keeps the first ``k`` rows of each group within every task before they are shuffled.
+    """
     w = Window.partitionBy(group).orderBy("_r", key)
-    return reduced.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k).drop("_n", "_r")
+    scored = rows.withColumn("_r", F.xxhash64(F.lit(seed), F.col(key)))
+    return scored.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k).drop("_n", "_r")

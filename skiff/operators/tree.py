@@ -25,6 +25,9 @@ from skiff.session import cut_lineage
 from skiff.sources.listing import is_folder
 
 
+#: With more folders than this, a walk first finds those below its starts, by ids alone, and builds paths for them only.
+#: With fewer, the search would take longer than it saves.
+SEARCH_FIRST = 1_000_000
 #: The catalog columns, besides ``file_id``, that a walk reads.
 WALK_COLUMNS = ["name", "mime_type", "modified_time", "size", "parents", "trashed"]
 
@@ -108,6 +111,9 @@ def walk(
     start_ids = starts.select("start_id").distinct()
     if recursive:
         links, start_ids = cut_lineage(links), cut_lineage(start_ids)
+        if links.where(is_folder()).limit(SEARCH_FIRST + 1).count() > SEARCH_FIRST:
+            below = _reached_folders(links.where(is_folder()), start_ids).select(F.col("node").alias("parent_id"))
+            links = links.join(below, "parent_id", "left_semi")
     # A start is the top of its own empty route.
     anchors = start_ids.select(
         F.col("start_id").alias("node"),
@@ -277,27 +283,33 @@ def _twice_as_far(lower: DataFrame, upper: DataFrame) -> DataFrame:
     return lower.join(up, "top").select("node", F.col("_next").alias("top")).distinct()
 
 
-def reachable_ids(catalog: DataFrame, starts: DataFrame, respect_trash: bool = True) -> DataFrame:
-    """Distinct ids below ``starts`` by walk rules (one column ``file_id``), the starts themselves left out.
+def _reached_folders(links: DataFrame, start_ids: DataFrame) -> DataFrame:
+    """The starts and all folders below them (one column ``node``), along the links of folders to their parents.
 
-    Only ids are searched, not routes.  Each round joins the known folders with pairs of a
-    folder and its ancestors 2^k links up, which finds every folder less than 2^(k+1) links
-    below a start; when a round finds none, there are none further down.  With
-    ``respect_trash=False`` trashed items are treated as live.
+    Each round joins the known folders with pairs of a folder and its ancestors 2^k links up, which finds every
+    folder less than 2^(k+1) links below a start; when a round finds none, there are none further down.
     """
-    links = cut_lineage(edges(catalog, respect_trash).select("parent_id", "file_id", is_folder().alias("folder")))
-    reached = cut_lineage(starts.select(F.col("start_id").alias("node")).distinct())
-    start_ids = reached.select(F.col("node").alias("file_id"))
-    far = links.where("folder").select(F.col("file_id").alias("node"), F.col("parent_id").alias("top"))
+    reached = start_ids.select(F.col("start_id").alias("node"))
+    far = links.select(F.col("file_id").alias("node"), F.col("parent_id").alias("top"))
     far = cut_lineage(far.join(reached, "node", "left_anti"))
     while True:
         found = cut_lineage(far.join(reached.select(F.col("node").alias("top")), "top", "left_semi").select("node").distinct())
         if found.isEmpty():
-            break
+            return reached
         reached = reached.unionByName(found)
         far = cut_lineage(_twice_as_far(far.join(found, "node", "left_anti"), far))
+
+
+def reachable_ids(catalog: DataFrame, starts: DataFrame, respect_trash: bool = True) -> DataFrame:
+    """Distinct ids below ``starts`` by walk rules (one column ``file_id``), the starts themselves left out.
+
+    Only ids are searched, not routes.  With ``respect_trash=False`` trashed items are treated as live.
+    """
+    links = cut_lineage(edges(catalog, respect_trash).select("parent_id", "file_id", is_folder().alias("folder")))
+    start_ids = cut_lineage(starts.select("start_id").distinct())
+    reached = _reached_folders(links.where("folder"), start_ids)
     below = links.join(reached.select(F.col("node").alias("parent_id")), "parent_id", "left_semi").select("file_id").distinct()
-    return below.join(start_ids, "file_id", "left_anti")
+    return below.join(start_ids.select(F.col("start_id").alias("file_id")), "file_id", "left_anti")
 
 
 def _endless(links: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ from skiff.operators.tree import walk, starts_frame
 from skiff.plans.config import JobOptions
 from skiff.session import cut_lineage
 from skiff.sources import snapshots
+from skiff.sources.deltas import ChangeTable
 
 STATUSES = ("uploaded", "skipped_unchanged", "skipped_exists", "dry_run", "failed")
 RESULT_COLUMNS = ["file_id", "path", "depth", "target_key", "status", "modified_time", "size", "etag", "error"]
@@ -289,14 +290,16 @@ def continued_runs(
     store,
     out_dir: str,
 ) -> list[RunOutput]:
-    """Run a job once per catalog, in order. Each run starts from the newest ledger published under
-    ``out_dir`` (``ledger`` before there is one) and from what earlier runs left in the bucket."""
-    root = f"{out_dir}/ledger"
+    """Run a job once per catalog, in order. Each run starts from the ledger under ``out_dir`` (which begins with
+    ``ledger``) and from what earlier runs left in the bucket, and writes only its own entries to the ledger."""
+    entries = ChangeTable(spark, f"{out_dir}/ledger", ledger_ops.LEDGER_SCHEMA, ["job_id", "file_id"])
+    if not entries.versions():
+        entries.change(ledger.dropDuplicates(["job_id", "file_id"]))
     runs = []
     for n, catalog in enumerate(catalogs):
-        newest = snapshots.latest(root)
-        known = ledger if newest is None else spark.read.parquet(newest)
-        runs.append(sync_run(spark, catalog, known, target, payloads, opts, store, f"{out_dir}/run-{n}", ledger_root=root))
+        runs.append(sync_run(spark, catalog, entries.read(), target, payloads, opts, store, f"{out_dir}/run-{n}"))
+        if not opts.dry_run:
+            entries.change(ledger_ops.uploaded_entries(runs[-1].read_results(spark), opts.job_id))
     return runs
 
 

@@ -10,10 +10,10 @@ Listing records of one job's root arrive as a stream.  Each micro-batch
 3. copies the accepted rows whose fingerprint (modified time, size) is new
    and whose file has exactly one distinct payload, to the flattened key
    (prefix + the name's last segment), overwriting;
-4. publishes the new state as a snapshot named by the batch id.
+4. adds its files' new state as a change set whose version is the batch id.
 
-A batch reads the newest snapshot of an *earlier* batch, so replaying a batch
-after a crash recomputes the same snapshot; object writes are idempotent.
+A batch reads the state of its own files only, as *earlier* batches left it, so replaying a batch
+after a crash writes the same version again; object writes are idempotent.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from skiff.functions.globs import glob_filter
 from skiff.functions.keys import key_flat
 from skiff.operators import content
 from skiff.plans.config import JobOptions
+from skiff.session import cut_lineage
+from skiff.sources.deltas import ChangeTable
 from skiff.sources.listing import is_folder, parse_size, size_is_valid
 
 STATE_SCHEMA = (
@@ -48,64 +50,43 @@ def job_rows(stream: DataFrame, opts: JobOptions) -> DataFrame:
     )
 
 
-def _state_before(spark: SparkSession, state_root: str, epoch_id: int) -> DataFrame:
-    from pyarrow import fs as pafs
-
-    from skiff.sources.snapshots import _fs
-
-    fs, base = _fs(state_root)
-    infos = fs.get_file_info(pafs.FileSelector(base, allow_not_found=True))
-    names = sorted(i.base_name for i in infos if i.base_name.startswith("epoch-"))
-    for n in reversed(names):
-        if int(n.split("-")[1]) < epoch_id and fs.get_file_info(f"{base}/{n}/_SUCCESS").type == pafs.FileType.File:
-            return spark.read.parquet(f"{state_root}/{n}")
-    return spark.createDataFrame([], STATE_SCHEMA)
+def _state(spark: SparkSession, state_root: str) -> ChangeTable:
+    return ChangeTable(spark, state_root, STATE_SCHEMA, ["file_id"])
 
 
 def batch_step(opts: JobOptions, payloads: DataFrame, store, state_root: str):
     def step(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        state = _state_before(spark, state_root, epoch_id)
-        newest = batch.groupBy("file_id").agg(
-            F.max_by(F.struct("name", "modified_time", "size", "listed_at"), F.col("listed_at")).alias("r")
-        ).select("file_id", "r.*")
-        prev = state.select(
+        state = _state(spark, state_root)
+        newest = cut_lineage(
+            batch.groupBy("file_id").agg(F.max_by(F.struct("name", "modified_time", "size", "listed_at"), F.col("listed_at")).alias("r")).select("file_id", "r.*")
+        )
+        prev = state.read(before=epoch_id, among=newest).select(
             "file_id",
             F.col("listed_at").alias("_p_at"),
             F.col("modified_time").alias("_p_time"),
             F.col("size").alias("_p_size"),
             F.col("copied").alias("_p_copied"),
         )
-        j = newest.join(prev, "file_id", "left")
-        accepted = j.where(F.col("_p_at").isNull() | (F.col("listed_at") > F.col("_p_at")))
-        accepted = accepted.withColumn("target_key", key_flat(F.lit(opts.prefix), F.col("name")))
         same_fp = (
             F.coalesce(F.col("_p_copied"), F.lit(False))
             & F.col("_p_time").eqNullSafe(F.col("modified_time"))
             & F.col("_p_size").eqNullSafe(F.col("size"))
         )
-        with_bytes = content.attach_single_payload(accepted.withColumn("path", F.col("name")), payloads)
-        to_copy = with_bytes.where(F.col("copy_error").isNull() & ~same_fp)
-        written_path = f"{state_root}/written/epoch-{epoch_id:020d}"
-        # One write per key: files of a batch that flatten to the same key share its outcome.
-        winners = content.winners_per_key(to_copy.withColumn("depth", F.lit(1)))
-        content.write_objects(winners, store, opts.metadata_prefix, opts.encryption()).write.mode(
-            "overwrite"
-        ).parquet(written_path)
-        written = spark.read.parquet(written_path).where("write_error IS NULL").select("target_key", F.lit(True).alias("_ok"))
-        new_rows = (
-            with_bytes.join(written, "target_key", "left")
-            .select(
-                "file_id",
-                "modified_time",
-                "size",
-                "listed_at",
-                "target_key",
-                (F.col("copy_error").isNull() & (F.col("_ok").isNotNull() | same_fp)).alias("copied"),
-            )
+        accepted = cut_lineage(
+            newest.join(prev, "file_id", "left")
+            .where(F.col("_p_at").isNull() | (F.col("listed_at") > F.col("_p_at")))
+            .select("file_id", "name", "modified_time", "size", "listed_at", key_flat(F.lit(opts.prefix), F.col("name")).alias("target_key"), same_fp.alias("copied"))
         )
-        nxt = state.join(new_rows.select("file_id"), "file_id", "left_anti").unionByName(new_rows)
-        nxt.write.mode("overwrite").parquet(f"{state_root}/epoch-{epoch_id:020d}")
+        # Only payloads of new fingerprints are read: once for their digests, once more for the copy.
+        due = accepted.where("NOT copied").select("*", F.col("name").alias("path"), F.lit(1).alias("depth"))
+        due = cut_lineage(content.copy_checks(due, payloads))
+        # One write per key: files of a batch that flatten to the same key share its outcome.
+        winners = content.with_bytes(content.winners_per_key(due.where("copy_error IS NULL")), payloads)
+        written = cut_lineage(content.write_objects(winners, store, opts.metadata_prefix, opts.encryption()))
+        done = due.where("copy_error IS NULL").join(written.where("write_error IS NULL"), "target_key", "left_semi").select("file_id", F.lit(True).alias("_done"))
+        changed = accepted.join(done, "file_id", "left").withColumn("copied", F.col("copied") | F.coalesce("_done", F.lit(False)))
+        state.change(changed, version=epoch_id)
 
     return step
 
@@ -122,5 +103,4 @@ def start_sync_stream(stream: DataFrame, opts: JobOptions, payloads: DataFrame,
 
 def ledger(spark: SparkSession, state_root: str) -> DataFrame:
     """The stream's ledger: counted files that were copied."""
-    state = _state_before(spark, state_root, 1 << 62)
-    return state.where("copied").select("file_id", "modified_time", "size", "listed_at", "target_key")
+    return _state(spark, state_root).read().where("copied").select("file_id", "modified_time", "size", "listed_at", "target_key")

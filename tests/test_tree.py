@@ -2,6 +2,8 @@
 
 from collections import deque
 
+import pytest
+
 from skiff.operators import tree
 
 FOLDER = "application/vnd.google-apps.folder"
@@ -52,8 +54,12 @@ def brute(items, root, recursive=True):
     return {(k[0], k[1], v) for k, v in out.items()}
 
 
-def test_walk_matches_brute_force(spark):
+@pytest.mark.parametrize("search_first", [0, tree.SEARCH_FIRST])
+def test_walk_matches_brute_force(spark, monkeypatch, search_first):
+    monkeypatch.setattr(tree, "SEARCH_FIRST", search_first)
     cat = spark.createDataFrame(ITEMS, SCHEMA)
+    for start in ("A", "c1"):
+        assert {(r.file_id, r.path, r.depth) for r in tree.walk_tree(cat, start).collect()} == brute(ITEMS, start)
     got = {(r.file_id, r.path, r.depth) for r in tree.walk_tree(cat, "R").collect()}
     assert got == brute(ITEMS, "R")
     assert ("f3", "A/Trash/under-trash", 3) not in got
