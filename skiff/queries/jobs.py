@@ -7,12 +7,14 @@ shared checkpoint folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skiff.functions.keys import normalize_prefix as normalize_prefix_expr
 from skiff.functions.times import parse_rfc3339
-from skiff.operators import changes, content, parts
+from skiff.operators import audit, changes, content, parts
 from skiff.operators import ledger as ledger_ops
 from skiff.operators.audit import backlog_by_job
 from skiff.operators.audit import refresh_backlog as refresh_backlog_op
@@ -270,6 +272,18 @@ def copy_all_jobs(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     )
 
 
+def verify_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the bucket holds every file that the valid jobs copy, with the content that the source has now."""
+    t = Tables(spark, tables_dir)
+    cat = catalog_snapshot(t.source_items)
+    jobs = all_job_options(t.sync_jobs, t.source_roots)
+    if not jobs:
+        raise InvalidJob("no valid job is configured")
+    walked = sync_ops.shared_walk(cat, jobs)
+    files = [sync_ops.job_files(cat, o, walked=walked).select(F.lit(o.job_id).alias("job_id"), "file_id", "path", "target_key", "size") for o in jobs]
+    return audit.verify_migration(reduce(DataFrame.unionByName, files), cat, t.target_objects)
+
+
 def job_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every live file, the valid jobs whose selection contains it.
 

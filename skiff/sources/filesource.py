@@ -85,6 +85,12 @@ def _lister(root: str, root_id: str):
     return list_dirs
 
 
+def directory_lister(root: str, root_id: str = "root"):
+    """A function that lists one directory, named relative to ``root``, as rows of ``LISTING_SCHEMA``."""
+    list_dirs = _lister(root, root_id)
+    return lambda rel: next(list_dirs(iter([pd.DataFrame({"rel": [rel]})])))
+
+
 def scan_catalog(spark: SparkSession, root: str, root_id: str = "root") -> DataFrame:
     """Catalog rows for every entry under ``root`` (the root itself excluded)."""
     frontier = spark.createDataFrame([("",)], "rel string")
