@@ -277,7 +277,7 @@ def depth_profile(rows: DataFrame) -> DataFrame:
     )
 
 
-def _twice_as_far(lower: DataFrame, upper: DataFrame) -> DataFrame:
+def twice_as_far(lower: DataFrame, upper: DataFrame) -> DataFrame:
     """Pairs (node, top) of ``lower``, led on from their top by the pairs of ``upper``."""
     up = upper.select(F.col("node").alias("top"), F.col("top").alias("_next"))
     return lower.join(up, "top").select("node", F.col("_next").alias("top")).distinct()
@@ -297,7 +297,7 @@ def _reached_folders(links: DataFrame, start_ids: DataFrame) -> DataFrame:
         if found.isEmpty():
             return reached
         reached = reached.unionByName(found)
-        far = cut_lineage(_twice_as_far(far.join(found, "node", "left_anti"), far))
+        far = cut_lineage(twice_as_far(far.join(found, "node", "left_anti"), far))
 
 
 def reachable_ids(catalog: DataFrame, starts: DataFrame, respect_trash: bool = True) -> DataFrame:
@@ -325,7 +325,7 @@ def _endless(links: DataFrame) -> DataFrame:
         if ends == before or not ends[0]:
             break
         before = ends
-        far = cut_lineage(_twice_as_far(far, far))
+        far = cut_lineage(twice_as_far(far, far))
     both = cut_lineage(far.select("node").intersect(far.select(F.col("top").alias("node"))))
     return links.join(both, "node", "left_semi").join(both.select(F.col("node").alias("top")), "top", "left_semi").select("node", "top")
 
@@ -344,7 +344,7 @@ def folder_cycles(catalog: DataFrame) -> DataFrame:
     closure = cut_lineage(_endless(cut_lineage(links.join(ids, "top", "left_semi").select("node", "top"))))
     size = closure.count()
     while size:
-        closure = cut_lineage(closure.unionByName(_twice_as_far(closure, closure)).distinct())
+        closure = cut_lineage(closure.unionByName(twice_as_far(closure, closure)).distinct())
         grown = closure.count()
         if grown == size:
             break

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skiff.operators import history, inventory, tree
+from skiff.operators import foldertree, history, inventory, tree
 from skiff.plans.config import job_options
 from skiff.session import work_dir
 from skiff.sources import listing, snapshots
@@ -44,6 +44,12 @@ def catalog_diff(spark: SparkSession, tables_dir: str, t1: str = DIFF_FROM, t2:
     return history.catalog_diff(listing.catalog_as_of(raw, t1), listing.catalog_as_of(raw, t2))
 
 
+def folder_changes(spark: SparkSession, tables_dir: str, t1: str = DIFF_FROM, t2: str = DIFF_TO) -> DataFrame:
+    """Files added, removed and modified anywhere below each folder between two instants, so that reviews look only there."""
+    t = Tables(spark, tables_dir)
+    return foldertree.folder_changes(listing.catalog_as_of(t.source_items, t1), listing.catalog_as_of(t.source_items, t2), t.source_roots)
+
+
 def item_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.item_history(listing.valid_listing(Tables(spark, tables_dir).source_items))
 
