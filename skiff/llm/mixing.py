@@ -3,7 +3,8 @@
 Each source has a weight and a schedule that says how its weight changes during
 training. Integrating the schedule gives the share of the source's words that is
 due by any moment; inverting that integral gives each document the moment at
-which its words are due. Documents are then sorted by that position.
+which its words are due. What all sources together have delivered by then is the document's
+position in words, and documents are sorted by it.
 
 A source's documents are taken in a random but fixed order until their words
 reach its target, from the start again where the target exceeds what there is.
@@ -66,6 +67,16 @@ def due(done, schedule):
     return F.aggregate(areas, none, walk, lambda s: F.coalesce(s["at"], F.lit(1.0)))
 
 
+def delivered(moment, schedule):
+    """The share of a source's words that is due by ``moment``: the weights' integral up to there. The inverse of ``due``."""
+    steps = len(schedule) - 1
+    total, sums = sum(schedule) - (schedule[0] + schedule[-1]) / 2, F.lit(0.0)
+    for k, (low, high) in enumerate(zip(schedule, schedule[1:])):
+        part = F.greatest(F.least(moment * steps - k, F.lit(1.0)), F.lit(0.0))
+        sums = sums + part * low + part * part * ((high - low) / 2)
+    return sums / total
+
+
 def schedule_documents(
     docs: DataFrame, weights=WEIGHTS, schedules=SCHEDULES, share: float = SHARE, most: int = MOST,
     id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", keep: list[str] | None = None,
@@ -100,7 +111,13 @@ def schedule_documents(
     middle = F.col("_before") - F.col("_start") + F.col("_size") / 2
     turns = F.transform(F.sequence(F.lit(0), F.lit(most - 1)), lambda k: middle + k * F.col("_source_size"))
     taken = F.filter(turns, lambda at: at < F.col("_target"))
-    positions = F.transform(taken, lambda at: due(at / F.col("_target"), F.col("_plan")) * F.lit(float(sum(wanted))))
+    # The words of all sources that are due by a document's moment lie before it.
+    demand = [(sum(wanted[k :: len(schedules)]), plan) for k, plan in enumerate(schedules)]
+
+    def words_before(moment):
+        return sum((F.lit(words) * delivered(moment, plan) for words, plan in demand if words), F.lit(0.0))
+
+    positions = F.transform(F.transform(taken, lambda at: due(at / F.col("_target"), F.col("_plan"))), words_before)
     added = {"size": F.col("_size"), "source_size": F.col("_source_size"), "target": F.col("_target"), "positions": positions}
     old = [F.col(row)[c].alias(c) for c in kept.columns if c.lower() not in added]
     return wide.select(*old, *[c.alias(k) for k, c in added.items()])
@@ -116,4 +133,5 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document the mix takes, and where in the training, in order of first position."""
     plan = schedule_documents(documents(spark, tables_dir), keep=["doc_id"])
     taken = F.col("size") * F.size("positions")
-    return plan.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"), "positions").orderBy(F.get("positions", F.lit(0)).asc_nulls_last())
+    return plan.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"), "positions").orderBy(
+        F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")

@@ -112,6 +112,18 @@ def test_mix_meets_its_targets(spark, docs, made):
     assert schedule_documents(_empty(spark)).count() == 0
 
 
+def test_positions_are_the_words_before(spark):
+    rng = random.Random(7)
+    rows = [(k, "w " * rng.randint(0, 30), rng.choice("aaaabbc") if k % 50 else None) for k in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for schedules in (((1.0, 1.0, 1.0), (3.0, 2.0, 1.0), (1.0, 2.0, 3.0)), ((1.0, 0.0), (0.0, 1.0, 5.0, 0.0))):
+        before = 0
+        for r in mixed_documents(docs, schedules=schedules).collect():
+            size = len((r.text or "").split())
+            assert abs(before + size / 2 - r.position) <= 4 * 30  # a document of each source
+            before += size
+
+
 def test_benchmark_passages_and_their_offsets(spark, docs, made):
     _, passage = made
     item = " ".join(passage.split(" ")[10:30])
