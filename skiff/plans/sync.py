@@ -28,6 +28,7 @@ from skiff.plans.config import JobOptions
 from skiff.session import cut_lineage
 from skiff.sources import snapshots
 from skiff.sources.deltas import ChangeTable
+from skiff.sources.keyed import heads
 
 STATUSES = ("uploaded", "skipped_unchanged", "skipped_exists", "dry_run", "failed")
 RESULT_COLUMNS = ["file_id", "path", "depth", "target_key", "status", "modified_time", "size", "etag", "error"]
@@ -76,10 +77,11 @@ def sync_plan(
     opts: JobOptions,
     dry_run: bool | None = None,
     walked: DataFrame | None = None,
+    files: DataFrame | None = None,
 ) -> DataFrame:
-    """One action per selected (file_id, path), compared with the ledger as it was."""
+    """One action per selected (file_id, path), compared with the ledger as it was. ``files`` are the job's files, if they are known."""
     return plan_actions(
-        job_files(catalog, opts, walked=walked),
+        job_files(catalog, opts, walked=walked) if files is None else files,
         job_ledger(ledger, opts.job_id),
         target,
         skip_if_unchanged=opts.skip_if_unchanged,
@@ -194,7 +196,12 @@ def sync_run(
     ``ledger`` is the ledger of all jobs as it was before the run; the new
     snapshot published under ``ledger_root`` keeps other jobs' entries.
     """
-    plan = sync_plan(catalog, ledger, known_objects(spark, target, store, [opts]), opts, walked=walked)
+    known, files = known_objects(spark, target, store, [opts]), None
+    if opts.keep_existing and not hasattr(store, "listing"):  # ask for the job's own keys one by one
+        files = cut_lineage(job_files(catalog, opts, walked=walked))
+        there = heads(files.select(F.col("target_key").alias("key")).distinct(), store)
+        known = target.select("object_key").unionByName(there.select("object_key")).distinct()
+    plan = sync_plan(catalog, ledger, known, opts, walked=walked, files=files)
     return run_plan(spark, plan, ledger, payloads, opts, store, out_dir, ledger_root, stop_on_error)
 
 

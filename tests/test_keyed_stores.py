@@ -103,6 +103,7 @@ class Service:
 def _stocked():
     service = Service()
     service.put_object("b", "k/1", b"one", Metadata={"file_id": "f"})
+    service.put_object("b", "out/same.txt", b"older", Metadata={})
     return service
 
 
@@ -123,3 +124,13 @@ def test_object_service(spark):
     remote = ClientObjectStore("b", _stocked)
     keys = spark.createDataFrame([("k/1",), ("k/2",)], "key string")
     assert [tuple(r) for r in heads(keys, remote).collect()] == [("k/1", 3, "e", {"file_id": "f"})]
+
+
+def test_runs_look_up_their_keys_where_a_bucket_is_not_listed(spark, scratch):
+    cat, payloads, ledger, target = tables(spark)
+    store = ClientObjectStore("b", _stocked)
+    run = sync.sync_run(spark, cat, ledger, target, payloads, opts(keep_existing=True), store, f"{scratch}/r")
+    got = {r.file_id: r.status for r in run.read_results(spark).collect()}
+    assert got == {"f1": "skipped_exists", "f2": "skipped_exists", "f3": "failed", "f4": "failed", "f5": "uploaded", "f6": "uploaded"}
+    with pytest.raises(Exception, match="403"):  # a key that may or may not exist is not taken for absent
+        sync.sync_run(spark, cat, ledger, target, payloads, opts(keep_existing=True, prefix="locked/"), store, f"{scratch}/r2")
