@@ -22,12 +22,13 @@ from skiff.plans.config import JobOptions
 from skiff.plans.sync import TARGET_BYTES_PER_TASK, job_files
 from skiff.sources import snapshots
 
-OUTCOMES = ("kept", "failed", "copied", "replaced", "retained", "deleted")
-
 
 @dataclass
 class MirrorOutput:
-    """Where the run left its tables: an outcome per key, and the new ledger (none after a dry run)."""
+    """Where the run left its tables: an outcome per key, and the new ledger (none after a dry run).
+
+    Outcomes are ``kept``, ``copied``, ``replaced`` and ``failed`` for wanted keys, ``deleted`` and ``retained`` for others.
+    """
 
     outcomes: str
     ledger: str | None

@@ -40,15 +40,12 @@ class _Tree:
         self.tasks = int(options.get("tasks", 32))
         self.settle = float(options.get("settle", 5))
 
-    def _below(self, name: str) -> pd.DataFrame:
-        return self.list_directory(name)
-
     def shares(self, after: str = "", until: str = "") -> list[Directories]:
         """Go down level by level until there are enough directories to share out."""
         seen, level = [], [""]
         while level and len(level) < self.tasks:
             seen += level
-            level = [child for name in level for child in self._entered(self._below(name))]
+            level = [child for name in level for child in self._entered(self.list_directory(name))]
         deep = [level[k :: self.tasks] for k in range(min(self.tasks, len(level)))]
         return [Directories(seen, False, after, until), *[Directories(names, True, after, until) for names in deep]]
 
@@ -59,7 +56,7 @@ class _Tree:
     def read(self, partition: Directories) -> Iterator[tuple]:
         waiting = list(partition.names)
         while waiting:
-            found = self._below(waiting.pop())
+            found = self.list_directory(waiting.pop())
             if partition.deep:
                 waiting += self._entered(found)
             for row in found.drop(columns="is_dir").to_dict("records"):

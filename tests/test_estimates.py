@@ -3,8 +3,6 @@
 import math
 import os
 
-from pyspark.sql import functions as F
-
 from skiff.queries import runs, sketches
 from skiff.queries.oracles import CATALOG_SNAPSHOT_SQL, RUN_RESULTS_SQL
 

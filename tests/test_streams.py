@@ -5,7 +5,6 @@ import os
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from skiff.plans.config import job_options
 from skiff.queries import streams
