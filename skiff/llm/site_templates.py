@@ -32,10 +32,11 @@ PAGES = 5
 #: Lists of template parts up to this many pages are sent to every task.
 BROADCAST_PAGES = 1_000_000
 
+#: Comments, declarations and tags. A quotation mark opens a value only right after an equals sign; what never closes ends with the page.
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)([^>"']*(?:"[^"]*"[^>"']*|'[^']*'[^>"']*)*)>""", re.S
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)([^>=]*(?:=\s*(?:"[^"]*"|'[^']*')?[^>=]*)*)(?:>|\Z)""", re.S
 )
-ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript iframe template".split())
 CONTAINERS = frozenset("article aside details dialog div dl fieldset figure footer form header main menu nav ol section table ul".split())
@@ -54,18 +55,32 @@ NAMES = frozenset(
 )
 
 
-def _is_chrome(tag: str, attributes: str, in_article: bool) -> bool:
+#: Parts that may stand beside those names in the name of such an element, as in ``site-footer`` or ``ad-slot``.
+GENERIC = frozenset(
+    """area article articles bar bottom box button buttons container content form global header inner item items left link links list main
+    outer page policy post posts primary right secondary section side site slot top unit wrap wrapper""".split()
+)
+KEEP, DOUBTFUL, DROP = 0, 1, 2
+
+
+def _judged(tag: str, attributes: str, in_article: bool) -> int:
+    """What an element's name and attributes say: main text, none, or a name like ``related-work`` that leaves it open."""
     if tag in CHROME or (tag == "header" and not in_article):
-        return True
+        return DROP
     if tag in ("html", "body", "article", "main") or not attributes:
-        return False
+        return KEEP
+    verdict = KEEP
     for name, value in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "role" and value in ROLES):
-            return True
-        if name in ("class", "id") and not NAMES.isdisjoint(re.split(r"[^a-z]+", value)):
-            return True
-    return False
+            return DROP
+        if name in ("class", "id"):
+            for parts in (set(re.findall(r"[^\W\d_]+", one)) for one in value.split()):
+                if not NAMES.isdisjoint(parts):
+                    if parts <= NAMES | GENERIC:
+                        return DROP
+                    verdict = DOUBTFUL
+    return verdict
 
 
 def _digest(text: str) -> int:
@@ -73,22 +88,21 @@ def _digest(text: str) -> int:
 
 
 class Page:
-    """One pass over a page: ``containers`` (hash of the source, parent) and ``blocks`` (text, innermost container, in the article)."""
+    """One pass over a page: ``containers``, and ``blocks`` of text, each as its pieces with their innermost container."""
 
     def __init__(self, source: str):
         self.source = source
-        self.containers: list[list] = []  # start, end, container around it, chrome
-        self.blocks: list[tuple[str, int, bool]] = []
+        self.containers: list[list] = []  # start, end, container around it, verdict on its name
+        self.blocks: list[tuple[list[tuple[int, str]], bool]] = []  # pieces, in the article
         stack: list[tuple[str, int, int]] = []  # tag, own or surrounding container, articles open
-        text: list[str] = []
+        text: list[tuple[int, str]] = []
         around, articles, at = -1, 0, 0
 
         def flush() -> None:
-            if text:
-                found = " ".join(html.unescape("".join(text)).split())
-                if found:
-                    self.blocks.append((found, around, articles > 0))
-                text.clear()
+            nonlocal text
+            if any(not piece.isspace() for _, piece in text):
+                self.blocks.append((text, articles > 0))
+            text = []
 
         def close(depth: int, end: int) -> None:
             nonlocal around, articles
@@ -101,7 +115,7 @@ class Page:
 
         while match := TOKEN.search(source, at):
             if match.start() > at:
-                text.append(source[at : match.start()])
+                text.append((around, source[at : match.start()]))
             at = match.end()
             if not match[2]:
                 continue
@@ -110,7 +124,7 @@ class Page:
             if tag in BLOCKS and (not match[1] or depth is not None):
                 flush()
             elif tag == "br":
-                text.append(" ")
+                text.append((around, " "))
             if match[1]:
                 if depth is not None:
                     if tag not in BLOCKS and any(t in BLOCKS for t, _, _ in stack[depth + 1 :]):
@@ -127,19 +141,22 @@ class Page:
                         break
                     if stack[k][0] in CONTAINERS:
                         break
-            chrome = _is_chrome(tag, match[3], articles > 0)
+            if tag == "svg" and match[3].endswith("/"):
+                continue
+            verdict = _judged(tag, match[3], articles > 0)
             if tag in RAW:
                 end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(source, at)
                 at = end.end() if end else len(source)
                 continue
             own = -1
-            if tag in CONTAINERS or chrome:
+            if tag in CONTAINERS or verdict:
                 own = len(self.containers)
-                self.containers.append([match.start(), len(source), around, chrome])
+                self.containers.append([match.start(), len(source), around, verdict])
                 around = own
             articles += tag in ("article", "main")
             stack.append((tag, own, articles))
-        text.append(source[at:])
+        if at < len(source):
+            text.append((around, source[at:]))
         flush()
 
     def digests(self) -> list[int]:
@@ -149,10 +166,15 @@ class Page:
     def main_text(self, template: set[int]) -> str:
         gone: list[bool] = []
         digests = self.digests() if template else [0] * len(self.containers)
-        for (_, _, parent, chrome), digest in zip(self.containers, digests, strict=True):
-            gone.append(chrome or digest in template or (parent >= 0 and gone[parent]))
-        marked = any(article for _, own, article in self.blocks if own < 0 or not gone[own])
-        return "\n".join(t for t, own, article in self.blocks if (own < 0 or not gone[own]) and (article or not marked))
+        for (_, _, parent, verdict), digest in zip(self.containers, digests, strict=True):
+            gone.append(verdict == DROP or digest in template or (parent >= 0 and gone[parent]))
+        found = []
+        for pieces, article in self.blocks:
+            text = "".join(piece for own, piece in pieces if own < 0 or not gone[own])
+            if text := " ".join(html.unescape(text).split()):
+                found.append((text, article))
+        marked = any(article for _, article in found)
+        return "\n".join(text for text, article in found if article or not marked)
 
 
 def _hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -160,7 +182,8 @@ def _hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found, texts = [], []
         for source in batch["html"]:
             page = Page(source or "")
-            whole = {own for _, own, article in page.blocks if article}  # containers with the article's own text
+            # Containers with the article's own text; names that leave it open are left to what recurs.
+            whole = {own for pieces, article in page.blocks if article for own, piece in pieces if not piece.isspace()}
             while more := {page.containers[k][2] for k in whole if k >= 0} - whole:
                 whole |= more
             found.append(sorted({d for k, d in enumerate(page.digests()) if page.containers[k][3] or k not in whole}))

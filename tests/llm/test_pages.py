@@ -17,6 +17,25 @@ def test_main_text_of_odd_markup():
         assert Page(odd).main_text(set()) == text
 
 
+def test_names_and_quotes_take_no_article_text():
+    cases = {
+        "<main><p title=don't>It is here</p><p>Bob's</p></main>": "It is here\nBob's",
+        '<main><div class="related-work">a</div><section class="social-science">b</section><div id=comment-syntax>c</div></main>': "a\nb\nc",
+        '<main><p>One <button>Subscribe</button>two<span class="share">Tweet this</span> <svg><text>logo</text></svg><svg/>3</p></main>': "One two 3",
+        '<div class="site-footer">f</div><div class="main ad-slot">g</div><p data-x="class=ad">h</p><a href=/x/>i</a': "h\ni",
+        '<p title="a > b" hidden>x</p><p>y <a <b': "y",
+    }
+    for source, text in cases.items():
+        assert Page(source).main_text(set()) == text
+
+
+def test_open_names_within_an_article_go_where_they_recur(spark):
+    page = '<main><p>Text {}</p><div class="related-work">{}</div></main>'
+    rows = [(k, f"http://{'ab'[k % 2]}.org/{k}", page.format(k, "See also" if k % 2 else f"Work {k}")) for k in range(12)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {k: f"Text {k}" if k % 2 else f"Text {k}\nWork {k}" for k in range(12)}
+
+
 def test_recurring_subtrees_of_a_host_go(spark):
     rows = [(k, f"http://{'ab'[k % 2]}.org/{k}", f"<div>Visit our shop</div><div><p>Text {k}</p></div>") for k in range(12)]
     rows += [(20, "http://c.org", "<div>Visit our shop</div>"), (21, None, None), (22, "x", "")]
