@@ -98,6 +98,20 @@ def test_shards_are_even_gapless_and_keep_copies_together(spark, docs, made):
     assert shard_documents(_empty(spark)).count() == 0
 
 
+def test_only_copies_above_a_shard_are_divided(spark):
+    copies = {f"text {k} ": 1 + k % 15 for k in range(100)} | {"tenth ": 220, "third ": 700}
+    rows = [(text * 20,) for text, n in copies.items() for _ in range(n)] + [(f"single {k} " * 9,) for k in range(900)]
+    docs = spark.createDataFrame([(k, *r) for k, r in enumerate(rows)], "doc_id long, text string")
+    sizes, shards, slots = Counter(), {}, {}
+    for r in shard_documents(docs, shards=8).collect():
+        sizes[r.shard] += r.size
+        shards.setdefault(r.text, set()).add(r.shard)
+        slots.setdefault(r.shard, []).append(r.slot)
+    assert [text[:5] for text, found in shards.items() if len(found) > 1] == ["third"]
+    assert len(sizes) == 8 and max(sizes.values()) < 1.1 * min(sizes.values())
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+
+
 def test_mix_meets_its_targets(spark, docs, made):
     assert targets([100, 100, 0, 10], [5, 2, 1, 5]) == [200.0, 95.0, 0.0, 20.0]
     got = schedule_documents(docs).collect()
