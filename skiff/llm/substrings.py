@@ -1,20 +1,22 @@
-"""Remove passages that repeat across documents, found by anchors and extended byte by byte.
+"""Remove passages that repeat across documents, found by content-defined chunks.
 
-Every text is hashed from each byte on, and of the hashes in any window of adjoining positions the
-smallest is an anchor. Two texts that share a passage as long as a window with its last hash share
-an anchor in it, wherever it stands; adjoining anchors overlap, so shared ones join to a run. The
-bytes around the ends of each run are then compared with one other document that has the anchor
-there, which gives the passage's exact ends unless that document shares less of it. The document with the smallest id keeps it, all others lose it.
+A gear hash rolls over every text. Where it is the smallest of its neighbourhood a chunk begins, and
+the next such place after a least length ends it, so an insertion moves chunks but changes few. Any
+passage of ``shortest`` bytes holds a whole chunk that every text with the passage cuts alike. Digests
+of chunks therefore tell where texts can share a passage, and only there every stretch of ``shortest``
+bytes is compared, by its digest, with those of all other texts. The result is exact to the byte: a byte
+is shared if it lies in such a stretch that another document has too, and is removed if an earlier one
+(of smaller id) has it. Copies of a whole text count as one text in all this.
 
-Defined results: a null text stays null; a text shorter than the shortest passage has none. Repeats
+Defined results: a null text stays null; a text below the shortest length has no passage. Repeats
 within one document alone are left. Rows of equal id are one document. Documents without an id are
-left as they are. A passage ends at whole characters. Columns called like those added are replaced.
+left as they are. A removed passage ends at whole characters. Columns called like those added are replaced.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
+from functools import cache, partial
 
 import numpy as np
 import pandas as pd
@@ -22,159 +24,193 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skiff.llm.common import broadcast_if_small, documents, stored, text_slices
+from skiff.llm.common import documents, stored
 
-#: Bytes that an anchor hashes, and positions in a window. Anchors lie at most a window apart, so they overlap.
-ANCHOR, WINDOW = 52, 49
-#: The fewest bytes of a repeated passage: those of one window's anchors.
-SHORTEST = ANCHOR + WINDOW - 1
-#: Lists of wanted surroundings for up to this many documents are sent to every task.
-BROADCAST_DOCUMENTS = 1_000_000
+#: The fewest bytes of a repeated passage; fifty words have more.
+SHORTEST = 200
+#: Bytes that the gear hash sees, the least length of a chunk, and bytes of a long text that are hashed at once.
+GEAR, CHUNK, PIECE = 16, 32, 1 << 18
+#: Parts that the rows of one digest are dealt to.
+SALTS = 16
+#: Lists with up to this many numbers in all are sent to every task.
+BROADCAST_NUMBERS = 2_000_000
 
-_value = np.random.default_rng(65_537).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BASE, _MIX = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
-RUNS = "array<struct<start:int,end:int,kept:boolean,head:struct<digest:bigint,doc:bigint>,tail:struct<digest:bigint,doc:bigint>>>"
+_random = np.random.default_rng(65_537)
+_gear = _random.integers(0, 2**16, 256, dtype=np.uint16)
+_value = _random.integers(1, 2**63, 256, dtype=np.uint64)
+_BASE = 0x9E3779B97F4A7C15
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and digests of the anchors of texts that lie one after the other in ``data``."""
-    n = data.size
-    if n < SHORTEST:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+@cache
+def _powers(n: int) -> tuple[np.ndarray, ...]:
+    """Powers of the base and of its inverse, modulo 2**64."""
+    one = np.ones(1, np.uint64)
+    return tuple(np.cumprod(np.concatenate([one, np.full(n, base, np.uint64)])) for base in (_BASE, pow(_BASE, -1, 2**64)))
 
-    def joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        first, second = n + 1 - a.size, n + 1 - b.size  # bytes that each hash covers
-        return a[: n + 1 - first - second] * np.uint64(pow(_BASE, second, 2**64)) + b[first:]
 
-    hashes = [_value[data]]
-    for _ in range(5):
-        hashes.append(joined(hashes[-1], hashes[-1]))
-    digests = joined(joined(hashes[5], hashes[4]), hashes[2])  # 32 + 16 + 4 bytes
-    # Equal hashes in a window differ by place, so that only one of them is taken.
-    keys = (digests ^ (digests >> np.uint64(29))) * _MIX & ~np.uint64(255) | np.arange(digests.size, dtype=np.uint64) & np.uint64(255)
+def _digests(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Digests of stretches of ``data``, each the same wherever it stands."""
+    up, down = _powers(PIECE * 2)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_value[data] * up[: data.size])])
+    return ((sums[ends] - sums[starts]) * down[starts]).view(np.int64)
 
-    def over_window(values: np.ndarray, best: np.ufunc) -> np.ndarray:
-        for shift in (1, 2, 4, 8, 16, WINDOW - 32):
-            values = best(values[:-shift], values[shift:])
-        return values
 
-    least = over_window(keys, np.minimum)
-    rest = np.repeat(offsets[1:], np.diff(offsets))[: least.size] - np.arange(least.size)
-    least[rest < SHORTEST] = 0  # windows that reach into the next text
-    at = np.flatnonzero(over_window(np.pad(least, WINDOW - 1), np.maximum) == keys)
-    return at, digests[at].view(np.int64)
+def _over_window(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
+    have = 1
+    while have < width:
+        step = min(have, width - have)
+        values = best(values[:-step], values[step:])
+        have += step
+    return values
 
 
-def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _reach(shortest: int) -> int:
+    """Places among which one begins a chunk, so that ``shortest`` bytes always hold a chunk with its neighbourhoods."""
+    return (shortest - CHUNK - GEAR) // 4
+
+
+def chunks(data: np.ndarray, shortest: int = SHORTEST) -> tuple[np.ndarray, np.ndarray]:
+    """Where the chunks of a text start and end. They overlap."""
+    hashes, reach = _gear[data], _reach(shortest)
+    for k in (1, 2, 4, 8):
+        hashes = (hashes[:-k] << k) + hashes[k:]
+    least = _over_window(hashes, reach, np.minimum).astype(np.int32)
+    at = np.flatnonzero(_over_window(np.pad(least, reach - 1, constant_values=-1), reach, np.maximum) == hashes)
+    end = np.searchsorted(at, at + CHUNK)
+    whole = end < at.size
+    return at[whole], at[end[whole]]
+
+
+def _pieces(text: bytes, shortest: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Pieces of a text that overlap, so that every stretch of ``shortest`` bytes lies in one."""
+    data = np.frombuffer(text, np.uint8)
+    for at in range(0, max(1, data.size - shortest + 1), PIECE):
+        yield at, data[at : at + PIECE + shortest - 1]
+
+
+def _batch(names: list[str], columns: list[list[np.ndarray]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *c])) for c in columns], names=names)
+
+
+def _chunked(batches: Iterator[pa.RecordBatch], shortest: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in (batch.slice(k, 256) for k in range(0, batch.num_rows, 256)):
+            owners, found = [], []
+            for owner, text in zip(rows.column(0).to_pylist(), rows.column(1), strict=True):
+                for _, data in _pieces(text.as_buffer(), shortest):
+                    found.append(np.unique(_digests(data, *chunks(data, shortest))))
+                    owners.append(np.full(found[-1].size, owner))
+            yield _batch(["owner", "digest"], [owners, found])
+
+
+def _stretches(batches: Iterator[pa.RecordBatch], shortest: int) -> Iterator[pa.RecordBatch]:
+    """Every stretch of ``shortest`` bytes whose chunks all occur in other texts."""
+    margin = _reach(shortest) - 1
     for batch in batches:
-        ids = batch.column(0).to_numpy(zero_copy_only=False)
-        for first, _, offsets, data in text_slices(batch.column(1)):
-            at, digests = anchors(data, offsets)
-            row = np.searchsorted(offsets, at, side="right") - 1
-            columns = [ids[first + row].astype(np.int64), digests, (at - offsets[row]).astype(np.int32)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "digest", "start"])
-
-
-def _runs(ids: pd.Series, lists: pd.Series) -> pd.Series:
-    """Join overlapping anchors, those that the document keeps apart from those that it loses."""
-    out = []
-    for own, found in zip(ids, lists, strict=True):
-        runs: list[dict] = []
-        for a in sorted(found, key=lambda a: (a["doc"] > own, a["start"])):
-            start, kept, edge = a["start"], a["doc"] > own, {"digest": a["digest"], "doc": a["doc"]}
-            if runs and runs[-1]["kept"] == kept and start <= runs[-1]["end"]:
-                runs[-1] |= {"end": start + ANCHOR, "tail": edge}
-            else:
-                runs.append({"start": start, "end": start + ANCHOR, "kept": kept, "head": edge, "tail": edge})
-        out.append(runs)
-    return pd.Series(out, dtype=object)
-
-
-def _surroundings(texts: pd.Series, wanted: pd.Series) -> pd.Series:
-    """The bytes before and after the first place of each wanted anchor."""
-    out = []
-    for text, digests in zip(texts, wanted, strict=True):
-        raw, left, found = (text or "").encode(), set(digests), []
-        for at, digest in zip(*(x.tolist() for x in anchors(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]))), strict=True):
-            if digest in left:
-                left.remove(digest)
-                end = at + ANCHOR
-                found.append({"digest": digest, "before": raw[max(0, at - SHORTEST) : at], "after": raw[end : end + SHORTEST]})
-        out.append(found)
-    return pd.Series(out, dtype=object)
-
-
-def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    out: list[tuple[int, int]] = []
-    for a, b in sorted(spans):
-        if out and a <= out[-1][1]:
-            out[-1] = (out[-1][0], max(b, out[-1][1]))
-        else:
-            out.append((a, b))
-    return out
-
-
-def _same(a: bytes, b: bytes) -> int:
-    return len(os.path.commonprefix([a, b]))
-
-
-def _cleaned(texts: pd.Series, runs: pd.Series, around: pd.Series) -> pd.DataFrame:
+        for k in range(batch.num_rows):
+            owner, doc, text, repeated = (c[k] for c in batch.columns)
+            known = repeated.values.to_numpy()
+            for first, data in _pieces(text.as_buffer(), shortest):
+                start, end = chunks(data, shortest)
+                new = np.concatenate([[0], np.cumsum(~np.isin(_digests(data, start, end), known))])
+                at = np.arange(data.size - shortest + 1)
+                # The chunks that every text with this stretch cuts alike.
+                low = np.searchsorted(start, at + margin)
+                high = np.searchsorted(end, at + shortest - GEAR - margin, side="right")
+                at = at[(low < high) & (new[np.maximum(low, high)] == new[low])]
+                if at.size:
+                    same = [np.full(at.size, x.as_py()) for x in (owner, doc)]
+                    yield _batch(["owner", "doc", "start", "digest"], [[same[0]], [same[1]], [at + first], [_digests(data, at, at + shortest)]])
+
+
+def _repeated(found: DataFrame, owner: str) -> DataFrame:
+    """``found`` where its digest has several owners, with the smallest (``first``). Rows of a frequent digest are dealt to several tasks."""
+    salt = F.pmod(F.xxhash64(owner, F.lit(7)), F.lit(SALTS)).cast("int")
+    several = found.groupBy("digest").agg(F.min(owner).alias("first"), F.max(owner).alias("last"), F.bit_or(F.call_function("shiftleft", F.lit(1), salt)).alias("salts"))
+    used = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda k: F.call_function("getbit", F.col("salts"), k) == 1)
+    several = several.where("first < last").select("digest", "first", F.explode(used).alias("salt"))
+    return found.withColumn("salt", salt).join(several, ["digest", "salt"])
+
+
+def _sent_if_small(lists: DataFrame, column: str) -> DataFrame:
+    """Stored ``lists``, marked to be sent to every task if they are small in all."""
+    total = lists.agg(F.sum(F.greatest(F.size(column), F.lit(0)) + 4)).first()[0] or 0
+    return F.broadcast(lists) if total <= BROADCAST_NUMBERS else lists
+
+
+def _spans(marks: np.ndarray, shortest: int) -> list[tuple[int, int]]:
+    """Stretches that start at ``marks`` (sorted), joined where they meet."""
+    if not marks.size:
+        return []
+    gaps = np.flatnonzero(np.diff(marks) > shortest)
+    return list(zip(marks[np.r_[0, gaps + 1]].tolist(), (marks[np.r_[gaps, marks.size - 1]] + shortest).tolist(), strict=True))
+
+
+#: What a text with passages is: the only one of its kind, or a copy.
+ONLY, FIRST, LATER = 1, 2, 3
+
+
+def _cleaned(texts: pd.Series, copies: pd.Series, places: pd.Series, shortest: int) -> pd.DataFrame:
     rows = []
-    for text, found, others in zip(texts, runs, around, strict=True):
-        if text is None or found is None or not len(found):
+    for text, copy, blocks in zip(texts, copies, places, strict=True):
+        if text is None or not copy:
             rows.append((text, 0, 0))
             continue
-        raw, known = text.encode(), {(o["digest"], o["doc"]): o for o in (() if others is None else others)}
-        spans: dict[bool, list[tuple[int, int]]] = {False: [], True: []}
-        for r in found:
-            start, end = r["start"], r["end"]
-            if head := known.get((r["head"]["digest"], r["head"]["doc"])):
-                start -= _same(raw[max(0, start - SHORTEST) : start][::-1], head["before"][::-1])
-            if tail := known.get((r["tail"]["digest"], r["tail"]["doc"])):
-                end += _same(raw[end : end + SHORTEST], tail["after"])
-            spans[bool(r["kept"])].append((start, end))
-        whole = []
-        for some in (spans[False], spans[False] + spans[True]):
-            long = [(a, b) for a, b in _merged(some) if b - a >= SHORTEST]
-            for k, (a, b) in enumerate(long):
-                while a < b and raw[a] & 0xC0 == 0x80:
-                    a += 1
-                while a < b < len(raw) and raw[b] & 0xC0 == 0x80:
-                    b -= 1
-                long[k] = (a, b)
-            whole.append(long)
-        kept, at = [], 0
-        for a, b in whole[0]:
+        raw = text.encode()
+        if copy == LATER:
+            rows.append(("", len(raw), len(raw)))
+            continue
+        spans = []
+        for kind in ("shared", "earlier"):
+            found = sorted((b["block"], b[kind]) for b in (() if blocks is None else blocks))
+            bits = np.unpackbits(np.array([m for _, m in found], np.int64).view(np.uint8), bitorder="little")
+            base = np.repeat(np.array([b for b, _ in found], np.int64) * 64, 64) + np.tile(np.arange(64), len(found))
+            spans.append(_spans(base[bits == 1], shortest))
+        kept, at, removed = [], 0, 0
+        for a, b in spans[1]:
+            while a < b and raw[a] & 0xC0 == 0x80:
+                a += 1
+            while a < b < len(raw) and raw[b] & 0xC0 == 0x80:
+                b -= 1
             kept.append(raw[at:a])
-            at = b
-        removed, shared = (sum(b - a for a, b in spans) for spans in whole)
+            at, removed = b, removed + b - a
+        shared = len(raw) if copy == FIRST else sum(b - a for a, b in spans[0])
         rows.append((b"".join([*kept, raw[at:]]).decode() if removed else text, shared, removed))
     return pd.DataFrame(rows, columns=["text", "shared_bytes", "removed_bytes"])
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shortest: int = SHORTEST) -> DataFrame:
     """``docs`` without repeated passages, with ``shared_bytes`` (in passages that other documents have too) and ``removed_bytes``."""
-    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    # Used twice and not stored: hashing the texts again costs less than keeping a row for every anchor.
-    found = texts.mapInArrow(_anchored, "id long, digest long, start int")
-    repeated = found.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    other = F.when(F.col("id") == F.col("first"), F.col("last")).otherwise(F.col("first"))
-    lists = found.join(repeated, "digest").groupBy("id").agg(F.collect_set(F.struct("start", "digest", other.alias("doc"))).alias("found"))
-    runs = stored(lists.select("id", F.pandas_udf(_runs, RUNS)("id", "found").alias("runs")), "repeated-runs")
-
-    # What the other document has around the ends of each run.
-    ends = runs.select("id", F.explode(F.array_distinct(F.flatten(F.transform("runs", lambda r: F.array(r["head"], r["tail"]))))).alias("end")).select("id", "end.*")
-    wanted = stored(ends.groupBy(F.col("doc").alias("id")).agg(F.collect_set("digest").alias("wanted")), "wanted-surroundings")
-    look = F.pandas_udf(_surroundings, "array<struct<digest:bigint,before:binary,after:binary>>")
-    seen = texts.join(broadcast_if_small(wanted, BROADCAST_DOCUMENTS), "id").select(F.col("id").alias("doc"), F.explode(look("text", "wanted")).alias("seen"))
-    seen = seen.groupBy("doc", "seen.digest").agg(F.min(F.struct("seen.before", "seen.after")).alias("seen"))
-    around = ends.join(seen, ["doc", "digest"]).groupBy("id").agg(F.collect_list(F.struct("digest", "doc", "seen.before", "seen.after")).alias("_around"))
-    lists = stored(runs.join(around, "id", "left").select(F.col("id").alias("_id"), F.col("runs").alias("_runs"), "_around"), "repeated-passages")
+    text, own = F.col(text_col).cast("string"), F.col(id_col).cast("long")
+    owner = F.when(own.isNotNull() & (F.octet_length(text) >= shortest), F.xxhash64(text, F.octet_length(text)))
+    texts = docs.select(own.alias("doc"), owner.alias("owner"), text.cast("binary").alias("text")).where("owner is not null")
+    firsts = texts.groupBy("owner").agg(F.min("doc").alias("doc"), (F.min("doc") < F.max("doc")).alias("copied"))
+    firsts = stored(firsts, "first-copies")
+
+    # Used twice and not stored: hashing the texts again costs less than keeping a row for every chunk.
+    found = texts.select("owner", "text").mapInArrow(partial(_chunked, shortest=shortest), "owner long, digest long")
+    lists = _repeated(found, "owner").groupBy("owner").agg(F.collect_set("digest").alias("repeated"))
+    lists = stored(lists.join(firsts, "owner").select("owner", "doc", "repeated"), "repeated-chunks")
+    likely = texts.join(_sent_if_small(lists, "repeated"), ["owner", "doc"]).select("owner", "doc", "text", "repeated")
+    stretches = stored(likely.mapInArrow(partial(_stretches, shortest=shortest), "owner long, doc long, start long, digest long"), "likely-passages")
+
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("start") % 64).cast("int"))
+    blocks = _repeated(stretches, "doc").groupBy("owner", F.floor(F.col("start") / 64).alias("block"))
+    blocks = blocks.agg(F.bit_or(bit).alias("shared"), F.bit_or(F.when(F.col("first") < F.col("doc"), bit).otherwise(F.lit(0))).alias("earlier"))
+    places = blocks.groupBy("owner").agg(F.collect_list(F.struct("block", "shared", "earlier")).alias("_places"))
+    places = firsts.join(places, "owner", "left").where("copied or _places is not null")
+    places = stored(places.select(F.col("owner").alias("_owner"), F.col("doc").alias("_first"), F.col("copied").alias("_copied"), "_places"), "repeated-passages")
 
     kept = [c for c in docs.columns if c.lower() not in ("shared_bytes", "removed_bytes")]
-    joined = docs.select(*kept).join(lists, F.col(id_col).cast("long") == F.col("_id"), "left")
-    clean = F.pandas_udf(_cleaned, "text string, shared_bytes long, removed_bytes long")
-    joined = joined.withColumn("_clean", clean(F.col(text_col).cast("string"), F.col("_runs"), F.col("_around")))
+    joined = docs.select(*kept, owner.alias("_own")).join(_sent_if_small(places, "_places"), F.col("_own") == F.col("_owner"), "left")
+
+    copy = F.when(F.col("_first").isNull(), 0).when(F.col("_first") < own, LATER).when(F.col("_copied"), FIRST).otherwise(ONLY)
+
+    def clean(texts: pd.Series, copies: pd.Series, places: pd.Series) -> pd.DataFrame:
+        return _cleaned(texts, copies, places, shortest)
+
+    cleaned = F.pandas_udf(clean, "text string, shared_bytes long, removed_bytes long")
+    joined = joined.withColumn("_clean", cleaned(text, copy, "_places"))
     out = [F.col("_clean.text").alias(c) if c == text_col else F.col(c) for c in kept]
     return joined.select(*out, "_clean.shared_bytes", "_clean.removed_bytes")
 

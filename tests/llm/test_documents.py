@@ -189,12 +189,43 @@ def test_every_shared_passage_goes_to_its_exact_ends(spark):
         rows += [(k, f"{prose(k % 20)}<{passage}>{prose(9)}"), (k + 1, f"{a}[{passage}]{b}")]
         if len(passage.encode()) >= 100:
             left[k + 1] = (f"{a}[]{b}", len(passage.encode()))
-    got = {r.doc_id: r for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    got = {r.doc_id: r for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), shortest=100).collect()}
     assert len(left) > 250
     assert {k: (got[k].text, got[k].removed_bytes) for k in left} == left
     assert all(got[k - 1].shared_bytes == n and not got[k - 1].removed_bytes for k, (_, n) in left.items())
 
 
+def test_repeats_equal_a_comparison_of_all_stretches(spark):
+    rng, least = random.Random(4), 100
+    source = "".join(rng.choices("abc é", k=3000)) + "=" * 300
+    rows = [(900, None), (901, ""), (None, source), (902, source[:700]), (903, source[:700]), (902, source[:700])]
+    for k in range(150):  # overlapping passages of one source between letters of their own
+        parts = []
+        for _ in range(rng.randint(0, 4)):
+            at = rng.randrange(len(source))
+            parts += [source[at : at + rng.randint(40, 260)], "".join(rng.choices("xyzü", k=rng.randint(0, 60)))]
+        rows.append((k, "".join(parts)))
+    owners = {}
+    for k, text in rows:
+        raw = (text or "").encode()
+        for i in range(len(raw) - least + 1) if k is not None else ():
+            owners.setdefault(raw[i : i + least], set()).add(k)
+    got = {(r.doc_id, r.shared_bytes, r.removed_bytes, r.text) for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), shortest=least).collect()}
+    want = set()
+    for k, text in rows:
+        raw = (text or "").encode()
+        shared, gone = set(), set()
+        for i in range(len(raw) - least + 1) if k is not None else ():
+            others = owners[raw[i : i + least]]
+            shared |= set(range(i, i + least)) if len(others) > 1 else set()
+            gone |= set(range(i, i + least)) if min(others) < k else set()
+        for i in range(1, len(raw)):  # a character is removed whole or not at all
+            if raw[i] & 0xC0 == 0x80 and (i in gone) != (i - 1 in gone):
+                gone -= {i - 1, i}
+        want.add((k, len(shared), len(gone), None if text is None else bytes(b for i, b in enumerate(raw) if i not in gone).decode()))
+    assert got == want and sum(r[2] > 0 for r in want) > 50
+
+
 def test_quality_statistics_and_outliers(spark, docs, made):
     got = {r.doc_id: r for r in judge_quality(docs).collect()}
     for k, text, *_ in made[0]:
