@@ -19,9 +19,10 @@ from skiff.operators import ledger as ledger_ops
 from skiff.operators.audit import backlog_by_job
 from skiff.operators.audit import refresh_backlog as refresh_backlog_op
 from skiff.operators.batches import copy_batches as copy_batches_op
+from skiff.operators.csvfiles import csv_records
 from skiff.operators.select import limit_files as limit_op
 from skiff.operators.tree import starts_frame, walk
-from skiff.plans import all_jobs, mirror
+from skiff.plans import all_jobs, mirror, relocate
 from skiff.plans import sync as sync_ops
 from skiff.plans.config import InvalidJob, all_job_options, job_options, validate_jobs
 from skiff.session import cut_lineage, work_dir
@@ -246,6 +247,26 @@ def mirror_run(spark: SparkSession, tables_dir: str, job_id: str | None = None)
     return spark.read.parquet(run.outcomes)
 
 
+def load_csv_files(spark: SparkSession, tables_dir: str, job_id: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """The records of all CSV files that a job copies. Unreadable files are listed with their reasons under ``out_dir``/quarantine."""
+    t, opts, cat = _ctx(spark, tables_dir, job_id)
+    files = limit_op(sync_ops.job_selection(cat, opts), opts.limit).where(F.lower("name").endswith(".csv")).select("file_id").distinct()
+    sound = cut_lineage(content.copy_checks(files, t.item_payloads).where("copy_error IS NULL").select("file_id"))
+    out = out_dir or work_dir(spark, "csv-files")
+    csv_records(content.with_bytes(sound, t.item_payloads)).write.parquet(f"{out}/parsed")
+    parsed = spark.read.parquet(f"{out}/parsed")
+    parsed.where("reason IS NOT NULL").select("file_id", "reason").write.parquet(f"{out}/quarantine")
+    return parsed.where("reason IS NULL").drop("reason")
+
+
+def relocate_objects(spark: SparkSession, tables_dir: str, store, job_id: str | None = None) -> DataFrame:
+    """Move the objects of a job's moved or renamed files within the bucket ``store``; what became of each."""
+    t, opts, cat = _ctx(spark, tables_dir, job_id)
+    out = work_dir(spark, "relocation")
+    run = relocate.relocate_objects(spark, cat, t.sync_ledger, t.target_objects, opts, store, out, f"{out}/ledger")
+    return spark.read.parquet(run.outcomes)
+
+
 def _all_jobs(spark: SparkSession, tables_dir: str, out: str):
     """Run all valid jobs. Jobs that are not run are listed with their reasons under ``out``/invalid_jobs."""
     t = Tables(spark, tables_dir)

@@ -106,6 +106,17 @@ class FileObjectStore:
         _, base = self._open()
         self._write_atomic(f"{base}/meta/{self._name(sidecar['object_key'])}.json", json.dumps(sidecar, ensure_ascii=True).encode("ascii"))
 
+    def copy(self, key: str, to: str) -> str:
+        """Give the object at ``key`` a second key, with the same bytes and metadata; returns its ETag.
+
+        The files with the bytes never change, so both descriptions can name them.
+        """
+        found = self.head(key)
+        if found is None:
+            raise FileNotFoundError(key)
+        self._describe({**found, "object_key": to})
+        return found["etag"]
+
     def delete(self, key: str) -> None:
         self._describe({"object_key": key, "deleted": True})
 
