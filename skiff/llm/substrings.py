@@ -3,9 +3,9 @@
 A gear hash rolls over every text. Where it is the smallest of its neighbourhood a chunk begins, and
 the next such place after a least length ends it, so an insertion moves chunks but changes few. Any
 passage of ``shortest`` bytes holds a whole chunk that every text with the passage cuts alike. Digests
-of chunks therefore tell where texts can share a passage, and only there every stretch of ``shortest``
-bytes is compared, by its digest, with those of all other texts. Stretches are spared this where all texts
-with a chunk have the same chunks around it: they share the stretch as well. The result is exact to the byte: a byte
+of chunks therefore tell where texts can share a passage. There, stretches of ``shortest`` bytes are compared with those of all
+other texts: first in groups of neighbours, by a digest of what all of them cover and one of what any covers, and one by one only
+where texts agree in the first and differ in the second. The result is exact to the byte: a byte
 is shared if it lies in such a stretch that another document has too, and is removed if an earlier one
 (of smaller id) has it. Copies of a whole text count as one text in all this.
 
@@ -104,82 +104,95 @@ def _chunked(batches: Iterator[pa.RecordBatch], shortest: int) -> Iterator[pa.Re
             yield _batch(["owner", "digest"], [owners, found])
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch], shortest: int) -> Iterator[pa.RecordBatch]:
-    """The repeated chunks of each text, with digests of what lies left and right of them."""
+def _groups(data: np.ndarray, shortest: int) -> tuple[np.ndarray, ...]:
+    """Groups of up to ``_reach`` successive stretches, told apart by their place before a chunk that all texts with the stretch cut alike.
+
+    Gives the first and last stretch of each group, where what all of its stretches cover starts and ends, and its chunk.
+    """
+    start, end = chunks(data, shortest)
+    width = _reach(shortest)
+    home = start - width + 1  # the last stretch that belongs to each chunk; the others lie before it
+    first, last = np.maximum(np.concatenate([[0], home[:-1] + 1])[: start.size], 0), np.minimum(home, data.size - shortest)
+    far, near = (home - first) // width, (home - last) // width
+    n = np.where(first <= last, far - near + 1, 0)
+    chunk = np.repeat(np.arange(start.size), n)
+    until = home[chunk] - width * (far[chunk] - np.arange(chunk.size) + np.repeat(np.cumsum(n) - n, n))
+    since = until - width + 1
+    return np.maximum(since, first[chunk]), np.minimum(until, last[chunk]), until, since + shortest, chunk, start, end
+
+
+def _contexts(data: np.ndarray, first: np.ndarray, last: np.ndarray, until: np.ndarray, shortest: int) -> np.ndarray:
+    """Digests of all that the stretches of each group cover. Where they are equal, all stretches are."""
+    return _digests(data, first, last + shortest) * 31 + (until - first)
+
+
+def _surroundings(batches: Iterator[pa.RecordBatch], shortest: int) -> Iterator[pa.RecordBatch]:
+    """Groups of stretches that hold repeated chunks only: digests of what all stretches cover, and of what any covers."""
     for batch in batches:
         for k in range(batch.num_rows):
             owner, doc, text, repeated = (c[k] for c in batch.columns)
             found = []
             for _, data in _pieces(text.as_buffer(), shortest):
-                start, end = chunks(data, shortest)
-                digests = _digests(data, start, end)
-                gaps = np.diff(start)
-                beside = np.stack([digests, np.concatenate([[0], digests[:-1] * 31 + gaps])[: start.size], np.concatenate([digests[1:] * 31 + gaps, [0]])[: start.size]])
-                found.append(beside[:, np.isin(digests, repeated.values.to_numpy())])
+                first, last, core, core_end, chunk, start, end = _groups(data, shortest)
+                new = np.concatenate([[0], np.cumsum(~np.isin(_digests(data, start, end), repeated.values.to_numpy()))])
+                sure = np.searchsorted(end, core_end - GEAR - _reach(shortest) + 1, side="right")
+                likely = new[np.maximum(sure, chunk + 1)] == new[chunk]
+                first, last, core, core_end = (c[likely] for c in (first, last, core, core_end))
+                found.append(np.stack([_digests(data, core, core_end), _contexts(data, first, last, core, shortest)]))
             rows = np.unique(np.concatenate(found, axis=1), axis=1)
             same = [np.full(rows.shape[1], x.as_py()) for x in (owner, doc)]
-            yield _batch(["owner", "doc", "digest", "before", "after"], [[c] for c in (*same, *rows)])
-
-
-#: What is known of a repeated chunk: all texts with it have the same chunk before it, or after it; an earlier document has it.
-BEFORE, AFTER, EARLIER = 1, 2, 4
+            yield _batch(["owner", "doc", "digest", "context"], [[c] for c in (*same, *rows)])
 
 
-def _settled(data: np.ndarray, digests: np.ndarray, known: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Stretches whose chunks all occur in other texts: those to compare, those shared for certain, those of an earlier document for certain.
-
-    ``digests`` (sorted) are the text's repeated chunks, and ``known`` what is known of each.
-    """
-    start, end = chunks(data, shortest)
-    own = _digests(data, start, end)
-    place = np.minimum(np.searchsorted(digests, own), digests.size - 1)
-    flags = np.where(digests[place] == own, known[place] | 8, 0)
+#: What is known of a group of stretches: its core has other contexts too; other documents have this one; an earlier one has.
+MIXED, SHARED, EARLIER = 1, 2, 4
 
-    def lacking(flag: int) -> np.ndarray:
-        return np.concatenate([[0], np.cumsum(flags & flag == 0)])
 
-    at, margin = np.arange(data.size - shortest + 1), _reach(shortest) - 1
-    # The chunks that every text with this stretch cuts alike.
-    low = np.searchsorted(start, at + margin)
-    high = np.searchsorted(end, at + shortest - GEAR - margin, side="right")
-    new = lacking(8)
-    likely = (low < high) & (new[np.maximum(low, high)] == new[low])
-    at, low = at[likely], low[likely]
-    # From the first of them, the same chunks follow in all its texts up to both ends of the stretch.
-    left, right = np.searchsorted(start, at, side="right") - 1, np.searchsorted(end, at + shortest)
-    before, after = lacking(BEFORE), lacking(AFTER)
-    sure = (left >= 0) & (right < start.size)
-    sure &= (before[low + 1] == before[np.maximum(left, 0) + 1]) & (after[np.minimum(right, start.size)] == after[low])
-    return at[~sure], at[sure], at[sure & (flags[low] & EARLIER > 0)]
+def _judged(data: np.ndarray, contexts: np.ndarray, known: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Stretches that other texts may have, and what is known of each. ``contexts`` are sorted."""
+    first, last, core, *_ = _groups(data, shortest)
+    own = _contexts(data, first, last, core, shortest)
+    place = np.minimum(np.searchsorted(contexts, own), contexts.size - 1)
+    flags = np.where(contexts[place] == own, known[place], 0)
+    first, n, flags = (c[flags > 0] for c in (first, last - first + 1, flags))
+    return np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum()), np.repeat(flags, n)
 
 
-def _sorted(chunks_known: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(chunks_known[0])
-    return chunks_known[0][order], chunks_known[1][order]
+def _merged(contexts: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Contexts in order, each once with all that is known of it."""
+    order = np.argsort(contexts)
+    contexts, first = np.unique(contexts[order], return_index=True)
+    return contexts, np.bitwise_or.reduceat(known[order], first)
 
 
 def _stretches(batches: Iterator[pa.RecordBatch], shortest: int) -> Iterator[pa.RecordBatch]:
-    """The stretches that have to be compared."""
+    """The stretches that have to be compared: those of mixed groups, from the first document with each context."""
     for batch in batches:
         for k in range(batch.num_rows):
-            owner, doc, text, digests, known = (c[k] for c in batch.columns)
-            digests, known = _sorted([digests.values.to_numpy(), known.values.to_numpy()])
+            owner, doc, text, *lists = (c[k] for c in batch.columns)
+            lists = _merged(*(c.values.to_numpy() for c in lists))
+            if not (lists[1] & (MIXED | EARLIER) == MIXED).any():
+                continue
             for first, data in _pieces(text.as_buffer(), shortest):
-                at = _settled(data, digests, known, shortest)[0]
+                at, flags = _judged(data, *lists, shortest)
+                due = flags & (MIXED | EARLIER) == MIXED
+                at, others = at[due], (flags[due] & SHARED) // SHARED
                 if at.size:
                     same = [np.full(at.size, x.as_py()) for x in (owner, doc)]
-                    yield _batch(["owner", "doc", "start", "digest"], [[same[0]], [same[1]], [at + first], [_digests(data, at, at + shortest)]])
+                    yield _batch(["owner", "doc", "others", "start", "digest"], [[c] for c in (*same, others, at + first, _digests(data, at, at + shortest))])
 
 
-def _repeated(found: DataFrame, owner: str, more: Column | None = None) -> DataFrame:
-    """``found`` where its digest has several owners, with the smallest (``first``) and ``more`` about all its rows.
+def _repeated(found: DataFrame, least: str, most: Column | None = None) -> DataFrame:
+    """``found`` where its digest has several values of ``least``, with the smallest as ``first``; ``most`` replaces it for the largest.
 
     Rows of a frequent digest are dealt to several tasks.
     """
-    salt = F.pmod(F.xxhash64(owner, F.lit(7)), F.lit(SALTS)).cast("int")
-    several = found.groupBy("digest").agg(F.min(owner).alias("first"), F.max(owner).alias("last"), F.bit_or(F.call_function("shiftleft", F.lit(1), salt)).alias("salts"), (F.lit(0) if more is None else more).alias("more"))
+    salt = F.pmod(F.xxhash64("owner", F.lit(7)), F.lit(SALTS)).cast("int")
+    several = found.groupBy("digest").agg(
+        F.min(least).alias("first"), F.max(F.col(least) if most is None else most).alias("last"), F.bit_or(F.call_function("shiftleft", F.lit(1), salt)).alias("salts")
+    )
     used = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda k: F.call_function("getbit", F.col("salts"), k) == 1)
-    several = several.where("first < last").select("digest", "first", "more", F.explode(used).alias("salt"))
+    several = several.where("first < last").select("digest", "first", F.explode(used).alias("salt"))
     return found.withColumn("salt", salt).join(several, ["digest", "salt"])
 
 
@@ -201,9 +214,9 @@ def _spans(marks: np.ndarray, shortest: int) -> list[tuple[int, int]]:
 ONLY, FIRST, LATER = 1, 2, 3
 
 
-def _cleaned(texts: pd.Series, copies: pd.Series, digests: pd.Series, known: pd.Series, places: pd.Series, shortest: int) -> pd.DataFrame:
+def _cleaned(texts: pd.Series, copies: pd.Series, contexts: pd.Series, known: pd.Series, places: pd.Series, shortest: int) -> pd.DataFrame:
     rows = []
-    for text, copy, *chunks_known, blocks in zip(texts, copies, digests, known, places, strict=True):
+    for text, copy, *lists, blocks in zip(texts, copies, contexts, known, places, strict=True):
         if text is None or not copy:
             rows.append((text, 0, 0))
             continue
@@ -212,11 +225,12 @@ def _cleaned(texts: pd.Series, copies: pd.Series, digests: pd.Series, known: pd.
             rows.append(("", len(raw), len(raw)))
             continue
         sure: list[list[np.ndarray]] = [[], []]
-        if chunks_known[0] is not None:
-            chunks_known = _sorted([np.asarray(c, np.int64) for c in chunks_known])
+        if lists[0] is not None:
+            lists = _merged(*(np.asarray(c, np.int64) for c in lists))
             for first, data in _pieces(raw, shortest):
-                for some, at in zip(sure, _settled(data, *chunks_known, shortest)[1:], strict=True):
-                    some.append(at + first)
+                at, flags = _judged(data, *lists, shortest)
+                for some, flag in zip(sure, (SHARED, EARLIER), strict=True):
+                    some.append(at[flags & flag > 0] + first)
         spans = []
         for kind, some in zip(("shared", "earlier"), sure, strict=True):
             found = sorted((b["block"], b[kind]) for b in (() if blocks is None else blocks))
@@ -249,32 +263,33 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lists = _repeated(found, "owner").groupBy("owner").agg(F.collect_set("digest").alias("repeated"))
     lists = stored(lists.join(firsts, "owner").select("owner", "doc", "repeated"), "repeated-chunks")
     likely = texts.join(_sent_if_small(lists, "repeated"), ["owner", "doc"]).select("owner", "doc", "text", "repeated")
-    beside = stored(likely.mapInArrow(partial(_neighbours, shortest=shortest), "owner long, doc long, digest long, before long, after long"), "chunk-neighbours")
-    same = [F.when(F.min(c) == F.max(c), flag).otherwise(0) for c, flag in (("before", BEFORE), ("after", AFTER))]
-    known = _repeated(beside, "doc", same[0] + same[1]).groupBy("owner", "doc", "digest")
-    known = known.agg((F.first("more") + F.when(F.first("first") < F.col("doc"), EARLIER).otherwise(0)).cast("long").alias("known"))
-    known = known.groupBy("owner", "doc").agg(F.collect_list(F.struct("digest", "known")).alias("c"))
-    known = stored(known.select("owner", "doc", F.col("c.digest").alias("digests"), F.col("c.known").alias("known")), "known-chunks")
-    likely = texts.join(_sent_if_small(known, "known"), ["owner", "doc"]).select("owner", "doc", "text", "digests", "known")
-    stretches = stored(likely.mapInArrow(partial(_stretches, shortest=shortest), "owner long, doc long, start long, digest long"), "likely-passages")
+    around = stored(likely.mapInArrow(partial(_surroundings, shortest=shortest), "owner long, doc long, digest long, context long"), "contexts")
+    mixed = _repeated(around, "context").select("owner", "doc", "context", F.lit(MIXED).alias("known"))
+    flags = F.when(F.col("first") < F.col("doc"), SHARED | EARLIER).otherwise(SHARED)
+    shared = _repeated(around.select("owner", "doc", F.col("context").alias("digest")), "doc").select("owner", "doc", F.col("digest").alias("context"), flags.alias("known"))
+    known = mixed.unionByName(shared).groupBy("owner", "doc").agg(F.collect_list(F.struct("context", F.col("known").cast("long").alias("known"))).alias("c"))
+    known = stored(known.select("owner", "doc", F.col("c.context").alias("contexts"), F.col("c.known").alias("known")), "known-contexts")
+    likely = texts.join(_sent_if_small(known, "known"), ["owner", "doc"]).select("owner", "doc", "text", "contexts", "known")
+    stretches = likely.mapInArrow(partial(_stretches, shortest=shortest), "owner long, doc long, others long, start long, digest long")
+    stretches = stored(stretches, "likely-passages")
 
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("start") % 64).cast("int"))
-    blocks = _repeated(stretches, "doc").groupBy("owner", F.floor(F.col("start") / 64).alias("block"))
+    blocks = _repeated(stretches, "doc", F.col("doc") + F.col("others")).groupBy("owner", F.floor(F.col("start") / 64).alias("block"))
     blocks = blocks.agg(F.bit_or(bit).alias("shared"), F.bit_or(F.when(F.col("first") < F.col("doc"), bit).otherwise(F.lit(0))).alias("earlier"))
     places = blocks.groupBy("owner").agg(F.collect_list(F.struct("block", "shared", "earlier")).alias("_places"))
     places = firsts.join(known.drop("doc"), "owner", "left").join(places, "owner", "left").where("copied or known is not null")
-    places = stored(places.select(F.col("owner").alias("_owner"), F.col("doc").alias("_first"), F.col("copied").alias("_copied"), F.col("digests").alias("_digests"), F.col("known").alias("_known"), "_places"), "repeated-passages")
+    places = stored(places.select(F.col("owner").alias("_owner"), F.col("doc").alias("_first"), F.col("copied").alias("_copied"), F.col("contexts").alias("_contexts"), F.col("known").alias("_known"), "_places"), "repeated-passages")
 
     kept = [c for c in docs.columns if c.lower() not in ("shared_bytes", "removed_bytes")]
     joined = docs.select(*kept, owner.alias("_own")).join(_sent_if_small(places, "_known"), F.col("_own") == F.col("_owner"), "left")
 
     copy = F.when(F.col("_first").isNull(), 0).when(F.col("_first") < own, LATER).when(F.col("_copied"), FIRST).otherwise(ONLY)
 
-    def clean(texts: pd.Series, copies: pd.Series, digests: pd.Series, known: pd.Series, places: pd.Series) -> pd.DataFrame:
-        return _cleaned(texts, copies, digests, known, places, shortest)
+    def clean(texts: pd.Series, copies: pd.Series, contexts: pd.Series, known: pd.Series, places: pd.Series) -> pd.DataFrame:
+        return _cleaned(texts, copies, contexts, known, places, shortest)
 
     cleaned = F.pandas_udf(clean, "text string, shared_bytes long, removed_bytes long")
-    joined = joined.withColumn("_clean", cleaned(text, copy, "_digests", "_known", "_places"))
+    joined = joined.withColumn("_clean", cleaned(text, copy, "_contexts", "_known", "_places"))
     out = [F.col("_clean.text").alias(c) if c == text_col else F.col(c) for c in kept]
     return joined.select(*out, "_clean.shared_bytes", "_clean.removed_bytes")
 
