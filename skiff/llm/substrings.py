@@ -16,7 +16,7 @@ left as they are. A removed passage ends at whole characters. Columns called lik
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache, partial
 
 import numpy as np
@@ -93,6 +93,24 @@ def _batch(names: list[str], columns: list[list[np.ndarray]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *c])) for c in columns], names=names)
 
 
+def _gathered(batches: Iterator[pa.RecordBatch], find: Callable, names: list[str], shortest: int) -> Iterator[pa.RecordBatch]:
+    """The columns that ``find`` gives for one text after the other, in batches of 65,536 rows or more."""
+    held: list[list[np.ndarray]] = [[] for _ in names]
+    rows = 0
+    for columns in find(batches, shortest):
+        for column, values in zip(held, columns, strict=True):
+            column.append(values)
+        rows += columns[0].size
+        if rows >= 1 << 16:
+            yield _batch(names, held)
+            held, rows = [[] for _ in names], 0
+    yield _batch(names, held)
+
+
+def _found(texts: DataFrame, find: Callable, names: list[str], shortest: int) -> DataFrame:
+    return texts.mapInArrow(partial(_gathered, find=find, names=names, shortest=shortest), ", ".join(f"{n} long" for n in names))
+
+
 def _chunked(batches: Iterator[pa.RecordBatch], shortest: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in (batch.slice(k, 256) for k in range(0, batch.num_rows, 256)):
@@ -126,22 +144,23 @@ def _contexts(data: np.ndarray, first: np.ndarray, last: np.ndarray, until: np.n
     return _digests(data, first, last + shortest) * 31 + (until - first)
 
 
-def _surroundings(batches: Iterator[pa.RecordBatch], shortest: int) -> Iterator[pa.RecordBatch]:
+def _surroundings(batches: Iterator[pa.RecordBatch], shortest: int) -> Iterator[list[np.ndarray]]:
     """Groups of stretches that hold repeated chunks only: digests of what all stretches cover, and of what any covers."""
     for batch in batches:
         for k in range(batch.num_rows):
             owner, doc, text, repeated = (c[k] for c in batch.columns)
-            found = []
+            found, again = [], repeated.values.to_numpy()
             for _, data in _pieces(text.as_buffer(), shortest):
                 first, last, core, core_end, chunk, start, end = _groups(data, shortest)
-                new = np.concatenate([[0], np.cumsum(~np.isin(_digests(data, start, end), repeated.values.to_numpy()))])
+                new = np.concatenate([[0], np.cumsum(~np.isin(_digests(data, start, end), again))])
                 sure = np.searchsorted(end, core_end - GEAR - _reach(shortest) + 1, side="right")
                 likely = new[np.maximum(sure, chunk + 1)] == new[chunk]
                 first, last, core, core_end = (c[likely] for c in (first, last, core, core_end))
                 found.append(np.stack([_digests(data, core, core_end), _contexts(data, first, last, core, shortest)]))
-            rows = np.unique(np.concatenate(found, axis=1), axis=1)
+            rows = np.concatenate(found, axis=1)
+            rows = rows[:, np.unique(rows[1], return_index=True)[1]]  # equal contexts have equal cores
             same = [np.full(rows.shape[1], x.as_py()) for x in (owner, doc)]
-            yield _batch(["owner", "doc", "digest", "context"], [[c] for c in (*same, *rows)])
+            yield [*same, *rows]
 
 
 #: What is known of a group of stretches: its core has other contexts too; other documents have this one; an earlier one has.
@@ -165,7 +184,7 @@ def _merged(contexts: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.nda
     return contexts, np.bitwise_or.reduceat(known[order], first)
 
 
-def _stretches(batches: Iterator[pa.RecordBatch], shortest: int) -> Iterator[pa.RecordBatch]:
+def _stretches(batches: Iterator[pa.RecordBatch], shortest: int) -> Iterator[list[np.ndarray]]:
     """The stretches that have to be compared: those of mixed groups, from the first document with each context."""
     for batch in batches:
         for k in range(batch.num_rows):
@@ -179,7 +198,7 @@ def _stretches(batches: Iterator[pa.RecordBatch], shortest: int) -> Iterator[pa.
                 at, others = at[due], (flags[due] & SHARED) // SHARED
                 if at.size:
                     same = [np.full(at.size, x.as_py()) for x in (owner, doc)]
-                    yield _batch(["owner", "doc", "others", "start", "digest"], [[c] for c in (*same, others, at + first, _digests(data, at, at + shortest))])
+                    yield [*same, others, at + first, _digests(data, at, at + shortest)]
 
 
 def _repeated(found: DataFrame, least: str, most: Column | None = None) -> DataFrame:
@@ -263,15 +282,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lists = _repeated(found, "owner").groupBy("owner").agg(F.collect_set("digest").alias("repeated"))
     lists = stored(lists.join(firsts, "owner").select("owner", "doc", "repeated"), "repeated-chunks")
     likely = texts.join(_sent_if_small(lists, "repeated"), ["owner", "doc"]).select("owner", "doc", "text", "repeated")
-    around = stored(likely.mapInArrow(partial(_surroundings, shortest=shortest), "owner long, doc long, digest long, context long"), "contexts")
+    around = stored(_found(likely, _surroundings, ["owner", "doc", "digest", "context"], shortest), "contexts")
     mixed = _repeated(around, "context").select("owner", "doc", "context", F.lit(MIXED).alias("known"))
     flags = F.when(F.col("first") < F.col("doc"), SHARED | EARLIER).otherwise(SHARED)
     shared = _repeated(around.select("owner", "doc", F.col("context").alias("digest")), "doc").select("owner", "doc", F.col("digest").alias("context"), flags.alias("known"))
     known = mixed.unionByName(shared).groupBy("owner", "doc").agg(F.collect_list(F.struct("context", F.col("known").cast("long").alias("known"))).alias("c"))
     known = stored(known.select("owner", "doc", F.col("c.context").alias("contexts"), F.col("c.known").alias("known")), "known-contexts")
     likely = texts.join(_sent_if_small(known, "known"), ["owner", "doc"]).select("owner", "doc", "text", "contexts", "known")
-    stretches = likely.mapInArrow(partial(_stretches, shortest=shortest), "owner long, doc long, others long, start long, digest long")
-    stretches = stored(stretches, "likely-passages")
+    stretches = stored(_found(likely, _stretches, ["owner", "doc", "others", "start", "digest"], shortest), "likely-passages")
 
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("start") % 64).cast("int"))
     blocks = _repeated(stretches, "doc", F.col("doc") + F.col("others")).groupBy("owner", F.floor(F.col("start") / 64).alias("block"))
