@@ -190,17 +190,21 @@ def sync_run(
     ledger_root: str | None = None,
     stop_on_error: bool = False,
     walked: DataFrame | None = None,
+    known: DataFrame | None = None,
 ) -> RunOutput:
     """One complete run of one job (see the module docstring).
 
     ``ledger`` is the ledger of all jobs as it was before the run; the new
     snapshot published under ``ledger_root`` keeps other jobs' entries.
+    ``known`` may hold the keys (``object_key``) in the bucket; without it, a store that can be listed is listed.
     """
-    known, files = known_objects(spark, target, store, [opts]), None
-    if opts.keep_existing and not hasattr(store, "listing"):  # ask for the job's own keys one by one
+    known, files = known_objects(spark, target, store, [opts]) if known is None else known, None
+    if opts.keep_existing:  # the plan reads both twice: to compare each file, and to settle which one gets a free key
         files = cut_lineage(job_files(catalog, opts, walked=walked))
-        there = heads(files.select(F.col("target_key").alias("key")).distinct(), store)
-        known = target.select("object_key").unionByName(there.select("object_key")).distinct()
+        if not hasattr(store, "listing"):  # ask for the job's own keys one by one
+            there = heads(files.select(F.col("target_key").alias("key")).distinct(), store)
+            known = target.select("object_key").unionByName(there.select("object_key")).distinct()
+        known = cut_lineage(known.select("object_key"))
     plan = sync_plan(catalog, ledger, known, opts, walked=walked, files=files)
     return run_plan(spark, plan, ledger, payloads, opts, store, out_dir, ledger_root, stop_on_error)
 
@@ -298,13 +302,21 @@ def continued_runs(
     out_dir: str,
 ) -> list[RunOutput]:
     """Run a job once per catalog, in order. Each run starts from the ledger under ``out_dir`` (which begins with
-    ``ledger``) and from what earlier runs left in the bucket, and writes only its own entries to the ledger."""
+    ``ledger``) and from what earlier runs left in the bucket, and writes only its own entries to the ledger.
+
+    The bucket is listed once; after that, each run's own writes say which keys it added.
+    """
     entries = ChangeTable(spark, f"{out_dir}/ledger", ledger_ops.LEDGER_SCHEMA, ["job_id", "file_id"])
     if not entries.versions():
         entries.change(ledger.dropDuplicates(["job_id", "file_id"]))
-    runs = []
+    runs, known = [], None
+    if opts.keep_existing and hasattr(store, "listing"):
+        known = cut_lineage(known_objects(spark, target, store, [opts]).select("object_key"))
     for n, catalog in enumerate(catalogs):
-        runs.append(sync_run(spark, catalog, entries.read(), target, payloads, opts, store, f"{out_dir}/run-{n}"))
+        runs.append(sync_run(spark, catalog, entries.read(), target, payloads, opts, store, f"{out_dir}/run-{n}", known=known))
+        if known is not None and runs[-1].written:
+            added = spark.read.parquet(runs[-1].written).where("write_error IS NULL").select(F.col("target_key").alias("object_key"))
+            known = known.unionByName(added).distinct()
         if not opts.dry_run:
             entries.change(ledger_ops.uploaded_entries(runs[-1].read_results(spark), opts.job_id))
     return runs

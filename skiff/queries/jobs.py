@@ -21,7 +21,7 @@ from skiff.operators.audit import refresh_backlog as refresh_backlog_op
 from skiff.operators.batches import copy_batches as copy_batches_op
 from skiff.operators.csvfiles import csv_records
 from skiff.operators.select import limit_files as limit_op
-from skiff.operators.tree import starts_frame, walk
+from skiff.operators.tree import WALK_COLUMNS, starts_frame, walk
 from skiff.plans import all_jobs, mirror, relocate
 from skiff.plans import sync as sync_ops
 from skiff.plans.config import InvalidJob, all_job_options, job_options, validate_jobs
@@ -205,9 +205,9 @@ def target_after_run(spark: SparkSession, tables_dir: str, job_id: str | None =
 
 def _series(spark: SparkSession, tables_dir: str, job_id: str | None, purpose: str, instants: list[str | None]) -> list[DataFrame]:
     """Results of runs at the given instants (None: the newest listing), each continuing from the one before."""
-    t, opts, current = _ctx(spark, tables_dir, job_id)
+    t, opts, _ = _ctx(spark, tables_dir, job_id)
     out = work_dir(spark, purpose)
-    catalogs = [current if i is None else catalog_as_of(t.source_items, i) for i in instants]
+    catalogs = [catalog_snapshot(t.source_items, WALK_COLUMNS) if i is None else catalog_as_of(t.source_items, i, WALK_COLUMNS) for i in instants]
     runs = sync_ops.continued_runs(
         spark, catalogs, t.sync_ledger, t.target_objects, t.item_payloads, opts, FileObjectStore(f"{out}/bucket"), out
     )

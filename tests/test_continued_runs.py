@@ -2,13 +2,16 @@
 
 import datetime as dt
 import os
+from dataclasses import replace
 
 import pytest
 
 from skiff.operators.audit import backlog_by_job
 from skiff.operators.ledger import rebuild
 from skiff.plans.config import all_job_options
+from skiff.plans.sync import continued_runs
 from skiff.queries import audit, jobs
+from skiff.sources.objectstore import FileObjectStore
 from skiff.sources.statefiles import newest_entries, parse_state_files, state_entries
 from skiff.sources.tables import Tables
 
@@ -100,3 +103,21 @@ def test_exported_state_files_hold_the_documents_and_are_replaced(spark, data_ro
         files = {n: open(os.path.join(folder, n), encoding="ascii").read() for n in os.listdir(folder) if n.endswith(".json")}
         assert docs and files == {f"{job}.json": text for job, text in docs.items()}
         assert not [n for n in os.listdir(folder) if n.endswith(".tmp")]
+
+
+def test_series_lists_its_bucket_once(spark, data_root, scratch, monkeypatch):
+    """Later runs know the keys that earlier ones wrote without listing the whole bucket again."""
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    opts = replace(all_job_options(t.sync_jobs, t.source_roots)[0], include=None, exclude=None, limit=None, keep_existing=True, skip_if_unchanged=False, dry_run=False)
+    schema = "file_id string, name string, mime_type string, modified_time string, size bigint, parents array<string>, trashed boolean"
+    catalogs = [
+        spark.createDataFrame([(f, f"{f}.txt", "text/plain", "2026-01-01T00:00:00Z", 1, [opts.root_id], False) for f in found], schema)
+        for found in ("a", "ab", "ab")
+    ]
+    payloads = spark.createDataFrame([(f, f.encode()) for f in "ab"], "file_id string, content binary")
+    listed, listing = [], FileObjectStore.listing
+    monkeypatch.setattr(FileObjectStore, "listing", lambda store, session: listed.append(store) or listing(store, session))
+    runs = continued_runs(spark, catalogs, t.sync_ledger.limit(0), t.target_objects.limit(0), payloads, opts, FileObjectStore(f"{scratch}/bucket"), scratch)
+    got = [{r.file_id: r.status for r in run.read_results(spark).collect()} for run in runs]
+    assert got == [{"a": "uploaded"}, {"a": "skipped_exists", "b": "uploaded"}, {"a": "skipped_exists", "b": "skipped_exists"}]
+    assert len(listed) == 1
