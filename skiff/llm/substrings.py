@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skiff.llm.common import documents, stored
+from skiff.llm.common import documents, shuffles_freed, stored
 
 #: The fewest bytes of a repeated passage; fifty words have more.
 SHORTEST = 200
@@ -33,8 +33,6 @@ SHORTEST = 200
 GEAR, CHUNK, PIECE = 16, 32, 1 << 18
 #: Parts that the rows of one digest are dealt to.
 SALTS = 16
-#: Lists with up to this many numbers in all are sent to every task.
-BROADCAST_NUMBERS = 2_000_000
 
 _random = np.random.default_rng(65_537)
 _gear = _random.integers(0, 2**16, 256, dtype=np.uint16)
@@ -112,14 +110,47 @@ def _found(texts: DataFrame, find: Callable, names: list[str], shortest: int) ->
 
 
 def _chunked(batches: Iterator[pa.RecordBatch], shortest: int) -> Iterator[pa.RecordBatch]:
+    """Digests of the chunks of every text; copies in one batch count once.
+
+    Of some hundred texts, the first two with a digest stand for all others with it; these are marked as ``more``.
+    """
+    for batch in batches:
+        once, at = np.unique(batch.column(0).to_numpy(), return_index=True)
+        for k in range(0, at.size, 256):
+            owners, found = [], [np.zeros(0, np.int64)]
+            for owner, row in zip(once[k : k + 256], at[k : k + 256].tolist(), strict=True):
+                pieces = _pieces(batch.column(1)[row].as_buffer(), shortest)
+                found.append(np.unique(np.concatenate([_digests(data, *chunks(data, shortest)) for _, data in pieces])))
+                owners.append(np.full(found[-1].size, owner))
+            digests = np.concatenate(found)
+            order = np.argsort(digests, kind="stable")
+            more = np.zeros(digests.size, np.int64)
+            more[order[2:]] = digests[order[2:]] == digests[order[:-2]]
+            yield _batch(["owner", "digest", "more"], [owners, [digests], [more]])
+
+
+def _with_several_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows whose digest has several owners. They come sorted by digest and owner.
+
+    The first and last digest of a batch may go on outside it, so they always stay. A digest too many
+    costs some comparisons later and changes no result.
+    """
     for batch in batches:
-        for rows in (batch.slice(k, 256) for k in range(0, batch.num_rows, 256)):
-            owners, found = [], []
-            for owner, text in zip(rows.column(0).to_pylist(), rows.column(1), strict=True):
-                for _, data in _pieces(text.as_buffer(), shortest):
-                    found.append(np.unique(_digests(data, *chunks(data, shortest))))
-                    owners.append(np.full(found[-1].size, owner))
-            yield _batch(["owner", "digest"], [owners, found])
+        if not batch.num_rows:
+            continue
+        owner, digest, more = (c.to_numpy() for c in batch.columns)
+        first = np.flatnonzero(np.append(True, digest[1:] != digest[:-1]))
+        n = np.diff(np.append(first, digest.size))
+        several = owner[first] != owner[first + n - 1]
+        several[[0, -1]] = True
+        yield batch.select(["owner", "digest"]).filter(pa.array(np.repeat(several, n) | (more > 0)))
+
+
+def _repeated_chunks(texts: DataFrame, shortest: int) -> DataFrame:
+    """Digests of chunks that several texts have, with each of these texts. Every text is hashed once, and every chunk moves once."""
+    found = texts.select("owner", "text").mapInArrow(partial(_chunked, shortest=shortest), "owner long, digest long, more long")
+    met = found.repartition(F.when(F.col("more") > 0, F.col("owner")).otherwise(F.col("digest")))
+    return met.sortWithinPartitions("digest", "owner").mapInArrow(_with_several_owners, "owner long, digest long")
 
 
 def _groups(data: np.ndarray, shortest: int) -> tuple[np.ndarray, ...]:
@@ -215,12 +246,6 @@ def _repeated(found: DataFrame, least: str, most: Column | None = None) -> DataF
     return found.withColumn("salt", salt).join(several, ["digest", "salt"])
 
 
-def _sent_if_small(lists: DataFrame, column: str) -> DataFrame:
-    """Stored ``lists``, marked to be sent to every task if they are small in all."""
-    total = lists.agg(F.sum(F.greatest(F.size(column), F.lit(0)) + 4)).first()[0] or 0
-    return F.broadcast(lists) if total <= BROADCAST_NUMBERS else lists
-
-
 def _spans(marks: np.ndarray, shortest: int) -> list[tuple[int, int]]:
     """Stretches that start at ``marks`` (sorted), joined where they meet."""
     if not marks.size:
@@ -269,26 +294,21 @@ def _cleaned(texts: pd.Series, copies: pd.Series, contexts: pd.Series, known: pd
     return pd.DataFrame(rows, columns=["text", "shared_bytes", "removed_bytes"])
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shortest: int = SHORTEST) -> DataFrame:
-    """``docs`` without repeated passages, with ``shared_bytes`` (in passages that other documents have too) and ``removed_bytes``."""
-    text, own = F.col(text_col).cast("string"), F.col(id_col).cast("long")
-    owner = F.when(own.isNotNull() & (F.octet_length(text) >= shortest), F.xxhash64(text, F.octet_length(text)))
-    texts = docs.select(own.alias("doc"), owner.alias("owner"), text.cast("binary").alias("text")).where("owner is not null")
+def _passages(texts: DataFrame, shortest: int) -> DataFrame:
+    """What is known of each text that has copies or repeated passages, stored."""
     firsts = texts.groupBy("owner").agg(F.min("doc").alias("doc"), (F.min("doc") < F.max("doc")).alias("copied"))
     firsts = stored(firsts, "first-copies")
 
-    # Used twice and not stored: hashing the texts again costs less than keeping a row for every chunk.
-    found = texts.select("owner", "text").mapInArrow(partial(_chunked, shortest=shortest), "owner long, digest long")
-    lists = _repeated(found, "owner").groupBy("owner").agg(F.collect_set("digest").alias("repeated"))
+    lists = _repeated_chunks(texts, shortest).groupBy("owner").agg(F.collect_set("digest").alias("repeated"))
     lists = stored(lists.join(firsts, "owner").select("owner", "doc", "repeated"), "repeated-chunks")
-    likely = texts.join(_sent_if_small(lists, "repeated"), ["owner", "doc"]).select("owner", "doc", "text", "repeated")
+    likely = texts.join(lists, ["owner", "doc"]).select("owner", "doc", "text", "repeated")
     around = stored(_found(likely, _surroundings, ["owner", "doc", "digest", "context"], shortest), "contexts")
     mixed = _repeated(around, "context").select("owner", "doc", "context", F.lit(MIXED).alias("known"))
     flags = F.when(F.col("first") < F.col("doc"), SHARED | EARLIER).otherwise(SHARED)
     shared = _repeated(around.select("owner", "doc", F.col("context").alias("digest")), "doc").select("owner", "doc", F.col("digest").alias("context"), flags.alias("known"))
     known = mixed.unionByName(shared).groupBy("owner", "doc").agg(F.collect_list(F.struct("context", F.col("known").cast("long").alias("known"))).alias("c"))
     known = stored(known.select("owner", "doc", F.col("c.context").alias("contexts"), F.col("c.known").alias("known")), "known-contexts")
-    likely = texts.join(_sent_if_small(known, "known"), ["owner", "doc"]).select("owner", "doc", "text", "contexts", "known")
+    likely = texts.join(known, ["owner", "doc"]).select("owner", "doc", "text", "contexts", "known")
     stretches = stored(_found(likely, _stretches, ["owner", "doc", "others", "start", "digest"], shortest), "likely-passages")
 
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("start") % 64).cast("int"))
@@ -296,10 +316,19 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     blocks = blocks.agg(F.bit_or(bit).alias("shared"), F.bit_or(F.when(F.col("first") < F.col("doc"), bit).otherwise(F.lit(0))).alias("earlier"))
     places = blocks.groupBy("owner").agg(F.collect_list(F.struct("block", "shared", "earlier")).alias("_places"))
     places = firsts.join(known.drop("doc"), "owner", "left").join(places, "owner", "left").where("copied or known is not null")
-    places = stored(places.select(F.col("owner").alias("_owner"), F.col("doc").alias("_first"), F.col("copied").alias("_copied"), F.col("contexts").alias("_contexts"), F.col("known").alias("_known"), "_places"), "repeated-passages")
+    return stored(places.select(F.col("owner").alias("_owner"), F.col("doc").alias("_first"), F.col("copied").alias("_copied"), F.col("contexts").alias("_contexts"), F.col("known").alias("_known"), "_places"), "repeated-passages")
+
+
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shortest: int = SHORTEST) -> DataFrame:
+    """``docs`` without repeated passages, with ``shared_bytes`` (in passages that other documents have too) and ``removed_bytes``."""
+    text, own = F.col(text_col).cast("string"), F.col(id_col).cast("long")
+    owner = F.when(own.isNotNull() & (F.octet_length(text) >= shortest), F.xxhash64(text, F.octet_length(text)))
+    texts = docs.select(own.alias("doc"), owner.alias("owner"), text.cast("binary").alias("text")).where("owner is not null")
+    with shuffles_freed(docs.sparkSession):
+        places = _passages(texts, shortest)
 
     kept = [c for c in docs.columns if c.lower() not in ("shared_bytes", "removed_bytes")]
-    joined = docs.select(*kept, owner.alias("_own")).join(_sent_if_small(places, "_known"), F.col("_own") == F.col("_owner"), "left")
+    joined = docs.select(*kept, owner.alias("_own")).join(places, F.col("_own") == F.col("_owner"), "left")
 
     copy = F.when(F.col("_first").isNull(), 0).when(F.col("_first") < own, LATER).when(F.col("_copied"), FIRST).otherwise(ONLY)
 

@@ -11,6 +11,8 @@ from collections import Counter
 
 import pytest
 
+from skiff.llm import substrings
+from skiff.llm.common import stored
 from skiff.llm.decontaminate import find_overlaps
 from skiff.llm.jaccard_join import near_duplicates
 from skiff.llm.language import identify_languages, learn_profiles
@@ -226,6 +228,36 @@ def test_repeats_equal_a_comparison_of_all_stretches(spark):
     assert got == want and sum(r[2] > 0 for r in want) > 50
 
 
+def test_chunks_of_texts_move_once(spark, monkeypatch, capsys):
+    rng, plans = random.Random(6), {}
+
+    def letters(n):
+        return "".join(rng.choices("abcdefgh ", k=n))
+
+    def explained(df, purpose):
+        df.explain()
+        plans[purpose] = capsys.readouterr().out
+        return stored(df, purpose)
+
+    monkeypatch.setattr(substrings, "stored", explained)
+    passages = [letters(300) for _ in range(20)]
+    rows = [(k, "{1}{0}<{3}>{0}{2}".format("xyz"[k // 20], letters(90), letters(400), passages[k % 20])) for k in range(60)]
+    for k in range(60, 68, 2):  # a long text has the passage twice
+        passage = letters(300)
+        rows += [(k, f"{letters(90)}x<{passage}>x"), (k + 1, f"y<{passage}>y{letters(270_000)}y<{passage}>y")]
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    want = {k: (302, 302 if k >= 20 else 0) for k in range(60)} | {k: (604, 604) if k % 2 else (302, 0) for k in range(60, 68)}
+    try:
+        for n in ("3", before):  # few rows at once: most digests go on in the next batch
+            spark.conf.set(size, n)
+            docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+            assert {r.doc_id: (r.shared_bytes, r.removed_bytes) for r in remove_repeats(docs).collect()} == want
+    finally:
+        spark.conf.set(size, before)
+    assert plans["repeated-chunks"].count("ExistingRDD") == 1
+
+
 def test_quality_statistics_and_outliers(spark, docs, made):
     got = {r.doc_id: r for r in judge_quality(docs).collect()}
     for k, text, *_ in made[0]:
